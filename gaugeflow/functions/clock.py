@@ -127,8 +127,8 @@ def ceil_to(c, seconds: int) -> Column:
 
 def add_seconds(c, seconds) -> Column:
     """Shift an instant by a (possibly fractional or column) number of seconds."""
-    secs = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return F.timestamp_micros(F.unix_micros(col_of(c).cast("timestamp")) + (secs * 1_000_000).cast("long"))
+    secs = seconds if isinstance(seconds, Column) else F.lit(float(seconds))
+    return F.timestamp_micros(F.unix_micros(col_of(c).cast("timestamp")) + (secs.cast("double") * 1e6).cast("long"))
 
 
 def instant_lit(iso: str) -> Column:

@@ -52,9 +52,9 @@ def resample_interpolate(clean: DataFrame, step_seconds: int = 900, limit: int =
     s_a = F.unix_micros("ts")
     step_us = step_seconds * 1_000_000
     first = (F.floor(s_a / step_us) + 1).cast("long") * step_us
-    offs = F.sequence(F.lit(0), F.lit(limit - 1))
+    offs = F.sequence(F.lit(0).cast("long"), F.lit(limit - 1).cast("long"))
     fills = nb.select(key, "ts", "value", "next_ts", "next_value", "g_hi",
-                      F.explode(F.transform(offs, lambda j: first + j * step_us)).alias("_g"))
+                      F.explode(F.transform(offs, lambda j: first + j * F.lit(step_us).cast("long"))).alias("_g"))
     s_n = F.unix_micros("next_ts")
     frac = (F.col("_g") - s_a) / (s_n - s_a)
     fills = fills.where(

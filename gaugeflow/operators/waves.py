@@ -8,13 +8,19 @@ in a river's merged peak times, so each river is split at such gaps
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import epoch_seconds
 from gaugeflow.operators.ordered import carry_last, neighbours
 
+# The grouped function ships by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHAIN_SCHEMA = ("river string, start_ord int, start_ts timestamp, series string, ord int, "
                 "peak_ts timestamp, peak double")
 

@@ -10,7 +10,7 @@ from gaugeflow.operators import episodes as ep
 from gaugeflow.operators import readings as rd
 from gaugeflow.operators import resample as rs
 from gaugeflow.operators import waves as wv
-from gaugeflow.session import use_utc
+from gaugeflow.session import materialize, use_utc
 from gaugeflow.sources.tables import load
 
 
@@ -55,7 +55,7 @@ def gauge_grid(spark: SparkSession, root: str, all_series: bool = False) -> Data
     """Clean gauge series on the 15-minute grid."""
     r = _readings(spark, root)
     clean = rd.clean_readings(r, None if all_series else _gauges(spark, root))
-    return rs.resample_interpolate(clean)
+    return materialize(rs.resample_interpolate(clean))
 
 
 def resample_interpolate(spark: SparkSession, root: str) -> DataFrame:
@@ -80,8 +80,8 @@ def detect_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _peaks(spark: SparkSession, root: str, all_series: bool = False) -> DataFrame:
-    based = rs.rolling_baseline(_active_grid(spark, root, all_series))
-    return ep.episode_peaks(based, ep.detect_episodes(based))
+    based = materialize(rs.rolling_baseline(_active_grid(spark, root, all_series)))
+    return materialize(ep.episode_peaks(based, ep.detect_episodes(based)))
 
 
 def episode_peaks(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -43,15 +43,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Only when the setting is unset (local runs and tests) a fresh folder is made
     and registered, so lineage cuts work the same way everywhere.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    existing = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    existing = sc.getCheckpointDir()
     if existing:
         return existing
-    path = tempfile.mkdtemp(prefix="gaugeflow-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    current = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not current:
+        current = tempfile.mkdtemp(prefix="gaugeflow-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
+    sc.setCheckpointDir(current)
+    return current
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used at stage boundaries of long chains (grids, baselines, peaks): it cuts
+    the lineage, so a lost executor recomputes from the checkpoint, and keeps
+    the query plan small for the optimizer.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
