@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gaugeflow.functions.clock import BERLIN, GAUGE_TIME, instant_to_local, parse_gauge_time
 from gaugeflow.functions.text import STRICT_NUMBER, decimal_comma, html_tables
@@ -79,7 +80,7 @@ def table_rows(payloads: DataFrame) -> DataFrame:
     """The chosen table's cleaned cells per page with row positions:
     (payload_id, pos, c1, c2, c3); c3 is NULL on two-cell pages."""
     t = chosen_table(payloads)
-    r = t.select("payload_id", "kind", F.posexplode("_rows").alias("pos", "_r"))
+    r = t.select("payload_id", "kind", F.posexplode_outer("_rows").alias("pos", "_r")).where(F.col("_r").isNotNull())
     return r.select("payload_id", F.col("pos").cast("int").alias("pos"), F.get("_r", 0).alias("c1"),
                     F.get("_r", 1).alias("c2"),
                     F.when(F.col("kind") == "groundwater_page", F.get("_r", 2)).alias("c3"))
@@ -98,7 +99,7 @@ def gauge_history(payloads: DataFrame) -> DataFrame:
     timed = F.filter("_rows", lambda r: F.get(r, 0).rlike(GAUGE_TIME))
     rejects = F.size(F.filter(timed, lambda r: (F.get(r, 1) != "") & ~F.get(r, 1).rlike(STRICT_NUMBER)))
     r = t.select("payload_id", "source", "fetched_at", rejects.cast("int").alias("rejects"),
-                 F.posexplode("_rows").alias("pos", "_r"))
+                 F.posexplode_outer("_rows").alias("pos", "_r")).where(F.col("_r").isNotNull())
     r = r.select("payload_id", "source", "fetched_at", "rejects", "pos",
                  parse_gauge_time(F.get("_r", 0)).alias("ts"), decimal_comma(F.get("_r", 1)).alias("value"))
     r = r.where(F.col("ts").isNotNull() & F.col("value").isNotNull())
@@ -231,7 +232,7 @@ def _balanced_array(text: str | None) -> str | None:
     return None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def balanced_array_around_percent(bodies: pd.Series) -> pd.Series:
     """Vectorised wrapper of the bracket matcher over a batch of documents."""
     return bodies.map(_balanced_array)
@@ -267,8 +268,8 @@ def any_format_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     d = p.select("payload_id", "fetched_at", "source", chosen.alias("_c"))
     ok = d.where(F.col("_c").isNotNull()).select(
         "payload_id", "fetched_at", "source", F.col("_c.form").alias("form"),
-        F.posexplode("_c.pts").alias("pos", "_e"))
-    ok = ok.where(~((F.col("form") == 3) & F.col("_e.time").isNull())).select(
+        F.posexplode_outer("_c.pts").alias("pos", "_e"))
+    ok = ok.where(F.col("_e").isNotNull() & ~((F.col("form") == 3) & F.col("_e.time").isNull())).select(
         "payload_id", F.col("pos").cast("int").alias("pos"), F.col("form").cast("int").alias("form"),
         F.col("_e.time").alias("time"), F.col("_e.percent").alias("percent"),
         F.lit(None).cast("string").alias("reason"), "fetched_at", "source")
