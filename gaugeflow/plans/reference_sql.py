@@ -1 +1,81 @@
-ORACLES = {}
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over views
+named like the tables. Tests compare the Spark jobs with these statements;
+instants are compared through epoch seconds, so the SQL session's zone does
+not matter."""
+
+# Clean readings (valid ts and value, the last arrival per series and ts),
+# then count, value range and time span per series.
+SERIES_SUMMARY = """
+WITH c AS (
+  SELECT series, ts, arg_max(value, seq) AS value
+  FROM readings
+  WHERE ts IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+  GROUP BY series, ts)
+SELECT series, count(*) AS n, min(value) AS min_value, max(value) AS max_value,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM c GROUP BY series
+"""
+
+# Mean and count per series and UTC hour over every fetched copy.
+HOURLY_MEAN = """
+SELECT series, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, avg(value) AS mean, count(*) AS n
+FROM readings
+WHERE ts IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+GROUP BY series, floor(epoch(ts) / 3600)
+"""
+
+# Readings from 168 hours before to 24 hours after 2026-01-20 12:00 UTC.
+SLICE_HORIZON = """
+SELECT seq, series, ts, value FROM readings
+WHERE epoch(ts) BETWEEN epoch(TIMESTAMPTZ '2026-01-20 12:00:00+00') - 168 * 3600
+                    AND epoch(TIMESTAMPTZ '2026-01-20 12:00:00+00') + 24 * 3600
+"""
+
+# One row per series and ts: the last arrival for gauge series, the first otherwise;
+# a NULL value is an ordinary value, hence the _null variants.
+DEDUPE_READINGS = """
+SELECT CASE WHEN series LIKE '%:q' OR series LIKE '%:w' THEN max(seq) ELSE min(seq) END AS seq,
+       series, ts,
+       CASE WHEN series LIKE '%:q' OR series LIKE '%:w' THEN arg_max_null(value, seq) ELSE arg_min_null(value, seq) END AS value,
+       CASE WHEN series LIKE '%:q' OR series LIKE '%:w' THEN arg_max_null(fetched_at, seq)
+            ELSE arg_min_null(fetched_at, seq) END AS fetched_at
+FROM readings WHERE ts IS NOT NULL GROUP BY series, ts
+"""
+
+# Discharge over stage per station and time from the clean q and w series.
+VELOCITY_PROXY = """
+WITH c AS (
+  SELECT series, ts, arg_max(value, seq) AS value
+  FROM readings
+  WHERE ts IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+  GROUP BY series, ts),
+q AS (SELECT regexp_replace(series, ':q$', '') AS station, ts, value AS q FROM c WHERE series LIKE '%:q'),
+w AS (SELECT regexp_replace(series, ':w$', '') AS station, ts, value AS w FROM c WHERE series LIKE '%:w')
+SELECT station, ts, q, w, CASE WHEN w = 0 THEN NULL ELSE q / w END AS proxy
+FROM q JOIN w USING (station, ts)
+"""
+
+# Lake level as a percentage of the 875.5-876.5 m band.
+RESERVOIR_FILL = """
+SELECT site, collected_at, try_cast(trim(tarnsee_w_time) AS TIMESTAMP) AS ts,
+       (tarnsee_w_mnn - 875.5) / (876.5 - 875.5) * 100 AS fill_pct
+FROM snapshots WHERE tarnsee_w_mnn IS NOT NULL
+"""
+
+# Canal rows with a valid local time and a flow, duplicates kept.
+UNION_VINTAGES = """
+SELECT row_id, canal, vintage, try_strptime(time, '%Y-%m-%d %H:%M:%S') AS ts, level_m, q_m3s
+FROM canal
+WHERE regexp_full_match(time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+  AND try_strptime(time, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND q_m3s IS NOT NULL
+"""
+
+ORACLES = {
+    "series_summary": SERIES_SUMMARY,
+    "hourly_mean": HOURLY_MEAN,
+    "slice_horizon": SLICE_HORIZON,
+    "dedupe_readings": DEDUPE_READINGS,
+    "velocity_proxy": VELOCITY_PROXY,
+    "reservoir_fill": RESERVOIR_FILL,
+    "union_vintages": UNION_VINTAGES,
+}
