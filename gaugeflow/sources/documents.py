@@ -35,7 +35,7 @@ def table_profiles(payloads: DataFrame) -> DataFrame:
     (2 for gauge pages, 3 for groundwater pages), their timestamp share,
     malformed values and the first and last three rows. Nested tables are
     reported with NULL figures; tables without such rows are left out."""
-    p = payloads.where(F.col("kind").isin("gauge_page", "groundwater_page") & F.col("body").isNotNull())
+    p = spread(payloads.where(F.col("kind").isin("gauge_page", "groundwater_page") & F.col("body").isNotNull()))
     n = F.when(F.col("kind") == "groundwater_page", 3).otherwise(2)
     t = p.select("payload_id", n.alias("_n"), F.explode(html_tables("body")).alias("_t"))
     counted = F.filter(F.col("_t.rows"), lambda r: F.size(r) == F.col("_n"))
@@ -55,12 +55,21 @@ def table_profiles(payloads: DataFrame) -> DataFrame:
     )
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Parsing is CPU-heavy per document: when a small table arrives in fewer
+    partitions than the cluster has cores, deal the documents out evenly."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def chosen_table(payloads: DataFrame, kinds=("gauge_page", "groundwater_page")) -> DataFrame:
     """Per page, the rows of its measurement table: among flat tables whose
     n-cell rows have a timestamp share of at least 0.95, the one with most
     such rows (the earlier on ties). Adds ``_rows`` (array of cell arrays) and
     keeps all payload columns; pages without a candidate get an empty array."""
-    p = payloads.where(F.col("kind").isin(*kinds) & F.col("body").isNotNull())
+    p = spread(payloads.where(F.col("kind").isin(*kinds) & F.col("body").isNotNull()))
     n = F.when(F.col("kind") == "groundwater_page", 3).otherwise(2)
     p = p.withColumn("_tabs", F.transform(html_tables("body"), lambda t: F.struct(
         t["table_no"].alias("table_no"), t["flat"].alias("flat"),
@@ -98,7 +107,10 @@ def gauge_history(payloads: DataFrame) -> DataFrame:
     t = chosen_table(payloads, ("gauge_page",))
     timed = F.filter("_rows", lambda r: F.get(r, 0).rlike(GAUGE_TIME))
     rejects = F.size(F.filter(timed, lambda r: (F.get(r, 1) != "") & ~F.get(r, 1).rlike(STRICT_NUMBER)))
-    r = t.select("payload_id", "source", "fetched_at", rejects.cast("int").alias("rejects"),
+    # Count per page before exploding: next to the generator it would be
+    # evaluated once per exploded row.
+    t = t.withColumn("rejects", rejects.cast("int"))
+    r = t.select("payload_id", "source", "fetched_at", "rejects",
                  F.posexplode_outer("_rows").alias("pos", "_r")).where(F.col("_r").isNotNull())
     r = r.select("payload_id", "source", "fetched_at", "rejects", "pos",
                  parse_gauge_time(F.get("_r", 0)).alias("ts"), decimal_comma(F.get("_r", 1)).alias("value"))
@@ -166,7 +178,7 @@ def _chart_dataset(name: str) -> str:
 def chart_arrays(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     """Chart pages with their parsed arrays: ``_labels``, ``_level``, ``_temp``
     and ``_asof`` (fetch time in local time)."""
-    p = payloads.where((F.col("kind") == "chart_page") & F.col("body").isNotNull())
+    p = spread(payloads.where((F.col("kind") == "chart_page") & F.col("body").isNotNull()))
     labels = F.from_json(F.regexp_extract("body", CHART_LABELS, 1), "array<string>")
     level = F.from_json(F.regexp_extract("body", _chart_dataset("Swell"), 1), "array<double>")
     temp = F.from_json(F.regexp_extract("body", _chart_dataset("Temperatur"), 1), "array<double>")
@@ -247,7 +259,7 @@ def any_format_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     Output: (payload_id, pos, form, time, percent, reason, fetched_at, source);
     a document with no usable form gives one row with reason 'no data'.
     """
-    p = payloads.where(F.col("kind").isin("swell_json", "swell_script", "chart_page"))
+    p = spread(payloads.where(F.col("kind").isin("swell_json", "swell_script", "chart_page")))
     body = F.coalesce(F.col("body"), F.lit(""))
     trimmed = F.trim(body)
     f1 = F.when(trimmed.startswith("["), F.from_json(trimmed, POINTS_SCHEMA))
