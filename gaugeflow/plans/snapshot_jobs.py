@@ -129,7 +129,8 @@ def gauge_history_repair(spark: SparkSession, root: str, tz: str = BERLIN) -> Da
 def insert_missing_slots(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:
     """Rows the gauge repair adds for history times no run of the site covers."""
     rep = gauge_history_repair(spark, root, tz)
-    return rep.where("inserted").drop("inserted")
+    rest = [c for c in rep.columns if c not in ("site", "slot", "collected_at", "inserted")]
+    return rep.where("inserted").select("site", "slot", "collected_at", *rest)
 
 
 def change_audit(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:
