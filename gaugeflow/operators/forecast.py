@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import BERLIN, col_of, floor_to, instant_to_local, local_to_instant
 from gaugeflow.functions.curve import apply_curve
+from gaugeflow.operators.ordered import with_context
 
 # Outlook band of the forecast page: flow decay per day, rain-index gain, the
 # low and high spread factors at 0, 24 and 72 hours, and the band limits.
@@ -28,6 +29,7 @@ ARRIVAL_NORM = 16.0
 
 H = 3600
 QUARTER = 900
+DAY_S = 86_400
 
 
 def hour_floor(as_of: str) -> Column:
@@ -61,9 +63,13 @@ def lagged_peak_forecast(upstream: DataFrame, knots, as_of: str, back_days: floa
         key, F.col("ts").alias("tick"), F.col("value"), F.lit(False).alias("_is_tick"))
     u = ticks.select(key, "tick", F.lit(None).cast("double").alias("value"), F.lit(True).alias("_is_tick")) \
         .unionByName(near)
-    w = Window.partitionBy(key).orderBy(F.unix_seconds("tick")).rangeBetween(-lo_s, -hi_s)
+    # Per (key, day) with the readings of the previous 6.5 h copied in, so a
+    # dense upstream series is spread over one task per day.
+    u = with_context(u, "tick", DAY_S, before_seconds=lo_s)
+    u = u.where(F.col("_ctx_home") | ~F.col("_is_tick"))
+    w = Window.partitionBy(key, "_ctx_chunk").orderBy(F.unix_seconds("tick")).rangeBetween(-lo_s, -hi_s)
     peak = F.max("value").over(w)
-    out = u.withColumn("_peak", peak).where("_is_tick")
+    out = u.withColumn("_peak", peak).where(F.col("_is_tick") & F.col("_ctx_home"))
     return out.select(key, "tick", F.round(apply_curve(F.col("_peak"), knots), 1).alias("fore"))
 
 

@@ -79,9 +79,12 @@ def rolling_baseline(gridded: DataFrame, window_seconds: int = 86_400, step_seco
     back = window_seconds - step_seconds
     ctx = with_context(gridded, "ts", chunk_seconds, before_seconds=back)
     w = Window.partitionBy(key, "_ctx_chunk").orderBy(F.unix_seconds("ts")).rangeBetween(-back, 0)
-    med = F.percentile("value", F.lit(0.5)).over(w)
-    cnt = F.count("value").over(w)
-    out = ctx.withColumn("base", F.when(cnt >= min_periods, med))
+    # The frame holds at most window/step values: sort them and take the middle.
+    vals = F.array_sort(F.collect_list("value").over(w))
+    n = F.size(vals)
+    mid = F.when(n % 2 == 1, F.get(vals, (n / 2).cast("int"))).otherwise(
+        (F.get(vals, (n / 2).cast("int") - 1) + F.get(vals, (n / 2).cast("int"))) / 2)
+    out = ctx.withColumn("_vals", vals).withColumn("base", F.when(F.size("_vals") >= min_periods, mid))
     return out.where("_ctx_home").select(*gridded.columns, "base")
 
 

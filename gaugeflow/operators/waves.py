@@ -8,6 +8,7 @@ in a river's merged peak times, so each river is split at such gaps
 
 from __future__ import annotations
 
+import bisect
 import sys
 
 import pandas as pd
@@ -30,29 +31,32 @@ def _chain_burst(pdf: pd.DataFrame, max_lag: pd.Timedelta) -> pd.DataFrame:
     last left out), each gauge's unused peaks in time order; at every later
     gauge claim the earliest unused peak in [previous, previous + max_lag], or
     skip that gauge keeping the previous time. Chains of two or more peaks are
-    waves."""
+    waves. Peaks per gauge are searched by bisection, so a burst costs
+    O(peaks x gauges x log peaks) apart from skipping claimed peaks."""
     river = pdf["river"].iloc[0]
     ords = sorted(pdf["ord"].unique())
     by_ord = {o: pdf[pdf["ord"] == o].sort_values("peak_ts").to_dict("records") for o in ords}
-    used = {o: set() for o in ords}
+    times = {o: [e["peak_ts"] for e in by_ord[o]] for o in ords}
+    used = {o: [False] * len(by_ord[o]) for o in ords}
     rows = []
     for si, top in enumerate(ords[:-1]):
-        for ev in by_ord[top]:
-            if ev["peak_ts"] in used[top]:
+        for k0, ev in enumerate(by_ord[top]):
+            if used[top][k0]:
                 continue
             chain = [ev]
             t_prev = ev["peak_ts"]
             for dn in ords[si + 1:]:
-                cands = [e for e in by_ord[dn]
-                         if e["peak_ts"] not in used[dn] and t_prev <= e["peak_ts"] <= t_prev + max_lag]
-                if not cands:
+                k = bisect.bisect_left(times[dn], t_prev)
+                limit = t_prev + max_lag
+                while k < len(times[dn]) and times[dn][k] <= limit and used[dn][k]:
+                    k += 1
+                if k >= len(times[dn]) or times[dn][k] > limit:
                     continue
-                nxt = min(cands, key=lambda e: e["peak_ts"])
-                used[dn].add(nxt["peak_ts"])
-                chain.append(nxt)
-                t_prev = nxt["peak_ts"]
+                used[dn][k] = True
+                chain.append(by_ord[dn][k])
+                t_prev = times[dn][k]
             if len(chain) >= 2:
-                used[top].add(ev["peak_ts"])
+                used[top][k0] = True
                 for m in chain:
                     rows.append((river, int(top), ev["peak_ts"], m["series"], int(m["ord"]), m["peak_ts"],
                                  float(m["peak"])))

@@ -79,24 +79,84 @@ def assemble_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return _assembled(spark, root)
 
 
-def collect_snapshots(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:
-    """The full collecting step: per run, the assembled gauge row plus current
-    rain and temperature of the weather points, in snapshot layout order, as
-    appended by :func:`gaugeflow.sinks.files.append_evolving`."""
+def _run_of(c):
+    return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 900) * 900)
+
+
+def _latest_per_run(rows: DataFrame) -> DataFrame:
+    """Rows of the newest payload per run and point (latest fetch, then the
+    largest payload id)."""
+    r = rows.withColumn("run", _run_of(F.col("fetched_at")))
+    pick = r.groupBy("run", "point").agg(F.max(F.struct("fetched_at", "payload_id")).alias("_p"))
+    return r.join(pick, ["run", "point"]).where(
+        (F.col("fetched_at") == F.col("_p.fetched_at")) & (F.col("payload_id") == F.col("_p.payload_id"))).drop("_p")
+
+
+def _as_forecasts(rows: DataFrame, issued) -> DataFrame:
+    return rows.select("run", "point", issued.alias("issued_at"), "variable", "pos", "ts", "value",
+                       F.lit("forecast").alias("origin"))
+
+
+def collect_snapshots(spark: SparkSession, root: str, site: str = "main", basin: str = "middle",
+                      tz: str = BERLIN) -> DataFrame:
+    """The collecting step per 15-minute run: the assembled gauge, lake,
+    station-rain and groundwater row, plus current rain and temperature, 6 h
+    and 24 h forecast rain sums, soil moisture at the run's hour, and the
+    eight-day area rain of ``basin``, in snapshot layout order. This is the
+    row :func:`gaugeflow.sinks.files.append_evolving` appends."""
+    from gaugeflow.operators import forecast as fc
+
     cols = _layout(spark, root)
     p = load(spark, root, "payloads")
     gauges = sn.assemble_snapshot(dc.gauge_latest(p), dc.groundwater_latest(p), p, cols)
-    wc = [c for c in cols if c.kind in ("rain_now", "temp_now") and c.series]
-    cur = dc.weather_current(p).withColumn("run", F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 900) * 900))
-    cells = cur.select("run", "fetched_at", "payload_id", F.explode(F.array(
+    names = {c.series: c.name for c in cols if c.series}
+
+    cur = _latest_per_run(dc.weather_current(p))
+    current = cur.select("run", F.explode(F.array(
         F.struct(F.concat(F.col("point"), F.lit(":rain")).alias("series"), F.col("rain_mm").alias("value")),
         F.struct(F.concat(F.col("point"), F.lit(":temp")).alias("series"), F.col("temp_c").alias("value")),
-    )).alias("_e")).select("run", "fetched_at", "payload_id", "_e.series", "_e.value")
-    best = cells.where(F.col("series").isin([c.series for c in wc])).groupBy("run", "series").agg(
-        F.max(F.struct("fetched_at", "payload_id", "value")).alias("_b"))
-    wide = best.groupBy("run").pivot("series", [c.series for c in wc]).agg(F.first("_b.value"))
-    wide = wide.select("run", *[F.col(f"`{c.series}`").alias(c.name) for c in wc])
-    return gauges.join(wide, "run", "left").withColumn("site", F.lit("site-0000"))
+    )).alias("_e")).select("run", "_e.series", "_e.value")
+
+    series = dc.weather_series(p)
+    hourly = _latest_per_run(series.where(F.col("variable").startswith("precipitation")
+                                          | F.col("variable").startswith("soil_moisture_")))
+    hourly = hourly.where(F.col("variable") != "precipitation_sum")
+    as_fc = _as_forecasts(hourly, F.col("fetched_at"))
+    sums = fc.horizon_sums(as_fc).join(as_fc.select("point", "issued_at", "run").distinct(), ["point", "issued_at"])
+    sum_cells = sums.select("run", F.explode(F.array(
+        F.struct(F.concat(F.col("point"), F.lit(":rain6h")).alias("series"), F.col("sum_6h").alias("value")),
+        F.struct(F.concat(F.col("point"), F.lit(":rain24h")).alias("series"), F.col("sum_24h").alias("value")),
+    )).alias("_e")).select("run", "_e.series", "_e.value")
+    soil = fc.value_at_hour(as_fc, tz).join(as_fc.select("point", "issued_at", "run").distinct(),
+                                            ["point", "issued_at"])
+    soil_cells = soil.select("run", F.explode(F.array(*[
+        F.struct(F.concat(F.col("point"), F.lit(":soil_" + layer)).alias("series"), F.col("m_" + layer).alias("value"))
+        for layer in fc.SOIL_LAYERS])).alias("_e")).select("run", "_e.series", "_e.value")
+    soil_time = soil.groupBy("run").agg(F.max(F.struct("point", "soil_time")).alias("_t")).select(
+        "run", F.date_format("_t.soil_time", "yyyy-MM-dd'T'HH:mm").alias("soil_moisture_time"))
+
+    daily = _latest_per_run(series.where(F.col("variable") == "precipitation_sum"))
+    area = fc.area_weighted_rain(_as_forecasts(daily, F.col("run")), load(spark, root, "catchment"), basin)
+    area_cells = area.select(F.col("issued_at").alias("run"),
+                             F.concat(F.lit("area:rain_d"), F.col("day").cast("string")).alias("series"),
+                             F.col("rain_mm").alias("value"))
+    area_start = area.groupBy(F.col("issued_at").alias("run")).agg(
+        F.date_format(F.min("start_date"), "yyyy-MM-dd").alias("forecast_area_rain_start_date"))
+
+    cells = current.unionByName(sum_cells).unionByName(soil_cells).unionByName(area_cells)
+    wanted = [c for c in cols if c.series in names and c.kind in ("rain_now", "temp_now", "forecast_sum", "soil",
+                                                                   "area_rain")]
+    wide = cells.where(F.col("series").isin([c.series for c in wanted])).groupBy("run").pivot(
+        "series", [c.series for c in wanted]).agg(F.first("value"))
+    wide = wide.select("run", *[F.col(f"`{c.series}`").alias(c.name) for c in wanted])
+    out = gauges.join(wide, "run", "left").join(soil_time, "run", "left").join(area_start, "run", "left")
+    present = set(out.columns)
+    ordered = [F.lit(site).alias("site"), F.date_format("collected_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias(
+        "collected_at")]
+    ordered += [F.col(c.name) if c.name in present else F.lit(None).cast("string" if c.kind in ("time", "date")
+                                                                              else "double").alias(c.name)
+                for c in cols if c.name not in ("site", "collected_at")]
+    return out.select("run", *ordered)
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:

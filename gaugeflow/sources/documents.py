@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType
 
 from gaugeflow.functions.clock import BERLIN, GAUGE_TIME, instant_to_local, parse_gauge_time
 from gaugeflow.functions.text import STRICT_NUMBER, decimal_comma, html_tables
+from gaugeflow.sources.tables import spread
 
 TS_SHARE_MIN = 0.95
 
@@ -55,15 +56,6 @@ def table_profiles(payloads: DataFrame) -> DataFrame:
     )
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Parsing is CPU-heavy per document: when a small table arrives in fewer
-    partitions than the cluster has cores, deal the documents out evenly."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
-
-
 def chosen_table(payloads: DataFrame, kinds=("gauge_page", "groundwater_page")) -> DataFrame:
     """Per page, the rows of its measurement table: among flat tables whose
     n-cell rows have a timestamp share of at least 0.95, the one with most

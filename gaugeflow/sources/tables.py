@@ -8,9 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Small lookup tables: read as they are, never spread.
+DIMENSIONS = {"gauges", "catchment", "curves", "column_map", "annotations"}
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``root`` (``<root>/<name>.parquet``)."""
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    """Read table ``name`` from folder ``root`` (``<root>/<name>.parquet``).
+
+    A fact table stored as fewer splits than the cluster has cores (one small
+    file with one row group) is dealt out round-robin, so the first stage
+    (parsing, map-side aggregation) uses every core; large tables keep their
+    splits.
+    """
+    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    return df if name in DIMENSIONS else spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition round-robin to the default parallelism when ``df`` has
+    fewer partitions than that; otherwise return it unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class TooLargeToBroadcast(ValueError):
