@@ -22,7 +22,3 @@ def pearson(x, y, min_n: int = 3) -> Column:
     sx, sy = F.stddev_samp(xs), F.stddev_samp(ys)
     den = sx * sy
     return F.when((n >= min_n) & (den > 0), F.try_divide(cov, den))
-
-
-def round_half_up(c, digits: int) -> Column:
-    return F.round(col_of(c), digits)

@@ -16,7 +16,7 @@ from gaugeflow.sources import documents as dc
 from gaugeflow.sources.tables import load
 
 
-def _layout(spark: SparkSession, root: str) -> list[sn.Column_]:
+def _layout(spark: SparkSession, root: str) -> list[sn.LayoutColumn]:
     use_utc(spark)
     return sn.layout(load(spark, root, "column_map"))
 
