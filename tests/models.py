@@ -68,3 +68,82 @@ def resample_model(points, step=900, limit=4):
                 out[g] = va + (vb - va) * (g - ta) / (tb - ta)
             g += step
     return out
+
+
+def html_tables_model(body, n_cells):
+    """Tables of an HTML page with the standard library parser: a list of
+    (table_no, nested, rows) where rows are the cleaned texts of the td cells
+    of tr rows having exactly ``n_cells`` of them."""
+    import re
+    from html.parser import HTMLParser
+
+    class P(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=True)
+            self.tables, self.stack, self.row, self.cell = [], [], None, None
+
+        def handle_starttag(self, tag, attrs):
+            if tag == "table":
+                if self.stack:
+                    self.stack[-1]["nested"] = True
+                t = {"no": len(self.tables), "nested": False, "rows": []}
+                self.tables.append(t)
+                self.stack.append(t)
+                self.row = self.cell = None
+            elif tag == "tr" and self.stack:
+                self._end_row()
+                self.row = []
+            elif tag == "td" and self.row is not None:
+                self._end_cell()
+                self.cell = []
+
+        def _end_cell(self):
+            if self.cell is not None and self.row is not None:
+                self.row.append("".join(self.cell))
+            self.cell = None
+
+        def _end_row(self):
+            self._end_cell()
+            if self.row is not None and self.stack:
+                self.stack[-1]["rows"].append(self.row)
+            self.row = None
+
+        def handle_endtag(self, tag):
+            if tag == "td":
+                self._end_cell()
+            elif tag == "tr":
+                self._end_row()
+            elif tag == "table" and self.stack:
+                self._end_row()
+                self.stack.pop()
+
+        def handle_data(self, data):
+            if self.cell is not None:
+                self.cell.append(data)
+
+    p = P()
+    p.feed(body)
+    p.close()
+    p._end_row()
+
+    def clean(s):
+        return re.sub(r"\s+", " ", s.replace("\xa0", " ")).strip()
+
+    out = []
+    for t in p.tables:
+        rows = [[clean(c) for c in r] for r in t["rows"] if len(r) == n_cells]
+        out.append((t["no"], t["nested"], rows))
+    return out
+
+
+def chosen_rows_model(body, n_cells):
+    import re
+    ts = re.compile(r"^\d{2}\.\d{2}\.\d{4}\s+\d{2}:\d{2}$")
+    best = None
+    for no, nested, rows in html_tables_model(body, n_cells):
+        if nested or not rows:
+            continue
+        share = sum(1 for r in rows if ts.match(r[0])) / len(rows)
+        if share >= 0.95 and (best is None or len(rows) > len(best)):
+            best = rows
+    return best or []
