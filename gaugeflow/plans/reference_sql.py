@@ -79,3 +79,138 @@ ORACLES = {
     "reservoir_fill": RESERVOIR_FILL,
     "union_vintages": UNION_VINTAGES,
 }
+
+
+def _berlin_instant(local: str, first_valid: bool) -> str:
+    """SQL for a naive Europe/Berlin time as an instant: a repeated autumn time
+    takes summer time; a skipped spring time moves to the first valid instant
+    (``first_valid``) or keeps the winter offset."""
+    gap = f"timezone('Europe/Berlin', date_trunc('hour', {local}))" if first_valid \
+        else f"timezone('Europe/Berlin', {local})"
+    return (f"CASE WHEN timezone('Europe/Berlin', timezone('Europe/Berlin', {local})) <> {local} THEN {gap} "
+            f"WHEN timezone('Europe/Berlin', timezone('Europe/Berlin', {local}) - INTERVAL 1 HOUR) = {local} "
+            f"THEN timezone('Europe/Berlin', {local}) - INTERVAL 1 HOUR "
+            f"ELSE timezone('Europe/Berlin', {local}) END")
+
+
+# Latest valid value per gauge series by arrival and per canal by time, with
+# its age in minutes at 2026-05-01 00:00 UTC and a stale flag above 72 hours.
+LATEST_WITH_AGE = f"""
+WITH r AS (
+  SELECT 'readings' AS source, series AS name, arg_max(ts, seq) AS ts, arg_max(value, seq) AS value
+  FROM readings WHERE ts IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY series),
+c0 AS (
+  SELECT canal, row_id, q_m3s, try_strptime(time, '%Y-%m-%d %H:%M:%S') AS lt FROM canal
+  WHERE q_m3s IS NOT NULL AND regexp_full_match(time, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')),
+c1 AS (SELECT canal, row_id, q_m3s, {_berlin_instant('lt', True)} AS ts FROM c0 WHERE lt IS NOT NULL),
+c AS (
+  SELECT 'canal' AS source, canal AS name, max(ts) AS ts, arg_max(q_m3s, {{'t': ts, 'r': row_id}}) AS value
+  FROM c1 GROUP BY canal)
+SELECT source, name, ts, value,
+       CAST(round((epoch(TIMESTAMPTZ '2026-05-01 00:00:00+00') - epoch(ts)) / 60) AS BIGINT) AS age_min,
+       round((epoch(TIMESTAMPTZ '2026-05-01 00:00:00+00') - epoch(ts)) / 60) > 4320 AS stale
+FROM (SELECT source, name, ts, value FROM r UNION ALL SELECT source, name, ts, value FROM c)
+"""
+
+# Per point and issue: 6 h and 24 h rain sums from the issue's local hour (or
+# position 0 when that hour is absent), NULLs skipped, empty ranges 0.
+HORIZON_SUMS = """
+WITH f AS (
+  SELECT DISTINCT point, issued_at, pos, ts, value FROM forecasts
+  WHERE origin = 'forecast' AND variable = 'precipitation'),
+s AS (
+  SELECT point, issued_at,
+         coalesce(min(CASE WHEN ts = date_trunc('hour', timezone('Europe/Berlin', issued_at)) THEN pos END), 0) AS st
+  FROM f GROUP BY point, issued_at)
+SELECT point, issued_at,
+       coalesce(sum(CASE WHEN pos >= st AND pos < st + 6 THEN value END), 0) AS sum_6h,
+       coalesce(sum(CASE WHEN pos >= st AND pos < st + 24 THEN value END), 0) AS sum_24h
+FROM f JOIN s USING (point, issued_at) GROUP BY point, issued_at
+"""
+
+# Per issue and day position 0..7: the weighted daily rain of basin 'middle'
+# over the points that returned a series, NULL days counting 0, two decimals.
+AREA_WEIGHTED_RAIN = """
+WITH w AS (SELECT point, any_value(weight) AS weight FROM catchment WHERE basin = 'middle' GROUP BY point),
+f AS (
+  SELECT DISTINCT f.point, f.issued_at, f.pos, f.ts, f.value, w.weight
+  FROM forecasts f JOIN w USING (point)
+  WHERE f.origin = 'forecast' AND f.variable = 'precipitation_sum'),
+surv AS (SELECT DISTINCT issued_at, point, weight FROM f),
+tot AS (SELECT issued_at, sum(weight) AS wt, min(point) AS first_point FROM surv GROUP BY issued_at),
+days AS (SELECT issued_at, wt, first_point, unnest(range(0, 8)) AS day FROM tot),
+sums AS (SELECT issued_at, pos AS day, sum(weight * coalesce(value, 0)) AS ws FROM f WHERE pos < 8 GROUP BY ALL),
+starts AS (SELECT issued_at, point, min(CAST(ts AS DATE)) AS start_date FROM f WHERE pos = 0 GROUP BY ALL)
+SELECT d.issued_at, CAST(d.day AS INTEGER) AS day, st.start_date,
+       round(coalesce(s.ws, 0) / d.wt, 2) AS rain_mm
+FROM days d LEFT JOIN sums s ON s.issued_at = d.issued_at AND s.day = d.day
+LEFT JOIN starts st ON st.issued_at = d.issued_at AND st.point = d.first_point
+"""
+
+# Per point and issue: the four soil layers at the issue's local hour, or at the
+# smallest position when that hour is absent; soil_time from the top layer.
+VALUE_AT_HOUR = """
+WITH f AS (
+  SELECT point, issued_at, replace(variable, 'soil_moisture_', '') AS layer, pos, ts, value,
+         ts <> date_trunc('hour', timezone('Europe/Berlin', issued_at)) AS off
+  FROM forecasts WHERE origin = 'forecast' AND variable LIKE 'soil_moisture_%'),
+pick AS (
+  SELECT point, issued_at, layer, arg_min(value, {'o': off, 'p': pos}) AS value,
+         arg_min(ts, {'o': off, 'p': pos}) AS ts
+  FROM f GROUP BY ALL)
+SELECT point, issued_at,
+       max(CASE WHEN layer = '0_to_7cm' THEN ts END) AS soil_time,
+       max(CASE WHEN layer = '0_to_7cm' THEN value END) AS m_0_to_7cm,
+       max(CASE WHEN layer = '7_to_28cm' THEN value END) AS m_7_to_28cm,
+       max(CASE WHEN layer = '28_to_100cm' THEN value END) AS m_28_to_100cm,
+       max(CASE WHEN layer = '100_to_255cm' THEN value END) AS m_100_to_255cm
+FROM pick GROUP BY point, issued_at
+"""
+
+# The most upstream gauge's readings of the last 48 h before 2026-01-20 12:00
+# UTC, scaled by the ratio of the most downstream to the most upstream gauge.
+ANCHORED_UPSTREAM = """
+WITH g AS (SELECT DISTINCT river, series, ord FROM gauges),
+e AS (SELECT river, min(ord) AS o_far, max(ord) AS o_near FROM g GROUP BY river),
+far AS (SELECT g.river, g.series FROM g JOIN e ON g.river = e.river AND g.ord = e.o_far),
+near AS (SELECT g.river, g.series FROM g JOIN e ON g.river = e.river AND g.ord = e.o_near),
+c AS (
+  SELECT series, ts, arg_max(value, seq) AS value FROM readings
+  WHERE ts IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY series, ts),
+anchor AS (
+  SELECT series, arg_max(value, ts) AS v FROM c
+  WHERE epoch(ts) <= epoch(TIMESTAMPTZ '2026-01-20 12:00:00+00') GROUP BY series),
+ratio AS (
+  SELECT far.river, far.series AS far_series,
+         CASE WHEN af.v = 0 THEN NULL ELSE an.v / af.v END AS ratio
+  FROM far JOIN near ON far.river = near.river
+  LEFT JOIN anchor af ON af.series = far.series LEFT JOIN anchor an ON an.series = near.series)
+SELECT ratio.river, c.ts, c.value AS far_value, ratio.ratio, c.value * ratio.ratio AS scaled
+FROM c JOIN ratio ON c.series = ratio.far_series
+WHERE epoch(c.ts) > epoch(TIMESTAMPTZ '2026-01-20 12:00:00+00') - 48 * 3600
+  AND epoch(c.ts) <= epoch(TIMESTAMPTZ '2026-01-20 12:00:00+00')
+"""
+
+# Every discharge reading through every stored curve by piecewise-linear
+# lookup, constant beyond both ends; NULL or NaN gives NULL.
+APPLY_CURVE = """
+WITH r AS (SELECT seq, value FROM readings WHERE series LIKE '%:q'),
+j AS (SELECT r.seq, r.value AS v, c.curve, c.knots,
+             len(list_filter(c.knots, lambda k: k.x <= r.value)) AS b, len(c.knots) AS n
+      FROM r CROSS JOIN curves c)
+SELECT seq, curve,
+  CASE WHEN v IS NULL OR isnan(v) THEN NULL
+       WHEN b = 0 THEN knots[1].y
+       WHEN b >= n THEN knots[n].y
+       ELSE knots[b].y + (knots[b + 1].y - knots[b].y) * (v - knots[b].x) / (knots[b + 1].x - knots[b].x) END AS y
+FROM j
+"""
+
+ORACLES.update({
+    "latest_with_age": LATEST_WITH_AGE,
+    "horizon_sums": HORIZON_SUMS,
+    "area_weighted_rain": AREA_WEIGHTED_RAIN,
+    "value_at_hour": VALUE_AT_HOUR,
+    "anchored_upstream": ANCHORED_UPSTREAM,
+    "apply_curve": APPLY_CURVE,
+})
