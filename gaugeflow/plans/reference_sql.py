@@ -214,3 +214,103 @@ ORACLES.update({
     "anchored_upstream": ANCHORED_UPSTREAM,
     "apply_curve": APPLY_CURVE,
 })
+
+
+_ISO = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?"
+_NAIVE = "try_cast(trim(time) AS TIMESTAMP)"
+
+# sensor_log with each row's canonical minute instant ``ts`` (NULL when the
+# time is no ISO date-time): offsets honoured, naive times in Europe/Berlin,
+# plus 30 seconds, truncated to the minute.
+SENSOR_KEYED = f"""
+keyed AS (
+  SELECT *, date_trunc('minute', t0 + INTERVAL 30 SECOND) AS ts FROM (
+    SELECT *, CASE WHEN regexp_full_match(trim(time), '{_ISO}') THEN
+      CASE WHEN regexp_matches(trim(time), '(Z|[+-]\\d{{2}}:?\\d{{2}})$') THEN try_cast(trim(time) AS TIMESTAMPTZ)
+           ELSE {_berlin_instant(_NAIVE, False)} END END AS t0
+    FROM sensor_log)),
+series AS (
+  SELECT sensor, ts, arg_min(percent, row_id) AS percent, min(row_id) AS row_id
+  FROM keyed WHERE ts IS NOT NULL AND percent IS NOT NULL GROUP BY sensor, ts)"""
+
+_USABLE = """
+usable AS (
+  SELECT sensor, ts, percent FROM series
+  WHERE percent >= 57 AND hour(timezone('Europe/Berlin', ts)) >= 8 AND hour(timezone('Europe/Berlin', ts)) < 20),
+marked AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 900 THEN 1 ELSE 0 END AS new
+  FROM usable WINDOW w AS (PARTITION BY sensor ORDER BY ts)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY sensor ORDER BY ts) AS run FROM marked),
+runs AS (
+  SELECT sensor, min(ts) AS start, max(ts) AS "end", max(percent) AS peak FROM numbered
+  GROUP BY sensor, run HAVING epoch(max(ts)) - epoch(min(ts)) >= 1800)"""
+
+# Each sensor_log row's time as its canonical minute instant.
+CANONICALIZE_TIME = f"WITH {SENSOR_KEYED} SELECT row_id, ts FROM keyed"
+
+# Sensor levels of at least 57 cm in local hours 08:00 to 20:00.
+FILTER_USABLE = f"WITH {SENSOR_KEYED}, {_USABLE.strip()} SELECT sensor, ts, percent FROM usable"
+
+# Usable runs: split at gaps over 15 minutes, kept when at least 30 minutes long.
+USABLE_RUNS = f"WITH {SENSOR_KEYED}, {_USABLE.strip()} SELECT sensor, start, \"end\", peak FROM runs"
+
+# Per sensor, the usable run that ends last.
+LAST_USABLE_SLOT = f"""WITH {SENSOR_KEYED}, {_USABLE.strip()}
+SELECT sensor, arg_max(start, "end") AS start, max("end") AS "end", arg_max(peak, "end") AS peak_cm
+FROM runs GROUP BY sensor"""
+
+# The 1,100 newest points of each sensor series, rank 1 the newest.
+RECENT_TAIL = f"""WITH {SENSOR_KEYED}
+SELECT sensor, CAST(rank AS INTEGER) AS rank, ts, percent FROM (
+  SELECT sensor, ts, percent, row_number() OVER (PARTITION BY sensor ORDER BY ts DESC) AS rank FROM series)
+WHERE rank <= 1100"""
+
+# Uploaded rows upserted into the live rows per sensor and minute.
+UPSERT_SERIES = f"""WITH {SENSOR_KEYED}
+SELECT sensor, ts,
+       CASE WHEN max(CASE WHEN source LIKE 'upload:%' THEN 1 ELSE 0 END) = 1
+            THEN arg_max(percent, CASE WHEN source LIKE 'upload:%' THEN row_id END)
+            ELSE arg_min(percent, row_id) END AS percent,
+       CASE WHEN max(CASE WHEN source LIKE 'upload:%' THEN 1 ELSE 0 END) = 1 THEN 'incoming' ELSE 'existing' END
+         AS origin
+FROM keyed WHERE ts IS NOT NULL AND percent IS NOT NULL AND (source = 'live' OR source LIKE 'upload:%')
+GROUP BY sensor, ts"""
+
+# The 0.999 percentile (linear interpolation) of the absolute step per sensor.
+STEP_PERCENTILE = f"""WITH {SENSOR_KEYED},
+steps AS (SELECT sensor, abs(percent - lag(percent) OVER (PARTITION BY sensor ORDER BY ts)) AS step FROM series)
+SELECT sensor, count(step) AS n_steps, quantile_cont(step, 0.999) AS p999 FROM steps
+WHERE step IS NOT NULL GROUP BY sensor"""
+
+# Rows in stored order without single-point spikes judged on original neighbours.
+DESPIKE_POINTS = """
+WITH r AS (
+  SELECT row_id, sensor, percent,
+         lag(percent) OVER w AS p, lead(percent) OVER w AS q
+  FROM sensor_log WHERE percent IS NOT NULL WINDOW w AS (PARTITION BY sensor ORDER BY row_id))
+SELECT row_id, sensor, percent FROM r
+WHERE p IS NULL OR q IS NULL OR NOT (abs(percent - (p + q) / 2) > 15 AND abs(p - q) < 5)
+"""
+
+# Each sensor's series numbered in instant order with local time and offset.
+EXPORT_ORDERED = f"""WITH {SENSOR_KEYED},
+loc AS (SELECT sensor, ts, percent, timezone('Europe/Berlin', ts) AS lt FROM series)
+SELECT sensor, row_number() OVER (PARTITION BY sensor ORDER BY ts) AS line_no,
+       strftime(lt, '%Y-%m-%dT%H:%M:%S') ||
+       CASE WHEN epoch(lt) - epoch(ts) < 0 THEN '-' ELSE '+' END ||
+       lpad(CAST(CAST(floor(abs(epoch(lt) - epoch(ts)) / 3600) AS INTEGER) AS VARCHAR), 2, '0') || ':' ||
+       lpad(CAST(CAST(floor((abs(epoch(lt) - epoch(ts)) % 3600) / 60) AS INTEGER) AS VARCHAR), 2, '0') AS time,
+       percent
+FROM loc"""
+
+ORACLES.update({
+    "canonicalize_time": CANONICALIZE_TIME,
+    "filter_usable": FILTER_USABLE,
+    "usable_runs": USABLE_RUNS,
+    "last_usable_slot": LAST_USABLE_SLOT,
+    "recent_tail": RECENT_TAIL,
+    "upsert_series": UPSERT_SERIES,
+    "step_percentile": STEP_PERCENTILE,
+    "despike_points": DESPIKE_POINTS,
+    "export_ordered": EXPORT_ORDERED,
+})
