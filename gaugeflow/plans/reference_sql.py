@@ -314,3 +314,105 @@ ORACLES.update({
     "despike_points": DESPIKE_POINTS,
     "export_ordered": EXPORT_ORDERED,
 })
+
+
+def _flood_ctes(all_series: bool) -> str:
+    """CTEs for clean readings, the 15-minute grid (at most four filled points
+    per gap), the rolling 24 h median, elevated points and episodes; with
+    ``all_series`` every readings series, else the series listed in gauges."""
+    wanted = "" if all_series else "AND series IN (SELECT series FROM gauges)"
+    return f"""
+clean AS (
+  SELECT series, ts, arg_max(value, seq) AS value FROM readings
+  WHERE ts IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) {wanted} GROUP BY series, ts),
+nxt AS (
+  SELECT series, epoch(ts) AS ta, value, lead(epoch(ts)) OVER w AS tn, lead(value) OVER w AS vn
+  FROM clean WINDOW w AS (PARTITION BY series ORDER BY ts)),
+bounds AS (
+  SELECT series, CAST(floor(min(epoch(ts)) / 3600) * 3600 AS BIGINT) AS lo,
+         CAST(ceil(max(epoch(ts)) / 3600) * 3600 AS BIGINT) AS hi FROM clean GROUP BY series),
+ticks AS (SELECT series, unnest(generate_series(lo, hi, 900)) AS s, hi FROM bounds),
+fills AS (
+  SELECT series, s, CASE WHEN tn IS NULL THEN value ELSE value + (vn - value) * ((s - ta) / (tn - ta)) END AS v
+  FROM (SELECT nxt.*, (floor(ta / 900) + 1 + j) * 900 AS s, b.hi FROM nxt JOIN bounds b USING (series),
+        range(0, 4) t(j))
+  WHERE (tn IS NULL AND s <= hi) OR (tn IS NOT NULL AND s < tn)),
+exact AS (SELECT series, epoch(ts) AS s, value AS v FROM clean WHERE epoch(ts) % 900 = 0),
+grid AS (
+  SELECT t.series, to_timestamp(t.s) AS ts, coalesce(e.v, f.v) AS value
+  FROM ticks t LEFT JOIN exact e ON e.series = t.series AND e.s = t.s
+  LEFT JOIN fills f ON f.series = t.series AND f.s = t.s),
+counts AS (SELECT series, count(value) AS n_grid FROM grid GROUP BY series),
+based AS (
+  SELECT series, ts, value,
+         CASE WHEN count(value) OVER w >= 3 THEN median(value) OVER w END AS base
+  FROM grid WINDOW w AS (PARTITION BY series ORDER BY ts
+                         RANGE BETWEEN INTERVAL 85500 SECONDS PRECEDING AND CURRENT ROW)),
+elevated AS (
+  SELECT series, ts FROM based
+  WHERE value IS NOT NULL AND base IS NOT NULL AND value > greatest(1.25 * base, base + 1.0)),
+marked AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 10800 THEN 1 ELSE 0 END AS new
+  FROM elevated WINDOW w AS (PARTITION BY series ORDER BY ts)),
+grouped AS (SELECT *, sum(new) OVER (PARTITION BY series ORDER BY ts) AS grp FROM marked),
+episodes AS (
+  SELECT series, row_number() OVER (PARTITION BY series ORDER BY min(ts)) AS episode, min(ts) AS start,
+         max(ts) AS "end", count(*) AS n_elevated
+  FROM grouped GROUP BY series, grp HAVING epoch(max(ts)) - epoch(min(ts)) >= 3600)"""
+
+
+_PEAKS = """
+active_eps AS (SELECT e.* FROM episodes e JOIN counts c USING (series) WHERE c.n_grid >= 10),
+peaks AS (
+  SELECT e.series, CAST(e.episode AS INTEGER) AS episode, e.start, e."end",
+         arg_max(b.ts, {'v': b.value, 't': -epoch(b.ts)}) AS peak_ts, max(b.value) AS peak,
+         arg_max(b.base, {'v': b.value, 't': -epoch(b.ts)}) AS base
+  FROM active_eps e JOIN based b ON b.series = e.series AND b.ts BETWEEN e.start AND e."end"
+  WHERE b.value IS NOT NULL GROUP BY e.series, e.episode, e.start, e."end")"""
+
+# Gauge series on the 15-minute grid.
+RESAMPLE_INTERPOLATE = f"WITH {_flood_ctes(False).strip()} SELECT series, ts, value FROM grid"
+
+# Rolling 24 h median baseline on the gauge grid.
+ROLLING_BASELINE = f"WITH {_flood_ctes(False).strip()} SELECT series, ts, value, base FROM based"
+
+# Flood episodes of every gauge series.
+DETECT_EPISODES = f"""WITH {_flood_ctes(False).strip()}
+SELECT series, CAST(episode AS INTEGER) AS episode, start, "end", CAST(n_elevated AS INTEGER) AS n_elevated
+FROM episodes"""
+
+# Peaks of the episodes of gauge series with at least ten grid values.
+EPISODE_PEAKS = f"""WITH {_flood_ctes(False).strip()}, {_PEAKS.strip()}
+SELECT p.*, CAST(count(*) OVER (PARTITION BY series) AS INTEGER) AS n_episodes FROM peaks p"""
+
+# Episode peaks of every readings series with at least ten grid values.
+READINGS_FLOOD_SCAN = f"""WITH {_flood_ctes(True).strip()}, {_PEAKS.strip()}
+SELECT series, episode, start, "end", peak_ts, peak FROM peaks"""
+
+# Grid and raw value counts of every gauges series and the two flags.
+ACTIVE_SERIES = f"""WITH {_flood_ctes(False).strip()},
+raw AS (SELECT series, count(*) AS n_raw FROM clean GROUP BY series)
+SELECT g.series, coalesce(c.n_grid, 0) AS n_grid, coalesce(r.n_raw, 0) AS n_raw,
+       coalesce(c.n_grid, 0) >= 10 AS active, coalesce(r.n_raw, 0) < 10 AS missing
+FROM (SELECT DISTINCT series FROM gauges) g LEFT JOIN counts c USING (series) LEFT JOIN raw r USING (series)"""
+
+# 10th, 50th and 90th percentile of value(t + h) / value(t) for h = 24 and 72 h.
+RATIO_CLIMATOLOGY = f"""WITH {_flood_ctes(False).strip()},
+ratios AS (
+  SELECT a.series, h, b.value / a.value AS ratio
+  FROM grid a, (VALUES (24), (72)) hs(h), grid b
+  WHERE b.series = a.series AND epoch(b.ts) = epoch(a.ts) + h * 3600
+    AND a.value IS NOT NULL AND a.value > 0 AND b.value IS NOT NULL)
+SELECT series, CAST(h AS INTEGER) AS h, count(*) AS n, quantile_cont(ratio, 0.1) AS p10,
+       quantile_cont(ratio, 0.5) AS p50, quantile_cont(ratio, 0.9) AS p90
+FROM ratios GROUP BY series, h"""
+
+ORACLES.update({
+    "resample_interpolate": RESAMPLE_INTERPOLATE,
+    "rolling_baseline": ROLLING_BASELINE,
+    "detect_episodes": DETECT_EPISODES,
+    "episode_peaks": EPISODE_PEAKS,
+    "readings_flood_scan": READINGS_FLOOD_SCAN,
+    "active_series": ACTIVE_SERIES,
+    "ratio_climatology": RATIO_CLIMATOLOGY,
+})
