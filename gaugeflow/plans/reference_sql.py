@@ -416,3 +416,102 @@ ORACLES.update({
     "active_series": ACTIVE_SERIES,
     "ratio_climatology": RATIO_CLIMATOLOGY,
 })
+
+
+def _curve_sql(v: str, knots: str) -> str:
+    """Piecewise-linear lookup of ``v`` in the list of (x, y) structs ``knots``."""
+    b = f"len(list_filter({knots}, lambda k: k.x <= {v}))"
+    n = f"len({knots})"
+    return (f"CASE WHEN {v} IS NULL OR isnan({v}) THEN NULL WHEN {b} = 0 THEN {knots}[1].y "
+            f"WHEN {b} >= {n} THEN {knots}[{n}].y "
+            f"ELSE {knots}[{b}].y + ({knots}[{b} + 1].y - {knots}[{b}].y) * ({v} - {knots}[{b}].x) "
+            f"/ ({knots}[{b} + 1].x - {knots}[{b}].x) END")
+
+
+_NEAR = """
+up AS (
+  SELECT g.river, g.series FROM (SELECT DISTINCT river, series, ord FROM gauges) g
+  JOIN (SELECT river, max(ord) AS ord FROM gauges GROUP BY river) m USING (river, ord)),
+upclean AS (
+  SELECT up.river, r.ts, r.value FROM (
+    SELECT series, ts, arg_max(value, seq) AS value FROM readings
+    WHERE ts IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY series, ts) r
+  JOIN up USING (series)),
+ticks AS (
+  SELECT river, unnest(generate_series(TIMESTAMPTZ '2026-01-05 12:00:00+00', TIMESTAMPTZ '2026-01-27 12:00:00+00',
+                                       INTERVAL 15 MINUTE)) AS tick
+  FROM (SELECT DISTINCT river FROM upclean)),
+peakwin AS (
+  SELECT t.river, t.tick, max(u.value) AS m FROM ticks t LEFT JOIN upclean u
+  ON u.river = t.river AND epoch(u.ts) BETWEEN epoch(t.tick) - 23400 AND epoch(t.tick) - 9000
+  GROUP BY t.river, t.tick),
+near AS (
+  SELECT river, tick, round(""" + _curve_sql("m", "(SELECT knots FROM curves WHERE curve = 'canal_default')") + """, 1)
+         AS fore FROM peakwin)"""
+
+# Near forecast per river and 15-minute tick around 2026-01-20 12:00 UTC.
+LAGGED_PEAK_FORECAST = f"WITH {_NEAR.strip()} SELECT river, tick, fore FROM near"
+
+# Per river, the last non-NULL near forecast at or before the handover 18:30 UTC.
+FORECAST_ANCHOR = f"""WITH {_NEAR.strip()}
+SELECT r.river, TIMESTAMPTZ '2026-01-20 18:30:00+00' AS handover, a.anchor_tick, a.anchor
+FROM (SELECT DISTINCT river FROM near) r LEFT JOIN (
+  SELECT river, max(tick) AS anchor_tick, arg_max(fore, tick) AS anchor FROM near
+  WHERE fore IS NOT NULL AND epoch(tick) <= epoch(TIMESTAMPTZ '2026-01-20 18:30:00+00') GROUP BY river) a
+USING (river)"""
+
+# Rain arrival index per basin and hour from the latest forecast issue per point.
+RAIN_ARRIVAL_INDEX = f"""
+WITH f AS (
+  SELECT DISTINCT point, issued_at, pos, ts, value FROM forecasts
+  WHERE variable = 'precipitation' AND origin = 'forecast'
+    AND epoch(issued_at) <= epoch(TIMESTAMPTZ '2026-01-20 12:00:00+00')),
+l AS (SELECT point, max(issued_at) AS issued_at FROM f GROUP BY point),
+rain AS (SELECT f.point, {_berlin_instant('f.ts', False)} AS hour, f.value FROM f JOIN l USING (point, issued_at)),
+c AS (SELECT basin, point, any_value(lag_h) AS lag_h, any_value(weight) AS weight FROM catchment GROUP BY ALL),
+k AS (SELECT * FROM (VALUES (-3, 1.0), (-2, 2.0), (-1, 3.0), (0, 4.0), (1, 3.0), (2, 2.0), (3, 1.0)) t(d, k)),
+contrib AS (
+  SELECT c.basin, epoch(rain.hour) + (CAST(ceil(c.lag_h) AS BIGINT) - k.d) * 3600 AS h,
+         c.weight * k.k * coalesce(rain.value, 0) / 16 AS x
+  FROM rain JOIN c USING (point) CROSS JOIN k),
+hours AS (
+  SELECT basin, unnest(generate_series(TIMESTAMPTZ '2026-01-05 12:00:00+00', TIMESTAMPTZ '2026-01-27 12:00:00+00',
+                                       INTERVAL 1 HOUR)) AS hour
+  FROM (SELECT DISTINCT basin FROM c))
+SELECT hours.basin, hours.hour, sum(contrib.x) AS idx
+FROM hours LEFT JOIN contrib ON contrib.basin = hours.basin AND contrib.h = epoch(hours.hour)
+GROUP BY hours.basin, hours.hour"""
+
+# The outlook band over every observed canal flow, rain indices 0..60 and hours ahead.
+OUTLOOK_BAND = """
+WITH g AS (
+  SELECT base, CAST(idx AS DOUBLE) AS idx, CAST(h AS DOUBLE) AS h
+  FROM (SELECT DISTINCT q_m3s AS base FROM canal WHERE q_m3s IS NOT NULL),
+       (SELECT unnest(range(0, 61, 4)) AS idx), (SELECT unnest([0, 6, 24, 48, 72, 96]) AS h)),
+f AS (
+  SELECT *, 0.12 * idx AS add,
+    CASE WHEN h <= 0 THEN 1.0 WHEN h < 24 THEN 1.0 + (0.718 - 1.0) * h / 24
+         WHEN h < 72 THEN 0.718 + (0.574 - 0.718) * (h - 24) / 48 ELSE 0.574 END AS lo_f,
+    CASE WHEN h <= 0 THEN 1.0 WHEN h < 24 THEN 1.0 + (1.419 - 1.0) * h / 24
+         WHEN h < 72 THEN 1.419 + (1.898 - 1.419) * (h - 24) / 48 ELSE 1.898 END AS hi_f
+  FROM g)
+SELECT base, idx, h, least(23.2, base * pow(0.961, h / 24) + add) AS center,
+       greatest(0.5, least(23.2, base * lo_f + 0.3 * add)) AS lo,
+       least(23.7, base * hi_f + 1.6 * add) AS hi,
+       least(1.0, greatest(0.0, (idx - 8) / 40)) AS chance
+FROM f"""
+
+# Every canal row's local time as a UTC instant (summer time for a repeated
+# hour, the first valid instant for a skipped one).
+LOCALIZE_SLOTS = f"""
+SELECT row_id, {_berlin_instant("lt", True)} AS ts FROM (
+  SELECT row_id, CASE WHEN regexp_full_match(time, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                      THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS lt FROM canal)"""
+
+ORACLES.update({
+    "lagged_peak_forecast": LAGGED_PEAK_FORECAST,
+    "forecast_anchor": FORECAST_ANCHOR,
+    "rain_arrival_index": RAIN_ARRIVAL_INDEX,
+    "outlook_band": OUTLOOK_BAND,
+    "localize_slots": LOCALIZE_SLOTS,
+})
