@@ -515,3 +515,91 @@ ORACLES.update({
     "outlook_band": OUTLOOK_BAND,
     "localize_slots": LOCALIZE_SLOTS,
 })
+
+
+_RAIN_CONTRIB = f"""
+f AS (
+  SELECT DISTINCT point, issued_at, pos, ts, value FROM forecasts
+  WHERE variable = 'precipitation' AND origin = 'forecast'
+    AND epoch(issued_at) <= epoch(TIMESTAMPTZ '2026-01-20 12:00:00+00')),
+l AS (SELECT point, max(issued_at) AS issued_at FROM f GROUP BY point),
+rain AS (SELECT f.point, {_berlin_instant('f.ts', False)} AS hour, f.value FROM f JOIN l USING (point, issued_at)),
+c AS (SELECT basin, point, any_value(lag_h) AS lag_h, any_value(weight) AS weight FROM catchment GROUP BY ALL),
+k AS (SELECT * FROM (VALUES (-3, 1.0), (-2, 2.0), (-1, 3.0), (0, 4.0), (1, 3.0), (2, 2.0), (3, 1.0)) t(d, k)),
+idx AS (
+  SELECT c.basin, epoch(rain.hour) + (CAST(ceil(c.lag_h) AS BIGINT) - k.d) * 3600 AS h,
+         sum(c.weight * k.k * coalesce(rain.value, 0) / 16) AS idx
+  FROM rain JOIN c USING (point) CROSS JOIN k GROUP BY ALL)"""
+
+# Per canal: 15-minute near rows, then hourly outlook rows after the handover
+# (18:30 UTC) up to 2026-01-27 12:00 UTC, banded around the anchor with the
+# rain index of basin 'upper'.
+_CANAL_ROWS = f"""{_NEAR.strip()},
+{_RAIN_CONTRIB.strip()},
+nearc AS (SELECT n.river AS canal, n.tick, n.fore FROM near n WHERE n.river IN (SELECT canal FROM canal)),
+anchor AS (
+  SELECT r.canal, a.anchor FROM (SELECT DISTINCT canal FROM nearc) r LEFT JOIN (
+    SELECT canal, arg_max(fore, tick) AS anchor FROM nearc
+    WHERE fore IS NOT NULL AND epoch(tick) <= epoch(TIMESTAMPTZ '2026-01-20 18:30:00+00') GROUP BY canal) a
+  USING (canal)),
+hours AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-01-20 19:00:00+00', TIMESTAMPTZ '2026-01-27 12:00:00+00',
+                                INTERVAL 1 HOUR)) AS hour),
+o AS (
+  SELECT a.canal, hr.hour, a.anchor AS base, i.idx,
+         (epoch(hr.hour) - epoch(TIMESTAMPTZ '2026-01-20 18:30:00+00')) / 3600.0 AS h
+  FROM anchor a CROSS JOIN hours hr LEFT JOIN idx i ON i.basin = 'upper' AND i.h = epoch(hr.hour)),
+band AS (
+  SELECT *, 0.12 * idx AS add,
+    CASE WHEN h <= 0 THEN 1.0 WHEN h < 24 THEN 1.0 + (0.718 - 1.0) * h / 24
+         WHEN h < 72 THEN 0.718 + (0.574 - 0.718) * (h - 24) / 48 ELSE 0.574 END AS lo_f,
+    CASE WHEN h <= 0 THEN 1.0 WHEN h < 24 THEN 1.0 + (1.419 - 1.0) * h / 24
+         WHEN h < 72 THEN 1.419 + (1.898 - 1.419) * (h - 24) / 48 ELSE 1.898 END AS hi_f
+  FROM o),
+rows AS (
+  SELECT canal, 'near' AS kind, tick AS ts, fore AS center, CAST(NULL AS DOUBLE) AS lo, CAST(NULL AS DOUBLE) AS hi,
+         CAST(NULL AS DOUBLE) AS chance FROM nearc
+  UNION ALL
+  SELECT canal, 'outlook', hour,
+         CASE WHEN base IS NULL OR idx IS NULL THEN NULL ELSE least(23.2, base * pow(0.961, h / 24) + add) END,
+         CASE WHEN base IS NULL OR idx IS NULL THEN NULL
+              ELSE greatest(0.5, least(23.2, base * lo_f + 0.3 * add)) END,
+         CASE WHEN base IS NULL OR idx IS NULL THEN NULL ELSE least(23.7, base * hi_f + 1.6 * add) END,
+         CASE WHEN base IS NULL OR idx IS NULL THEN NULL ELSE least(1.0, greatest(0.0, (idx - 8) / 40)) END
+  FROM band)"""
+
+CANAL_FORECAST = f"WITH {_CANAL_ROWS} SELECT canal, kind, ts, center, lo, hi, chance FROM rows"
+
+# Per canal: highest near forecast in (12:00, 18:30] UTC, the outlook hour with
+# the highest rain chance (earliest on ties) and the signal flag.
+FORECAST_HEADLINE = f"""WITH {_CANAL_ROWS}
+SELECT k.canal, n.fore_max, b.best_ts, b.best_chance, b.best_chance > 0.02 AS signal
+FROM (SELECT DISTINCT canal FROM rows) k
+LEFT JOIN (
+  SELECT canal, max(center) AS fore_max FROM rows
+  WHERE kind = 'near' AND epoch(ts) > epoch(TIMESTAMPTZ '2026-01-20 12:00:00+00')
+    AND epoch(ts) <= epoch(TIMESTAMPTZ '2026-01-20 18:30:00+00') GROUP BY canal) n USING (canal)
+LEFT JOIN (
+  SELECT canal, arg_max(ts, {{'c': chance, 't': -epoch(ts)}}) AS best_ts, max(chance) AS best_chance
+  FROM rows WHERE kind = 'outlook' AND chance IS NOT NULL GROUP BY canal) b USING (canal)"""
+
+# Per canal: earliest possible and most likely usable day of the seven local
+# dates after 2026-01-20, from the daytime maximum of the rain chance.
+OUTLOOK_DAYS = f"""WITH {_CANAL_ROWS},
+daytime AS (
+  SELECT canal, CAST(timezone('Europe/Berlin', ts) AS DATE) AS day, chance FROM rows
+  WHERE kind = 'outlook' AND hour(timezone('Europe/Berlin', ts)) >= 8 AND hour(timezone('Europe/Berlin', ts)) < 20
+    AND CAST(timezone('Europe/Berlin', ts) AS DATE) BETWEEN DATE '2026-01-21' AND DATE '2026-01-27'),
+per_day AS (SELECT canal, day, max(chance) AS chance FROM daytime GROUP BY canal, day)
+SELECT k.canal, d.earliest_day, d.likely_day, d.likely_chance
+FROM (SELECT DISTINCT canal FROM rows) k LEFT JOIN (
+  SELECT canal, min(CASE WHEN chance > 0.02 THEN day END) AS earliest_day,
+         arg_max(day, {{'c': chance, 'd': -epoch(day)}}) FILTER (WHERE chance IS NOT NULL) AS likely_day,
+         max(chance) AS likely_chance
+  FROM per_day GROUP BY canal) d USING (canal)"""
+
+ORACLES.update({
+    "canal_forecast": CANAL_FORECAST,
+    "forecast_headline": FORECAST_HEADLINE,
+    "outlook_days": OUTLOOK_DAYS,
+})
