@@ -603,3 +603,99 @@ ORACLES.update({
     "forecast_headline": FORECAST_HEADLINE,
     "outlook_days": OUTLOOK_DAYS,
 })
+
+
+_CANAL_OBS = f"""
+obs AS (
+  SELECT canal, ts, arg_max(q_m3s, row_id) AS q FROM (
+    SELECT canal, row_id, q_m3s, {_berlin_instant('lt', True)} AS ts FROM (
+      SELECT canal, row_id, q_m3s,
+             CASE WHEN regexp_full_match(time, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                  THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS lt
+      FROM canal WHERE q_m3s IS NOT NULL) WHERE lt IS NOT NULL)
+  GROUP BY canal, ts)"""
+
+
+def _pairs(lags: str) -> str:
+    """Canal observations with the upstream grid value ``lag_h`` hours earlier."""
+    return f"""{_flood_ctes(False).strip()},
+{_CANAL_OBS.strip()},
+upg AS (
+  SELECT g.river, g.series FROM (SELECT DISTINCT river, series, ord FROM gauges) g
+  JOIN (SELECT river, max(ord) AS ord FROM gauges GROUP BY river) m USING (river, ord)),
+lags AS (SELECT {lags} AS lag_h),
+pairs AS (
+  SELECT o.canal, l.lag_h, o.ts, gr.value AS x, o.q
+  FROM obs o JOIN upg ON upg.river = o.canal CROSS JOIN lags l
+  JOIN grid gr ON gr.series = upg.series AND epoch(gr.ts) = epoch(o.ts) - l.lag_h * 3600
+  WHERE gr.value IS NOT NULL)"""
+
+
+def _pearson(x: str, y: str) -> str:
+    return (f"CASE WHEN count(*) >= 3 AND stddev_samp({x}) * stddev_samp({y}) > 0 "
+            f"THEN covar_samp({x}, {y}) / (stddev_samp({x}) * stddev_samp({y})) END")
+
+
+# Pearson correlation of canal flow with the upstream grid at lags 0..12 h.
+BEST_LAG = f"""WITH {_pairs('unnest(range(0, 49)) * 0.25')},
+per AS (SELECT canal, lag_h, count(*) AS n, {_pearson('x', 'q')} AS r FROM pairs GROUP BY canal, lag_h),
+top AS (SELECT canal, arg_max(lag_h, {{'r': r, 'l': -lag_h}}) AS best_lag FROM per WHERE r IS NOT NULL GROUP BY canal)
+SELECT per.canal, per.lag_h, per.n, per.r, coalesce(per.lag_h = top.best_lag, false) AS best
+FROM per LEFT JOIN top USING (canal)"""
+
+# Scores of the stored 'canal_default' curve against each canal at a 4.5 h lead.
+FIT_QUALITY = f"""WITH {_pairs('4.5')},
+pred AS (SELECT canal, q, {_curve_sql('x', "(SELECT knots FROM curves WHERE curve = 'canal_default')")} AS p
+         FROM pairs)
+SELECT canal, count(*) AS n, {_pearson('p', 'q')} AS r,
+       CASE WHEN var_pop(q) * count(*) > 0 THEN 1 - sum((q - p) * (q - p)) / (var_pop(q) * count(*)) END AS r2,
+       avg(abs(q - p)) AS mae, stddev_samp(q - p) AS resid_sd
+FROM pred GROUP BY canal"""
+
+_PRED = f"""{_NEAR.strip()},
+{_CANAL_OBS.strip()},
+pred AS (SELECT river AS canal, tick, fore AS pred FROM near WHERE river IN (SELECT canal FROM canal))"""
+
+# Near forecast against observed canal flow in the week before 2026-01-20 12:00
+# UTC, matched within 8 minutes (the later observation wins a tie).
+FORECAST_SKILL = f"""WITH {_PRED},
+p AS (
+  SELECT * FROM pred WHERE pred IS NOT NULL
+    AND epoch(tick) BETWEEN epoch(TIMESTAMPTZ '2026-01-20 12:00:00+00') - 168 * 3600
+                        AND epoch(TIMESTAMPTZ '2026-01-20 12:00:00+00')),
+m AS (
+  SELECT p.canal, p.tick, any_value(p.pred) AS pred,
+         arg_min(o.q, {{'d': abs(epoch(o.ts) - epoch(p.tick)), 't': -epoch(o.ts)}}) AS q
+  FROM p JOIN obs o ON o.canal = p.canal AND abs(epoch(o.ts) - epoch(p.tick)) <= 480
+  GROUP BY p.canal, p.tick)
+SELECT canal, count(*) AS n, avg(pred - q) AS bias, avg(abs(pred - q)) AS mae,
+       avg(CASE WHEN (pred >= 15) = (q >= 15) THEN 1.0 ELSE 0.0 END) AS hit_rate
+FROM m WHERE q IS NOT NULL GROUP BY canal"""
+
+# Near forecast corrected by the mean of the trailing mean residuals over the
+# last hour, six hours and three days.
+SELF_CALIBRATE = f"""WITH {_PRED},
+j AS (SELECT pred.canal, pred.tick, pred.pred, o.q - pred.pred AS res
+      FROM pred LEFT JOIN obs o ON o.canal = pred.canal AND o.ts = pred.tick),
+m AS (
+  SELECT canal, tick, pred,
+    avg(res) OVER (PARTITION BY canal ORDER BY tick RANGE BETWEEN INTERVAL 3600 SECONDS PRECEDING
+                   AND INTERVAL 1 SECOND PRECEDING) AS m1,
+    avg(res) OVER (PARTITION BY canal ORDER BY tick RANGE BETWEEN INTERVAL 21600 SECONDS PRECEDING
+                   AND INTERVAL 1 SECOND PRECEDING) AS m6,
+    avg(res) OVER (PARTITION BY canal ORDER BY tick RANGE BETWEEN INTERVAL 259200 SECONDS PRECEDING
+                   AND INTERVAL 1 SECOND PRECEDING) AS m72
+  FROM j),
+c AS (
+  SELECT *, CASE WHEN (m1 IS NOT NULL)::INT + (m6 IS NOT NULL)::INT + (m72 IS NOT NULL)::INT > 0
+    THEN (coalesce(m1, 0) + coalesce(m6, 0) + coalesce(m72, 0))
+         / ((m1 IS NOT NULL)::INT + (m6 IS NOT NULL)::INT + (m72 IS NOT NULL)::INT) END AS correction
+  FROM m)
+SELECT canal, tick, pred, correction, pred + correction AS corrected FROM c WHERE pred IS NOT NULL"""
+
+ORACLES.update({
+    "best_lag": BEST_LAG,
+    "fit_quality": FIT_QUALITY,
+    "forecast_skill": FORECAST_SKILL,
+    "self_calibrate": SELF_CALIBRATE,
+})
