@@ -699,3 +699,112 @@ ORACLES.update({
     "forecast_skill": FORECAST_SKILL,
     "self_calibrate": SELF_CALIBRATE,
 })
+
+
+# The snapshot layout's time columns and its (series, value column, time
+# column) pairs outside area rain and soil, in column order.
+SNAPSHOT_TIME_COLUMNS = [
+    "arnfeld_q_time", "arnfeld_w_time", "bruckau_q_time", "bruckau_w_time", "dornach_q_time", "dornach_w_time",
+    "elmshaus_q_time", "elmshaus_w_time", "fennig_q_time", "fennig_w_time", "gassau_q_time", "gassau_w_time",
+    "holzweil_q_time", "holzweil_w_time", "kirnbach_q_time", "kirnbach_w_time", "tarnsee_w_time",
+    "stn_rain_hochalm_time", "stn_rain_lindtal_time", "stn_rain_weilerau_time", "soil_moisture_time",
+    "grundw_kappel_time",
+]
+SNAPSHOT_SERIES = [
+    ("arnfeld:q", "arnfeld_q_m3s", "arnfeld_q_time"), ("arnfeld:w", "arnfeld_w_cm", "arnfeld_w_time"),
+    ("bruckau:q", "bruckau_q_m3s", "bruckau_q_time"), ("bruckau:w", "bruckau_w_cm", "bruckau_w_time"),
+    ("dornach:q", "dornach_q_m3s", "dornach_q_time"), ("dornach:w", "dornach_w_cm", "dornach_w_time"),
+    ("elmshaus:q", "elmshaus_q_m3s", "elmshaus_q_time"), ("elmshaus:w", "elmshaus_w_cm", "elmshaus_w_time"),
+    ("fennig:q", "fennig_q_m3s", "fennig_q_time"), ("fennig:w", "fennig_w_cm", "fennig_w_time"),
+    ("gassau:q", "gassau_q_m3s", "gassau_q_time"), ("gassau:w", "gassau_w_cm", "gassau_w_time"),
+    ("holzweil:q", "holzweil_q_m3s", "holzweil_q_time"), ("holzweil:w", "holzweil_w_cm", "holzweil_w_time"),
+    ("kirnbach:q", "kirnbach_q_m3s", "kirnbach_q_time"), ("kirnbach:w", "kirnbach_w_cm", "kirnbach_w_time"),
+    ("tarnsee:w", "tarnsee_w_mnn", "tarnsee_w_time"),
+    ("hochalm:rain", "stn_rain_hochalm_mm", "stn_rain_hochalm_time"),
+    ("lindtal:rain", "stn_rain_lindtal_mm", "stn_rain_lindtal_time"),
+    ("weilerau:rain", "stn_rain_weilerau_mm", "stn_rain_weilerau_time"),
+    ("kappel:gw_level", "grundw_kappel_level_m", "grundw_kappel_time"),
+    ("kappel:gw_depth", "grundw_kappel_depth_m", "grundw_kappel_time"),
+]
+# Weather cells of the snapshot layout with the archive point and variable feeding them.
+SNAPSHOT_WEATHER = [
+    ("rain_almrain_mm", "almrain", "precipitation"), ("rain_berghof_mm", "berghof", "precipitation"),
+    ("rain_stetten_mm", "stetten", "precipitation"), ("rain_ulmberg_mm", "ulmberg", "precipitation"),
+    ("rain_varnau_mm", "varnau", "precipitation"), ("rain_zellhof_mm", "zellhof", "precipitation"),
+    ("temp_almrain_c", "almrain", "temperature_2m"), ("temp_berghof_c", "berghof", "temperature_2m"),
+    ("soil_moist_berghof_0_to_7cm", "berghof", "soil_moisture_0_to_7cm"),
+    ("soil_moist_berghof_7_to_28cm", "berghof", "soil_moisture_7_to_28cm"),
+    ("soil_moist_berghof_28_to_100cm", "berghof", "soil_moisture_28_to_100cm"),
+    ("soil_moist_berghof_100_to_255cm", "berghof", "soil_moisture_100_to_255cm"),
+    ("soil_moist_stetten_0_to_7cm", "stetten", "soil_moisture_0_to_7cm"),
+    ("soil_moist_stetten_7_to_28cm", "stetten", "soil_moisture_7_to_28cm"),
+    ("soil_moist_stetten_28_to_100cm", "stetten", "soil_moisture_28_to_100cm"),
+    ("soil_moist_stetten_100_to_255cm", "stetten", "soil_moisture_100_to_255cm"),
+]
+
+_COLLECTED = ("CASE WHEN regexp_matches(trim(collected_at), '(Z|[+-]\\d{2}:?\\d{2})$') "
+              "THEN try_cast(trim(collected_at) AS TIMESTAMPTZ) "
+              "ELSE timezone('UTC', try_cast(trim(collected_at) AS TIMESTAMP)) END")
+_VOTES = ", ".join(f"date_trunc('minute', try_cast(trim({c}) AS TIMESTAMP))" for c in SNAPSHOT_TIME_COLUMNS)
+
+# Each snapshot row's 15-minute slot: the most frequent time cell (earliest on
+# ties), else the local collection time, rounded to 15 minutes half to even.
+ASSIGN_SLOT = f"""
+WITH s AS (SELECT row_number() OVER () AS rid, site, collected_at, [{_VOTES}] AS votes,
+                  timezone('Europe/Berlin', {_COLLECTED}) AS local_at FROM snapshots),
+v AS (SELECT rid, t, count(*) AS n FROM (SELECT rid, unnest(votes) AS t FROM s) WHERE t IS NOT NULL GROUP BY rid, t),
+mode AS (SELECT rid, arg_max(t, {{'n': n, 't': -epoch(t)}}) AS t FROM v GROUP BY rid)
+SELECT s.site, s.collected_at,
+       make_timestamp(CAST(round_even(epoch_us(coalesce(mode.t, s.local_at)) / 900000000.0, 0) * 900000000 AS BIGINT))
+         AS slot
+FROM s LEFT JOIN mode USING (rid)"""
+
+_CELLS = " UNION ALL ".join(
+    f"SELECT site, local_at, '{s}' AS series, '{v}' AS column_name, '{t}' AS time_column, "
+    f"CAST({v} AS DOUBLE) AS value, try_cast(trim({t}) AS TIMESTAMP) AS own "
+    f"FROM base" for s, v, t in SNAPSHOT_SERIES)
+
+# The snapshot table unpivoted into long series; per site and series the own
+# time column when it ever holds a value, else the local collection time.
+SNAPSHOT_TO_SERIES = f"""
+WITH base AS (SELECT *, timezone('Europe/Berlin', {_COLLECTED}) AS local_at FROM snapshots),
+cells AS (
+  SELECT * FROM ({_CELLS}) WHERE (series, column_name, time_column) IN (
+    SELECT (series, column_name, time_column) FROM column_map
+    WHERE series IS NOT NULL AND time_column IS NOT NULL AND kind NOT IN ('area_rain', 'soil'))),
+has AS (SELECT site, series, bool_or(own IS NOT NULL) AS has_own FROM cells GROUP BY site, series)
+SELECT site, series, CASE WHEN has_own THEN own ELSE local_at END AS ts, value
+FROM cells JOIN has USING (site, series)
+WHERE (CASE WHEN has_own THEN own ELSE local_at END) IS NOT NULL AND value IS NOT NULL"""
+
+_ARCHIVE = """
+arch AS (
+  SELECT point, variable, ts, arg_max(value, issued_at) AS value FROM forecasts
+  WHERE origin = 'archive' GROUP BY point, variable, ts),
+s AS (SELECT *, date_trunc('hour', timezone('Europe/Berlin', """ + _COLLECTED + """)) AS hr FROM snapshots)"""
+_W_JOINS = " ".join(
+    f"LEFT JOIN arch a{i} ON a{i}.point = '{p}' AND a{i}.variable = '{v}' AND a{i}.ts = s.hr"
+    for i, (_, p, v) in enumerate(SNAPSHOT_WEATHER))
+
+# Snapshot rain, temperature and soil cells filled from the archive at the
+# local hour of each run; set cells never change.
+WEATHER_HISTORY_REPAIR = f"""WITH {_ARCHIVE.strip()}
+SELECT s.site, s.collected_at, {", ".join(f"coalesce(s.{c}, a{i}.value) AS {c}"
+                                          for i, (c, _, _) in enumerate(SNAPSHOT_WEATHER))}
+FROM s {_W_JOINS}"""
+
+# The weather fill per snapshot row and cell, with the filled flag.
+FILL_FROM_HOURLY = f"""WITH {_ARCHIVE.strip()},
+w AS (SELECT s.site, s.collected_at, {", ".join(
+    f"s.{c} AS {c}__v, a{i}.value AS {c}__a" for i, (c, _, _) in enumerate(SNAPSHOT_WEATHER))}
+      FROM s {_W_JOINS})
+{" UNION ALL ".join(
+    f"SELECT site, collected_at, '{c}' AS column_name, coalesce({c}__v, {c}__a) AS value, "
+    f"({c}__v IS NULL AND {c}__a IS NOT NULL) AS filled FROM w" for c, _, _ in SNAPSHOT_WEATHER)}"""
+
+ORACLES.update({
+    "assign_slot": ASSIGN_SLOT,
+    "snapshot_to_series": SNAPSHOT_TO_SERIES,
+    "weather_history_repair": WEATHER_HISTORY_REPAIR,
+    "fill_from_hourly": FILL_FROM_HOURLY,
+})
