@@ -808,3 +808,57 @@ ORACLES.update({
     "weather_history_repair": WEATHER_HISTORY_REPAIR,
     "fill_from_hourly": FILL_FROM_HOURLY,
 })
+
+
+def _slot(local: str) -> str:
+    return f"make_timestamp(CAST(floor(epoch_us({local}) / 900000000.0) * 900000000 AS BIGINT))"
+
+
+# Snapshot flow, sensor level and canal flow per 15-minute local slot, with
+# the notes of the slot's local date.
+ALIGN_SOURCES = f"""WITH {SENSOR_KEYED},
+snap AS (
+  SELECT {_slot(f"timezone('Europe/Berlin', {_COLLECTED})")} AS slot, avg(arnfeld_q_m3s) AS snapshot_q
+  FROM snapshots WHERE {_COLLECTED} IS NOT NULL GROUP BY 1),
+sens AS (SELECT {_slot("timezone('Europe/Berlin', ts)")} AS slot, avg(percent) AS sensor_level FROM series GROUP BY 1),
+can AS (
+  SELECT {_slot("lt")} AS slot, avg(q_m3s) AS canal_q FROM (
+    SELECT CASE WHEN regexp_full_match(time, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS lt, q_m3s FROM canal)
+  WHERE lt IS NOT NULL GROUP BY 1),
+n0 AS (
+  SELECT try_cast(substr(time, 1, 10) AS DATE) AS d,
+         CASE WHEN note IS NULL THEN event ELSE event || ': ' || note END AS t FROM annotations),
+notes AS (SELECT d, string_agg(t, ' / ' ORDER BY t) AS notes FROM n0 WHERE d IS NOT NULL GROUP BY d),
+slots AS (SELECT slot FROM snap UNION SELECT slot FROM sens UNION SELECT slot FROM can)
+SELECT slots.slot, snap.snapshot_q, sens.sensor_level, can.canal_q, notes.notes
+FROM slots LEFT JOIN snap USING (slot) LEFT JOIN sens USING (slot) LEFT JOIN can USING (slot)
+LEFT JOIN notes ON notes.d = CAST(slots.slot AS DATE)"""
+
+# Every valid day.month. hour:minute label of each chart page, dated in the
+# local fetch year, or the year before when that lands over a day ahead.
+INFER_LABEL_YEAR = """
+WITH p AS (
+  SELECT payload_id, timezone('Europe/Berlin', fetched_at) AS fetched_local,
+         regexp_extract(body, 'labels:\\s*(\\[.*?\\]),', 1) AS raw
+  FROM payloads WHERE kind = 'chart_page' AND body IS NOT NULL),
+l AS (
+  SELECT payload_id, fetched_local, from_json(raw, '["VARCHAR"]') AS labels FROM p WHERE raw <> '' AND json_valid(raw)),
+e AS (
+  SELECT payload_id, fetched_local, CAST(generate_subscripts(labels, 1) - 1 AS INTEGER) AS pos, unnest(labels) AS label FROM l),
+m AS (
+  SELECT *, regexp_full_match(label, '\\d{2}\\.\\d{2}\\. \\d{2}:\\d{2}') AS ok FROM e),
+d AS (
+  SELECT payload_id, pos, label, fetched_local,
+    try(make_timestamp(year(fetched_local), CAST(substr(label, 4, 2) AS INTEGER), CAST(substr(label, 1, 2) AS INTEGER),
+                       CAST(substr(label, 8, 2) AS INTEGER), CAST(substr(label, 11, 2) AS INTEGER), 0)) AS this_year,
+    try(make_timestamp(year(fetched_local) - 1, CAST(substr(label, 4, 2) AS INTEGER), CAST(substr(label, 1, 2) AS INTEGER),
+                       CAST(substr(label, 8, 2) AS INTEGER), CAST(substr(label, 11, 2) AS INTEGER), 0)) AS last_year
+  FROM m WHERE ok)
+SELECT payload_id, pos, label, CASE WHEN this_year > fetched_local + INTERVAL 1 DAY THEN last_year ELSE this_year END AS ts
+FROM d WHERE (CASE WHEN this_year > fetched_local + INTERVAL 1 DAY THEN last_year ELSE this_year END) IS NOT NULL"""
+
+ORACLES.update({
+    "align_sources": ALIGN_SOURCES,
+    "infer_label_year": INFER_LABEL_YEAR,
+})
