@@ -27,10 +27,13 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Repartition round-robin to the default parallelism when ``df`` has
     fewer partitions than that; otherwise return it unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan's own splits.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 class TooLargeToBroadcast(ValueError):
