@@ -158,3 +158,11 @@ def anchored_upstream(spark: SparkSession, root: str, as_of: str = "2026-01-20T1
     rows = clean.where((F.col("ts") > lo) & (F.col("ts") <= t))
     return rows.join(ratio.withColumnRenamed("far", "series"), "series").select(
         "river", "ts", F.col("value").alias("far_value"), "ratio", (F.col("value") * F.col("ratio")).alias("scaled"))
+
+
+def shifted_upstream(spark: SparkSession, root: str) -> DataFrame:
+    """Every gauge reading moved to its expected arrival at each downstream
+    gauge by the fitted flow-dependent travel time of that pair."""
+    fits = materialize(wv.flow_travel_time(wv.wave_legs(chain_waves(spark, root))))
+    clean = rd.clean_readings(_readings(spark, root), _gauges(spark, root))
+    return wv.shift_by_travel_time(clean, fits)
