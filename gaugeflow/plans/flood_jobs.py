@@ -54,8 +54,10 @@ def velocity_proxy(spark: SparkSession, root: str) -> DataFrame:
 def gauge_grid(spark: SparkSession, root: str, all_series: bool = False) -> DataFrame:
     """Clean gauge series on the 15-minute grid."""
     r = _readings(spark, root)
-    clean = rd.clean_readings(r, None if all_series else _gauges(spark, root))
-    return materialize(rs.resample_interpolate(clean))
+    # The grid reads its input in several differently pruned branches; one
+    # written copy replaces repeated scans and aggregations.
+    clean = materialize(rd.clean_readings(r, None if all_series else _gauges(spark, root)))
+    return rs.resample_interpolate(clean)
 
 
 def resample_interpolate(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +71,7 @@ def rolling_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _active_grid(spark: SparkSession, root: str, all_series: bool = False, min_points: int = 10) -> DataFrame:
-    g = gauge_grid(spark, root, all_series)
+    g = materialize(gauge_grid(spark, root, all_series))
     keep = ep.grid_counts(g).where(F.col("n_grid") >= min_points).select("series")
     return g.join(keep, "series", "left_semi")
 

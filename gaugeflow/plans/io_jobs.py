@@ -18,7 +18,7 @@ from gaugeflow.operators import despike, sensor
 from gaugeflow.operators.repair import fill_from_archive, weather_columns
 from gaugeflow.operators.snapshot import layout
 from gaugeflow.plans.sensor_jobs import export_rows
-from gaugeflow.session import use_utc
+from gaugeflow.session import materialize, use_utc
 from gaugeflow.sinks import files
 from gaugeflow.sources import documents as dc
 from gaugeflow.sources.tables import load
@@ -51,7 +51,8 @@ def sensor_live_merge_frames(payloads: DataFrame, log: DataFrame, as_of: str = S
     the false-level block points removed from it (only within the last
     ``window_days`` before ``as_of``; ``None`` cleans everything)."""
     stored = sensor.keyed_levels(log.where(F.col("source") == "live"), tz)
-    merged = merge_pages(stored, live_pages(payloads, tz))
+    # Written once: the block search reads the merged series in several branches.
+    merged = materialize(merge_pages(stored, live_pages(payloads, tz)))
     only_after = None
     if window_days is not None:
         only_after = F.timestamp_seconds(F.unix_seconds(F.lit(as_of).cast("timestamp")) - int(window_days * 86400))

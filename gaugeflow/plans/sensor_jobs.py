@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import BERLIN, canonical_minute, format_local_with_offset
 from gaugeflow.operators import despike, sensor
-from gaugeflow.session import use_utc
+from gaugeflow.session import materialize, use_utc
 from gaugeflow.sources.tables import load
 
 
@@ -21,6 +21,12 @@ def _series(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:
     return sensor.sensor_series(load(spark, root, "sensor_log"), tz)
 
 
+def _scanned_series(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:
+    """The sensor series written once, for jobs whose ordered scans read it in
+    several differently pruned branches."""
+    return materialize(_series(spark, root, tz))
+
+
 def canonicalize_time(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:
     """Every sensor_log row's time as one instant, rounded half up to the minute."""
     use_utc(spark)
@@ -37,7 +43,7 @@ def filter_usable(spark: SparkSession, root: str, min_value: float = 57.0, tz: s
 def usable_runs(spark: SparkSession, root: str, max_gap_minutes: float = 15, min_minutes: float = 30,
                 tz: str = BERLIN) -> DataFrame:
     """Usable runs per sensor: start, end and peak level."""
-    pts = sensor.filter_usable(_series(spark, root, tz), tz=tz)
+    pts = sensor.filter_usable(_scanned_series(spark, root, tz), tz=tz)
     return sensor.usable_runs(pts, max_gap_minutes, min_minutes)
 
 
@@ -67,7 +73,7 @@ def despike_points(spark: SparkSession, root: str) -> DataFrame:
 
 def despike_blocks(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:
     """Points removed as false-level blocks."""
-    return despike.despike_blocks(_series(spark, root, tz))
+    return despike.despike_blocks(_scanned_series(spark, root, tz))
 
 
 def step_percentile(spark: SparkSession, root: str, p: float = 0.999, tz: str = BERLIN) -> DataFrame:
