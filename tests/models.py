@@ -147,3 +147,135 @@ def chosen_rows_model(body, n_cells):
         if share >= 0.95 and (best is None or len(rows) > len(best)):
             best = rows
     return best or []
+
+
+def chain_model(peaks, max_lag_h=30.0):
+    """peaks: list of (river, ord, series, t_hours, peak). Plain greedy chaining
+    over each whole river with linear scans. Returns a set of
+    (river, wave, series, t_hours) with waves numbered per river by start
+    ord, then start time."""
+    out = set()
+    for river in sorted({p[0] for p in peaks}):
+        ps = [p for p in peaks if p[0] == river]
+        ords = sorted({p[1] for p in ps})
+        by = {o: sorted((p for p in ps if p[1] == o), key=lambda p: p[3]) for o in ords}
+        used = {o: set() for o in ords}
+        waves = []
+        for si, top in enumerate(ords[:-1]):
+            for ev in by[top]:
+                if ev[3] in used[top]:
+                    continue
+                chain, t = [ev], ev[3]
+                for dn in ords[si + 1:]:
+                    c = [e for e in by[dn] if e[3] not in used[dn] and t <= e[3] <= t + max_lag_h]
+                    if c:
+                        nxt = min(c, key=lambda e: e[3])
+                        used[dn].add(nxt[3])
+                        chain.append(nxt)
+                        t = nxt[3]
+                if len(chain) >= 2:
+                    used[top].add(ev[3])
+                    waves.append((top, ev[3], chain))
+        for n, (_, _, chain) in enumerate(sorted(waves, key=lambda w: (w[0], w[1])), start=1):
+            out |= {(river, n, m[2], m[3]) for m in chain}
+    return out
+
+
+def repair_model(snap_rows, layout, history, tol_s=480):
+    """Gauge repair by the definition, in plain Python.
+
+    snap_rows: dicts of snapshot rows; layout: (name, time_column, series, kind)
+    in column order; history: dicts with station, measure, ts (naive local),
+    value, fetched_at, payload_id. Returns a set of tuples (site, collected_at
+    UTC naive, slot, inserted, then value/time per gauge column)."""
+    import bisect
+    import datetime as dt
+    from fractions import Fraction
+    from zoneinfo import ZoneInfo
+
+    berlin, utc = ZoneInfo("Europe/Berlin"), dt.timezone.utc
+    gcols = [c for c in layout if c[3] in ("gauge_q", "gauge_w", "lake") and c[2] and c[0] in snap_rows[0]]
+    times = [c[0] for c in layout if c[3] == "time" and c[0] in snap_rows[0]]
+    by_series = {c[2]: c[0] for c in gcols}
+    best = {}
+    for h in history:
+        col = by_series.get(f"{h['station']}:{h['measure']}")
+        if col is None:
+            continue
+        k = (col, h["ts"])
+        rank = (h["fetched_at"], h["payload_id"])
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, h["value"])
+    hist = {}
+    for (col, ts), (_, v) in best.items():
+        hist.setdefault(col, []).append((ts, v))
+    for col in hist:
+        hist[col].sort()
+
+    def nearest(col, t):
+        arr = hist.get(col, [])
+        keys = [a[0] for a in arr]
+        i = bisect.bisect_left(keys, t)
+        cands = []
+        for j in (i - 1, i, i + 1):
+            if 0 <= j < len(arr):
+                d = abs((arr[j][0] - t).total_seconds())
+                if d <= tol_s:
+                    cands.append((d, -arr[j][0].timestamp(), arr[j][1]))
+        return min(cands)[2] if cands else None
+
+    def parse_collected(s):
+        d = dt.datetime.fromisoformat(s.strip())
+        return (d if d.tzinfo else d.replace(tzinfo=utc)).astimezone(utc)
+
+    def slot_of(row):
+        votes = []
+        for c in times:
+            v = row[c]
+            if v is None:
+                continue
+            try:
+                votes.append(dt.datetime.fromisoformat(v.strip()).replace(second=0, microsecond=0))
+            except ValueError:
+                continue
+        if votes:
+            base = min(set(votes), key=lambda t: (-votes.count(t), t))
+        else:
+            base = parse_collected(row["collected_at"]).astimezone(berlin).replace(tzinfo=None)
+        us = (base - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+        steps = round(Fraction(us, 900_000_000))
+        return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=steps * 900_000_000)
+
+    def iso(t):
+        return t.strftime("%Y-%m-%dT%H:%M:%S")
+
+    def to_utc_first_valid(local):
+        inst = local.replace(tzinfo=berlin).astimezone(utc)
+        if inst.astimezone(berlin).replace(tzinfo=None) != local:
+            inst = local.replace(minute=0, second=0, microsecond=0, tzinfo=berlin).astimezone(utc)
+        return inst
+
+    out, slots = set(), {}
+    for row in snap_rows:
+        slot = slot_of(row)
+        slots.setdefault(row["site"], set()).add(slot)
+        cells = []
+        for name, tcol, _, _ in gcols:
+            v, t = row[name], row[tcol] if tcol else None
+            if v is None:
+                m = nearest(name, slot)
+                if m is not None:
+                    v, t = m, iso(slot)
+            cells += [v, t] if tcol else [v]
+        out.add((row["site"], parse_collected(row["collected_at"]).replace(tzinfo=None), slot, False, *cells))
+    all_times = {ts for arr in hist.values() for ts, _ in arr}
+    for site, ss in slots.items():
+        lo, hi = min(ss), max(ss)
+        for t in all_times:
+            if lo <= t <= hi and t not in ss:
+                cells = []
+                for name, tcol, _, _ in gcols:
+                    m = nearest(name, t)
+                    cells += [m, iso(t) if m is not None else None] if tcol else [m]
+                out.add((site, to_utc_first_valid(t).replace(tzinfo=None), t, True, *cells))
+    return out

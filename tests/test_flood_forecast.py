@@ -120,3 +120,17 @@ def test_flood_report_runs_on_odd_rows(spark, data_root):
     out = flood_jobs.flood_wave_report(spark, f"{data_root}/odd").collect()
     seen = [(r.river, r.series, r.peak_ts) for r in out]
     assert len(seen) == len(set(seen))
+
+
+def test_chain_waves_match_plain_greedy_on_table(spark, data_root):
+    from tests.models import chain_model
+    from gaugeflow.sources.tables import load
+    root = f"{data_root}/sf0.01"
+    peaks = flood_jobs.episode_peaks(spark, root)
+    gauges = load(spark, root, "gauges").select("river", "series", "ord").distinct()
+    rows = peaks.join(gauges, "series").select(
+        "river", "ord", "series", (F.unix_seconds("peak_ts") / 3600.0).alias("t"), "peak").collect()
+    want = chain_model([(r.river, r.ord, r.series, r.t, r.peak) for r in rows])
+    got = {(r.river, r.wave, r.series, r.t) for r in waves.chain_waves(peaks, gauges)
+           .select("river", "wave", "series", (F.unix_seconds("peak_ts") / 3600.0).alias("t")).collect()}
+    assert want and got == want
