@@ -279,3 +279,119 @@ def repair_model(snap_rows, layout, history, tol_s=480):
                     cells += [m, iso(t) if m is not None else None] if tcol else [m]
                 out.add((site, to_utc_first_valid(t).replace(tzinfo=None), t, True, *cells))
     return out
+
+
+def _num(v):
+    return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+
+def _naive(text, date_only=False):
+    import datetime as dt
+    if not isinstance(text, str):
+        return None
+    try:
+        if date_only:
+            return dt.datetime.combine(dt.date.fromisoformat(text), dt.time())
+        d = dt.datetime.fromisoformat(text)
+        return d if d.tzinfo is None else None
+    except ValueError:
+        return None
+
+
+def weather_current_model(rows):
+    """rows: (payload_id, source, body). Returns {payload_id: (point, obs_time, rain, temp)}."""
+    import json
+    out = {}
+    for pid, source, body in rows:
+        cur = None
+        try:
+            obj = json.loads(body) if body is not None else None
+            cur = obj.get("current") if isinstance(obj, dict) else None
+        except ValueError:
+            pass
+        cur = cur if isinstance(cur, dict) else {}
+        out[pid] = (source.split("/")[-1], _naive(cur.get("time")), _num(cur.get("precipitation")),
+                    _num(cur.get("temperature_2m")))
+    return out
+
+
+HOURLY_VARS = ["precipitation", "soil_moisture_0_to_7cm", "soil_moisture_7_to_28cm", "soil_moisture_28_to_100cm",
+               "soil_moisture_100_to_255cm"]
+
+
+def weather_series_model(rows):
+    """rows: (payload_id, source, kind, body). Returns a set of
+    (payload_id, point, variable, pos, ts, value)."""
+    import json
+    out = set()
+    for pid, source, kind, body in rows:
+        try:
+            obj = json.loads(body) if body is not None else None
+        except ValueError:
+            continue
+        locs = obj if isinstance(obj, list) else [obj] if isinstance(obj, dict) else []
+        points = source.split("/")[-1].split(",")
+        hourly = kind == "weather_hourly"
+        for i, loc in enumerate(locs):
+            if i >= len(points) or not isinstance(loc, dict):
+                continue
+            block = loc.get("hourly" if hourly else "daily")
+            if not isinstance(block, dict) or not isinstance(block.get("time"), list):
+                continue
+            for var in (HOURLY_VARS if hourly else ["precipitation_sum"]):
+                vals = block.get(var)
+                if not isinstance(vals, list):
+                    continue
+                for pos in range(min(len(block["time"]), len(vals))):
+                    out.add((pid, points[i], var, pos, _naive(block["time"][pos], date_only=not hourly),
+                             _num(vals[pos])))
+    return out
+
+
+def chart_series_model(rows, tz="Europe/Berlin"):
+    """rows: (payload_id, source, fetched_at UTC naive, body). Returns a set of
+    (payload_id, sensor, pos, ts, percent, temp_c)."""
+    import datetime as dt
+    import json
+    import re
+    from zoneinfo import ZoneInfo
+
+    def arr(pattern, body):
+        m = re.search(pattern, body)
+        if not m:
+            return None
+        try:
+            v = json.loads(m.group(1))
+        except ValueError:
+            return None
+        return v if isinstance(v, list) else None
+
+    out = set()
+    for pid, source, fetched, body in rows:
+        if body is None:
+            continue
+        labels = arr(r"labels:\s*(\[.*?\]),", body)
+        level = arr(r"label:\s*'Swell[^']*',\s*data:\s*(\[.*?\]),", body)
+        temp = arr(r"label:\s*'Temperatur[^']*',\s*data:\s*(\[.*?\]),", body)
+        if labels is None or level is None or len(level) != len(labels):
+            continue
+        temp_ok = temp is not None and len(temp) == len(labels)
+        asof = fetched.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo(tz)).replace(tzinfo=None)
+        for pos, lab in enumerate(labels):
+            m = re.fullmatch(r"(\d{2})\.(\d{2})\. (\d{2}):(\d{2})", lab) if isinstance(lab, str) else None
+            if not m:
+                continue
+            d, mo, h, mi = map(int, m.groups())
+
+            def make(y):
+                try:
+                    return dt.datetime(y, mo, d, h, mi)
+                except ValueError:
+                    return None
+            t = make(asof.year)
+            if t is not None and t > asof + dt.timedelta(days=1):
+                t = make(asof.year - 1)
+            if t is None:
+                continue
+            out.add((pid, source.split("/")[1], pos, t, _num(level[pos]), _num(temp[pos]) if temp_ok else None))
+    return out

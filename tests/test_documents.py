@@ -38,3 +38,39 @@ def test_gauge_cell_rules(spark):
     df2 = spark.createDataFrame([(2, "gauge/x/q", "gauge_page", None, bad_first)],
                                 "payload_id long, source string, kind string, fetched_at timestamp, body string")
     assert dc.gauge_latest(df2).count() == 0
+
+
+def _norm(t):
+    import datetime as dt
+    return tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in t)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weather_extractors_match_json_model(spark, data_root, scale):
+    from gaugeflow.session import use_utc
+    from tests.models import weather_current_model, weather_series_model
+    use_utc(spark)
+    payloads = load(spark, f"{data_root}/{scale}", "payloads")
+    cur_rows = payloads.where(F.col("kind") == "weather_current").select("payload_id", "source", "body").collect()
+    want = weather_current_model([tuple(r) for r in cur_rows])
+    got = {r.payload_id: (r.point, r.obs_time, r.rain_mm, r.temp_c) for r in dc.weather_current(payloads).collect()}
+    assert got == want
+    ser_rows = payloads.where(F.col("kind").isin("weather_hourly", "weather_daily")) \
+        .select("payload_id", "source", "kind", "body").collect()
+    want_s = weather_series_model([tuple(r) for r in ser_rows])
+    got_s = {_norm(tuple(r)) for r in dc.weather_series(payloads)
+             .select("payload_id", "point", "variable", "pos", "ts", "value").collect()}
+    assert want_s and got_s == want_s
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_chart_series_match_regex_json_model(spark, data_root, scale):
+    from gaugeflow.session import use_utc
+    from tests.models import chart_series_model
+    use_utc(spark)
+    payloads = load(spark, f"{data_root}/{scale}", "payloads")
+    rows = payloads.where(F.col("kind") == "chart_page").select("payload_id", "source", "fetched_at", "body").collect()
+    want = chart_series_model([(r.payload_id, r.source, r.fetched_at, r.body) for r in rows])
+    got = {_norm(tuple(r)) for r in dc.chart_series(payloads)
+           .select("payload_id", "sensor", "pos", "ts", "percent", "temp_c").collect()}
+    assert want and got == want
