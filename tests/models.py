@@ -395,3 +395,86 @@ def chart_series_model(rows, tz="Europe/Berlin"):
                 continue
             out.add((pid, source.split("/")[1], pos, t, _num(level[pos]), _num(temp[pos]) if temp_ok else None))
     return out
+
+
+def any_format_model(rows, tz="Europe/Berlin"):
+    """rows: (payload_id, fetched_at UTC naive, body). Tries a bare JSON array,
+    the history script tag, chart arrays, then the array around the first
+    "percent" key. Returns a set of (payload_id, pos, form, time, percent, reason)."""
+    import json
+    import re
+
+    def points(text):
+        try:
+            v = json.loads(text)
+        except (ValueError, TypeError):
+            return None
+        if not isinstance(v, list):
+            return None
+        out = []
+        for e in v:
+            if isinstance(e, dict):
+                t = e.get("time")
+                out.append((t if isinstance(t, str) else None, _num(e.get("percent"))))
+            else:
+                out.append(None)
+        return out
+
+    def balanced(text):
+        i = text.find('"percent"')
+        start = text.rfind("[", 0, i) if i > 0 else -1
+        if start < 0:
+            return None
+        depth, in_str, esc = 0, False, False
+        for k in range(start, len(text)):
+            ch = text[k]
+            if esc:
+                esc = False
+            elif ch == "\\":
+                esc = True
+            elif ch == '"':
+                in_str = not in_str
+            elif not in_str:
+                if ch == "[":
+                    depth += 1
+                elif ch == "]":
+                    depth -= 1
+                    if depth == 0:
+                        return text[start:k + 1]
+        return None
+
+    out = set()
+    for pid, fetched, body in rows:
+        text = body or ""
+        found = None
+        if text.strip().startswith("["):
+            p = points(text.strip())
+            if p is not None:
+                found = (1, p)
+        if found is None:
+            m = re.search(r"<script[^>]*id=[\"']historical-swell-data[\"'][^>]*>\s*(\[.*?\])\s*</script>", text, re.S)
+            p = points(m.group(1)) if m else None
+            if p is not None:
+                found = (2, p)
+        if found is None:
+            charts = chart_series_model([(pid, "sensor/x/chart_page", fetched, text)], tz)
+            lab = re.search(r"labels:\s*(\[.*?\]),", text)
+            lev = re.search(r"label:\s*'Swell[^']*',\s*data:\s*(\[.*?\]),", text)
+            try:
+                ok = lab and lev and len(json.loads(lab.group(1))) == len(json.loads(lev.group(1)))
+            except ValueError:
+                ok = False
+            if ok:
+                found = (3, sorted((c[2], (c[3].strftime("%Y-%m-%dT%H:%M:%S"), c[4])) for c in charts))
+        if found is None:
+            b = balanced(text)
+            p = points(b) if b else None
+            if p is not None:
+                found = (4, p)
+        if found is None:
+            out.add((pid, None, None, None, None, "no data"))
+        elif found[0] == 3:
+            out |= {(pid, pos, 3, t, v, None) for pos, (t, v) in found[1]}
+        else:
+            out |= {(pid, pos, found[0], e[0], e[1], None) for pos, e in enumerate(found[1]) if e is not None}
+    return out

@@ -74,3 +74,17 @@ def test_chart_series_match_regex_json_model(spark, data_root, scale):
     got = {_norm(tuple(r)) for r in dc.chart_series(payloads)
            .select("payload_id", "sensor", "pos", "ts", "percent", "temp_c").collect()}
     assert want and got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_any_format_matches_model(spark, data_root, scale):
+    from gaugeflow.session import use_utc
+    from tests.models import any_format_model
+    use_utc(spark)
+    payloads = load(spark, f"{data_root}/{scale}", "payloads")
+    rows = payloads.where(F.col("kind").isin("swell_json", "swell_script", "chart_page")) \
+        .select("payload_id", "fetched_at", "body").collect()
+    want = any_format_model([tuple(r) for r in rows])
+    got = {tuple(r) for r in dc.any_format_points(payloads)
+           .select("payload_id", "pos", "form", "time", "percent", "reason").collect()}
+    assert want and got == want
