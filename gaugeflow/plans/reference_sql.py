@@ -862,3 +862,16 @@ ORACLES.update({
     "align_sources": ALIGN_SOURCES,
     "infer_label_year": INFER_LABEL_YEAR,
 })
+
+
+_BINS = " ".join(f"WHEN x >= {e} THEN {i}" for i, e in reversed(list(enumerate(
+    [0, 2, 4, 6, 8, 10, 12, 14.5, 18, 22.5, 35, 65, 130]))) if i > 0)
+
+# Transfer-curve knots as (mean x, mean q) per flow bin at a 4.5 h lead, sorted by x.
+FIT_CURVE = f"""WITH {_pairs('4.5')},
+b AS (
+  SELECT canal, CASE {_BINS} ELSE 0 END AS bin, avg(x) AS x, avg(q) AS y, count(*) AS n
+  FROM pairs GROUP BY canal, bin)
+SELECT canal, sum(n) AS n, list_sort(list({{'x': x, 'y': y}})) AS knots FROM b GROUP BY canal"""
+
+ORACLES.update({"fit_curve": FIT_CURVE})
