@@ -478,3 +478,69 @@ def any_format_model(rows, tz="Europe/Berlin"):
         else:
             out |= {(pid, pos, found[0], e[0], e[1], None) for pos, e in enumerate(found[1]) if e is not None}
     return out
+
+
+def assemble_model(payloads, layout):
+    """payloads: (payload_id, source, kind, fetched_at UTC naive, body);
+    layout: (name, time_column, series, kind). One dict per 15-minute run with
+    the newest page value of each gauge, lake, station-rain and groundwater
+    column (rain in tenths of a millimetre divided by 10)."""
+    import datetime as dt
+    import re
+    num = re.compile(r"^-?[0-9]+(,[0-9]+)?$")
+    ts_re = re.compile(r"^\d{2}\.\d{2}\.\d{4}\s+\d{2}:\d{2}$")
+
+    def run_of(t):
+        return t - dt.timedelta(minutes=t.minute % 15, seconds=t.second, microseconds=t.microsecond)
+
+    def parse_t(s):
+        if not ts_re.match(s):
+            return None
+        try:
+            return dt.datetime.strptime(re.sub(r"\s+", " ", s), "%d.%m.%Y %H:%M")
+        except ValueError:
+            return None
+
+    def val(s):
+        return float(s.replace(",", ".")) if s is not None and num.match(s) else None
+
+    wanted = {c[2]: c for c in layout if c[3] in ("gauge_q", "gauge_w", "lake", "station_rain", "groundwater")
+              and c[2]}
+    runs, best = {}, {}
+    for pid, source, kind, fetched, body in payloads:
+        r = run_of(fetched)
+        runs[r] = min(runs.get(r, fetched), fetched)
+        if kind not in ("gauge_page", "groundwater_page") or body is None:
+            continue
+        n = 3 if kind == "groundwater_page" else 2
+        rows = chosen_rows_model(body, n)
+        if not rows:
+            continue
+        t, v = parse_t(rows[0][0]), val(rows[0][1])
+        if t is None or v is None:
+            continue
+        _, station, measure = source.split("/")
+        if kind == "groundwater_page":
+            cells = [(f"{station}:gw_level", v), (f"{station}:gw_depth", val(rows[0][2]))]
+        else:
+            cells = [(f"{station}:{measure}", v / 10 if measure == "rain" else v)]
+        for series, value in cells:
+            if series not in wanted:
+                continue
+            k = (r, series)
+            if k not in best or (fetched, pid) > best[k][0]:
+                best[k] = ((fetched, pid), value, t.strftime("%Y-%m-%dT%H:%M:%S"))
+    out = []
+    for r, first in runs.items():
+        row = {"run": r, "collected_at": first}
+        for c in layout:
+            if c[2] in wanted:
+                b = best.get((r, c[2]))
+                row[c[0]] = b[1] if b else None
+            elif c[3] == "time":
+                members = [s for s, cc in wanted.items() if cc[1] == c[0]]
+                if members:
+                    times = [best[(r, s)][2] for s in members if (r, s) in best]
+                    row[c[0]] = times[0] if times else None
+        out.append(row)
+    return out
