@@ -14,7 +14,7 @@ from gaugeflow.functions.clock import BERLIN, col_of, floor_to, instant_to_local
 from gaugeflow.functions.curve import apply_curve
 from gaugeflow.operators.ordered import with_context
 
-# Outlook band of the forecast page: flow decay per day, rain-index gain, the
+# Outlook band: flow decay per day, rain-index gain, the
 # low and high spread factors at 0, 24 and 72 hours, and the band limits.
 DECAY_PER_DAY = 0.961
 RAIN_GAIN = 0.12

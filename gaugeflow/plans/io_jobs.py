@@ -180,7 +180,7 @@ def scan_csv(spark: SparkSession, root: str, out: str | None = None, tz: str = B
 
 def _empty_files(spark: SparkSession, path: str) -> list[str]:
     """Zero-length files under ``path``; the binary file source skips them,
-    so they are taken from the file listing the driver makes anyway."""
+    so they are taken from the file listing Spark's driver makes anyway."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(path)
     it = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(base, True)
