@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.clock import BERLIN, col_of, floor_to, instant_to_local, local_to_instant
 from gaugeflow.functions.curve import apply_curve
 from gaugeflow.operators.ordered import with_context
+from gaugeflow.sources.tables import small
 
 # Outlook band: flow decay per day, rain-index gain, the
 # low and high spread factors at 0, 24 and 72 hours, and the band limits.
@@ -107,7 +108,7 @@ def rain_arrival_index(rain: DataFrame, catchment: DataFrame, start: Column, sto
     c = catchment.select("basin", "point", "lag_h", "weight").dropDuplicates(["basin", "point"])
     kernel = F.array(*[F.struct(F.lit(d).alias("d"), F.lit(float(k)).alias("k"))
                        for d, k in zip(range(-3, 4), ARRIVAL_KERNEL)])
-    spread = rain.join(F.broadcast(c), "point").select(
+    spread = rain.join(small(c), "point").select(
         "basin", "hour", "amount", "lag_h", "weight", F.explode(kernel).alias("_k"))
     target = F.timestamp_seconds(F.unix_seconds("hour") + (F.ceil("lag_h").cast("long") - F.col("_k.d")) * H)
     contrib = spread.select(
@@ -160,7 +161,7 @@ def area_weighted_rain(forecasts: DataFrame, catchment: DataFrame, basin: str =
     points that returned a series, NULL days counting 0; two decimals."""
     w = catchment.where(F.col("basin") == basin).select("point", "weight").dropDuplicates(["point"])
     f = forecasts.where((F.col("origin") == "forecast") & (F.col("variable") == "precipitation_sum")) \
-        .dropDuplicates(["point", "issued_at", "variable", "pos"]).join(F.broadcast(w), "point")
+        .dropDuplicates(["point", "issued_at", "variable", "pos"]).join(small(w), "point")
     surv = f.groupBy("issued_at", "point").agg(F.first("weight").alias("weight"))
     totals = surv.groupBy("issued_at").agg(F.sum("weight").alias("_wt"), F.min("point").alias("_first"))
     sums = f.where(F.col("pos") < days).groupBy("issued_at", F.col("pos").alias("day")).agg(
