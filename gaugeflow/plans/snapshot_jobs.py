@@ -206,8 +206,7 @@ def weather_history_repair(spark: SparkSession, root: str, tz: str = BERLIN) ->
     cols = _layout(spark, root)
     s = load(spark, root, "snapshots")
     filled = rp.fill_from_archive(s, load(spark, root, "forecasts"), cols, tz)
-    wcols = rp.weather_columns(cols, set(s.columns))
-    return filled.select("site", "collected_at", *[c.name for c, _, _ in wcols])
+    return filled.select("site", "collected_at", *rp.weather_cells(cols, set(s.columns)))
 
 
 def fill_from_hourly(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:
@@ -215,7 +214,8 @@ def fill_from_hourly(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFr
     cols = _layout(spark, root)
     s = load(spark, root, "snapshots")
     filled = rp.fill_from_archive(s, load(spark, root, "forecasts"), cols, tz)
-    wcols = rp.weather_columns(cols, set(s.columns))
-    cells = F.array(*[F.struct(F.lit(c.name).alias("column_name"), F.col(c.name).alias("value"),
-                               F.col(c.name + "__filled").alias("filled")) for c, _, _ in wcols])
+    fed = {c.name for c, _, _ in rp.weather_columns(cols, set(s.columns))}
+    cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).alias("value"),
+                               (F.col(n + "__filled") if n in fed else F.lit(False)).alias("filled"))
+                      for n in rp.weather_cells(cols, set(s.columns))])
     return filled.select("site", "collected_at", F.inline(cells))

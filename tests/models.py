@@ -194,9 +194,9 @@ def repair_model(snap_rows, layout, history, tol_s=480):
     from zoneinfo import ZoneInfo
 
     berlin, utc = ZoneInfo("Europe/Berlin"), dt.timezone.utc
-    gcols = [c for c in layout if c[3] in ("gauge_q", "gauge_w", "lake") and c[2] and c[0] in snap_rows[0]]
+    gcols = [c for c in layout if c[3] in ("gauge_q", "gauge_w", "lake") and c[0] in snap_rows[0]]
     times = [c[0] for c in layout if c[3] == "time" and c[0] in snap_rows[0]]
-    by_series = {c[2]: c[0] for c in gcols}
+    by_series = {c[2]: c[0] for c in gcols if c[2]}
     best = {}
     for h in history:
         col = by_series.get(f"{h['station']}:{h['measure']}")
