@@ -222,10 +222,10 @@ def covered(start: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
 
 def marked(column: pa.Array, w: Words, n: int) -> np.ndarray:
     """The words that lie in the spans of a column of type SPANS."""
-    first = np.searchsorted(w.row, np.arange(n))
+    first = np.searchsorted(w.row, np.arange(n + 1))
     row = np.repeat(np.arange(n), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
     flat = column.flatten()
-    at = [first[row] + flat.field(i).to_numpy(zero_copy_only=False) for i in (0, 1)]
+    at = [np.minimum(first[row] + flat.field(i).to_numpy(zero_copy_only=False), first[row + 1]) for i in (0, 1)]
     return covered(at[0], at[1], len(w.code))
 
 
