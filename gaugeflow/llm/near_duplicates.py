@@ -30,6 +30,7 @@ from gaugeflow.sources.tables import small
 PLACES = 256
 BANDS, ROWS = 25, 5
 BITS = 2  # of each place kept for estimates
+MAP = 2048  # bits of the map of a text's shingles
 SHINGLE = 5
 
 
@@ -96,19 +97,33 @@ def _signed(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
     each = 64 // BITS
     shift = np.arange(each, dtype=np.uint64) * np.uint64(BITS)
     sketch = ((places & np.uint64(2**BITS - 1)).reshape(n, -1, each) << shift).sum(axis=2, dtype=np.uint64)
-    filled = np.bincount(row, minlength=n) > 0
-    return {"filled": filled, "bands": pa.array(list(band.view(np.int64))), "sketch": pa.array(list(sketch.view(np.int64)))}
+    there = np.zeros((n, MAP), dtype=bool)
+    there[row, (code % np.uint64(MAP)).astype(np.int64)] = True
+    sketch = np.hstack([sketch, np.packbits(there, axis=1).view(np.uint64)])
+    return {
+        "total": np.bincount(row, weight, n).astype(np.int64),
+        "bands": pa.array(list(band.view(np.int64))),
+        "sketch": pa.array(list(sketch.view(np.int64))),
+    }
 
 
-def likeness(a: str, b: str) -> Column:
-    """The similarity that two sketches suggest."""
-    lows = F.lit(int("01" * 32, 2))
-    total = F.lit(0)
-    for i in range(PLACES * BITS // 64):
-        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        total = total + F.bit_count((x.bitwiseOR(F.shiftrightunsigned(x, 1))).bitwiseAND(lows))
-    same = 1 - total / PLACES
-    return (same - 2.0**-BITS) / (1 - 2.0**-BITS)
+def perhaps_alike(a: str, b: str, least: float) -> Column:
+    """Whether two texts (their ``sketch`` and ``total`` with the suffixes a and b) can be alike enough.
+
+    The signatures' estimate may be a tenth too low, over three standard deviations. The maps give a
+    strict bound: every bit in which they differ is a shingle that only one text has.
+    """
+    x, y = F.col(f"sketch {a}"), F.col(f"sketch {b}")
+    places, lows = PLACES * BITS // 64, F.lit(int("01" * 32, 2))
+    unlike = differ = F.lit(0)
+    for i in range(places):
+        bits = x[i].bitwiseXOR(y[i])
+        unlike = unlike + F.bit_count((bits.bitwiseOR(F.shiftrightunsigned(bits, 1))).bitwiseAND(lows))
+    for i in range(places, places + MAP // 64):
+        differ = differ + F.bit_count(x[i].bitwiseXOR(y[i]))
+    estimate = (1 - unlike / PLACES - 2.0**-BITS) / (1 - 2.0**-BITS)
+    both = F.col(f"total {a}") + F.col(f"total {b}")
+    return (estimate >= least - 0.1) & (both - differ >= least * (both + differ))
 
 
 def overlap(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -137,13 +152,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text"
     null text counts as empty, and texts without words only equal their exact copies.
     """
     own = docs.select(column(key).alias("doc_id"), F.coalesce(column(text), F.lit("")).alias("text")).withColumn("digest", F.unhex(F.md5("text")))
-    signed = per_text(own, "text", ["doc_id", "digest"], "filled boolean, bands array<bigint>, sketch array<bigint>", lambda: _signed)
+    signed = per_text(own, "text", ["doc_id", "digest"], "total bigint, bands array<bigint>, sketch array<bigint>", lambda: _signed)
     texts = signed.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *[F.any_value(c).alias(c) for c in ("filled", "bands", "sketch")]
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *[F.any_value(c).alias(c) for c in ("total", "bands", "sketch")]
     )
     texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
-    buckets = texts.where("filled").select("node", "copies", F.explode("bands").alias("band"))
+    buckets = texts.where("total > 0").select("node", "copies", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.max(F.struct("copies", (-F.col("node")).alias("node"))).alias("first"), F.count("*").alias("n"))
     shared = materialize(buckets.join(leaders.where("n > 1"), "band").select("band", "node", (-F.col("first.node")).alias("leader")))
 
@@ -156,19 +171,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text"
         both = pairs.join(left, "a").join(right, "b").select("a", "b", "text a", "text b")
         return materialize(both.mapInArrow(lambda batches: overlap(batches, similarity), "a bigint, b bigint"))
 
-    sketches = texts.select("node", "sketch")
-    sketch_a, sketch_b = (sketches.withColumnsRenamed({"node": x, "sketch": f"sketch {x}"}) for x in "ab")
-    near = similarity - 0.1  # over three standard deviations of an estimate
-    starred = shared.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    starred = starred.join(sketch_a, "a").join(sketch_b, "b").where(likeness("sketch a", "sketch b") >= near)
-    links = checked(materialize(starred.select("a", "b")))
+    sketches = texts.select("node", "sketch", "total")
+    sketch_a, sketch_b = (sketches.select(*[F.col(c).alias(f"{c} {x}") for c in sketches.columns]) for x in "ab")
+    starred = shared.where("node != leader").select(F.col("node").alias("node a"), F.col("leader").alias("node b")).distinct()
+    starred = starred.join(sketch_a, "node a").join(sketch_b, "node b").where(perhaps_alike("a", "b", similarity))
+    links = checked(materialize(starred.select(F.col("node a").alias("a"), F.col("node b").alias("b"))))
 
-    roots = groups(links)
-    placed = shared.select("band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # Texts linked to one leader need no further look at each other.
+    led = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+    placed = shared.select("band", "node").join(led, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     rest = materialize(placed.join(mixed.select("band"), "band").join(sketches, "node"))
-    left, right = (rest.select("band", *[F.col(c).alias(f"{c} {x}") for c in ("node", "root", "sketch")]) for x in "ab")
-    apart = left.join(right, "band").where((F.col("root a") < F.col("root b")) & (likeness("sketch a", "sketch b") >= near))
+    left, right = (rest.select("band", *[F.col(c).alias(f"{c} {x}") for c in ("node", "root", "sketch", "total")]) for x in "ab")
+    apart = left.join(right, "band").where((F.col("root a") < F.col("root b")) & perhaps_alike("a", "b", similarity))
     more = checked(materialize(apart.select(F.col("node a").alias("a"), F.col("node b").alias("b")).distinct()))
 
     roots = groups(links.union(more))
