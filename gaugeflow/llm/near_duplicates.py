@@ -177,8 +177,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text"
     starred = starred.join(sketch_a, "node a").join(sketch_b, "node b").where(perhaps_alike("a", "b", similarity))
     links = checked(materialize(starred.select(F.col("node a").alias("a"), F.col("node b").alias("b"))))
 
-    # Texts linked to one leader need no further look at each other.
-    led = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+    # Texts that are linked already need no further look at each other; near roots find most of them.
+    led = groups(links, rounds=1)
     placed = shared.select("band", "node").join(led, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     rest = materialize(placed.join(mixed.select("band"), "band").join(sketches, "node"))
