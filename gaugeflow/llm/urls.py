@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugeflow.session import materialize
+
 #: Characters that the models tell apart; digits count as 0, all others as *.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0/.-_?=&%*^$"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -119,11 +121,16 @@ def address_verdicts(pages: DataFrame, rules: list[tuple[str, str]] = RULES) ->
     are null or have no ``://`` have an empty host and path and no rule; a null address is blocked.
     Rows repeat as in the input; existing columns with the names of results are replaced.
     """
-    known = judged(pages, rules).withColumn("grams", groups(F.col("url")))
-    ratios = character_ratios(known.select("ruled", "grams"))
-    total = F.aggregate("grams", F.lit(0.0), lambda s, g: s + F.get(ratios, g))
-    scored = known.withColumn("score", total / F.greatest(F.size("grams"), F.lit(1)))
-    cut = best_cut(scored.select("ruled", "score"))
+    known = judged(pages, rules)
+    grams = groups(F.col("url"))
+    learned = materialize(known.select("ruled", grams.alias("grams")))
+    ratios = character_ratios(learned)
+
+    def score(of: Column) -> Column:
+        return F.aggregate(of, F.lit(0.0), lambda s, g: s + F.get(ratios, g)) / F.greatest(F.size(of), F.lit(1))
+
+    cut = best_cut(learned.where("ruled is not null").select("ruled", score(F.col("grams")).alias("score")))
+    scored = known.withColumn("grams", grams).withColumn("score", score(F.col("grams")))
     own = F.when(F.col("score") >= cut, "allow").otherwise("block")
     return scored.withColumn("verdict", F.coalesce("ruled", own)).drop("ruled", "grams")
 
