@@ -6,7 +6,7 @@ t - lag, found by an equi-join on the shifted instant.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.curve import apply_curve
@@ -31,15 +31,16 @@ def lagged_pairs(obs: DataFrame, upstream_grid: DataFrame, lags_h) -> DataFrame:
     return o.join(g, ["canal", "_at"]).select("canal", "lag_h", "ts", "x", "q")
 
 
-def best_lag(pairs: DataFrame) -> DataFrame:
+def best_lag(pairs: DataFrame, canals: DataFrame | None = None, lags_h=()) -> DataFrame:
     """Pearson r per canal and lag; ``best`` marks the highest r, the smallest
-    lag winning ties."""
+    lag winning ties. With ``canals``, each of them has a row for every one of
+    ``lags_h``, with n = 0 where there are no pairs."""
     per = pairs.groupBy("canal", "lag_h").agg(F.count("*").alias("n"), pearson("x", "q").alias("r"))
-    top = per.where(F.col("r").isNotNull()).groupBy("canal").agg(
-        F.max(F.struct(F.col("r"), (-F.col("lag_h")).alias("nl"))).alias("_t"))
-    return per.join(top, "canal", "left").select(
-        "canal", "lag_h", "n", "r",
-        F.coalesce((F.col("r") == F.col("_t.r")) & (F.col("lag_h") == -F.col("_t.nl")), F.lit(False)).alias("best"))
+    if canals is not None:
+        lags = F.explode(F.array(*[F.lit(float(h)) for h in lags_h])).alias("lag_h")
+        per = canals.select("canal").where("canal is not null").distinct().select("canal", lags).join(per, ["canal", "lag_h"], "left")
+    first = F.row_number().over(Window.partitionBy("canal").orderBy(F.desc_nulls_last("r"), "lag_h")) == 1
+    return per.select("canal", "lag_h", F.coalesce("n", F.lit(0)).alias("n"), "r", (first & F.col("r").isNotNull()).alias("best"))
 
 
 def bin_index(x, edges=CURVE_EDGES) -> Column:

@@ -44,12 +44,14 @@ def tick_grid(keys: DataFrame, key: str, start: Column, stop: Column, step_secon
 
 
 def lagged_peak_forecast(upstream: DataFrame, knots, as_of: str, back_days: float = 15, ahead_days: float = 7,
-                         lag_lo_h: float = 6.5, lag_hi_h: float = 2.5, key: str = "river") -> DataFrame:
+                         lag_lo_h: float = 6.5, lag_hi_h: float = 2.5, key: str = "river",
+                         keys: DataFrame | None = None) -> DataFrame:
     """For each 15-minute tick, the upstream maximum over [tick - 6.5 h,
     tick - 2.5 h] (both ends included) through the curve, rounded half up to
     0.1; an empty window gives NULL.
 
-    ``upstream`` holds (key, ts, value) clean readings; ticks run from the
+    ``upstream`` holds (key, ts, value) clean readings; ``keys`` lists the rivers to forecast, those
+    without readings included (default: those with readings). Ticks run from the
     as-of hour minus ``back_days`` to plus ``ahead_days``. Readings and ticks
     are unioned and a range frame takes the maximum, so each tick costs the
     readings in its window, never a pairwise join.
@@ -58,7 +60,7 @@ def lagged_peak_forecast(upstream: DataFrame, knots, as_of: str, back_days: floa
     start = F.timestamp_seconds(F.unix_seconds(now) - int(back_days * 86400))
     stop = F.timestamp_seconds(F.unix_seconds(now) + int(ahead_days * 86400))
     lo_s, hi_s = int(lag_lo_h * H), int(lag_hi_h * H)
-    ticks = tick_grid(upstream.select(key).distinct(), key, start, stop, QUARTER)
+    ticks = tick_grid((upstream if keys is None else keys).select(key).distinct(), key, start, stop, QUARTER)
     r_lo = F.timestamp_seconds(F.unix_seconds(start) - lo_s)
     near = upstream.where((F.col("ts") >= r_lo) & (F.col("ts") <= stop)).select(
         key, F.col("ts").alias("tick"), F.col("value"), F.lit(False).alias("_is_tick"))

@@ -26,41 +26,39 @@ CHAIN_SCHEMA = ("river string, start_ord int, start_ts timestamp, series string,
                 "peak_ts timestamp, peak double")
 
 
+def _claim(free: pd.DataFrame, wanted: list[pd.Timestamp], max_lag: pd.Timedelta) -> list[int | None]:
+    """For each wanted time in turn, the row of the first free peak from it on, no peak twice."""
+    times, rows = free["peak_ts"].tolist(), free.index.tolist()
+    claimed = []
+    for t in wanted:
+        i = bisect.bisect_left(times, t)
+        found = i < len(times) and times[i] <= t + max_lag
+        claimed.append(rows.pop(i) if found else None)
+        if found:
+            times.pop(i)
+    return claimed
+
+
 def _chain_burst(pdf: pd.DataFrame, max_lag: pd.Timedelta) -> pd.DataFrame:
-    """Greedy chaining of one burst: start gauges upstream to downstream (the
-    last left out), each gauge's unused peaks in time order; at every later
-    gauge claim the earliest unused peak in [previous, previous + max_lag], or
-    skip that gauge keeping the previous time. Chains of two or more peaks are
-    waves. Peaks per gauge are searched by bisection, so a burst costs
-    O(peaks x gauges x log peaks) apart from skipping claimed peaks."""
-    river = pdf["river"].iloc[0]
-    ords = sorted(pdf["ord"].unique())
-    by_ord = {o: pdf[pdf["ord"] == o].sort_values("peak_ts").to_dict("records") for o in ords}
-    times = {o: [e["peak_ts"] for e in by_ord[o]] for o in ords}
-    used = {o: [False] * len(by_ord[o]) for o in ords}
-    rows = []
-    for si, top in enumerate(ords[:-1]):
-        for k0, ev in enumerate(by_ord[top]):
-            if used[top][k0]:
-                continue
-            chain = [ev]
-            t_prev = ev["peak_ts"]
-            for dn in ords[si + 1:]:
-                k = bisect.bisect_left(times[dn], t_prev)
-                limit = t_prev + max_lag
-                while k < len(times[dn]) and times[dn][k] <= limit and used[dn][k]:
-                    k += 1
-                if k >= len(times[dn]) or times[dn][k] > limit:
-                    continue
-                used[dn][k] = True
-                chain.append(by_ord[dn][k])
-                t_prev = times[dn][k]
-            if len(chain) >= 2:
-                used[top][k0] = True
-                for m in chain:
-                    rows.append((river, int(top), ev["peak_ts"], m["series"], int(m["ord"]), m["peak_ts"],
-                                 float(m["peak"])))
-    return pd.DataFrame(rows, columns=["river", "start_ord", "start_ts", "series", "ord", "peak_ts", "peak"])
+    """Waves of one burst. All peaks of a start gauge that are in no wave yet travel down together:
+    at each lower gauge they claim peaks in their order, and those that find none pass it by."""
+    peaks = pdf.sort_values(["ord", "peak_ts"]).reset_index(drop=True)
+    peaks["start"] = -1
+    gauges = peaks["ord"].unique()
+    for top in gauges[:-1]:
+        starts = peaks.index[(peaks["ord"] == top) & (peaks["start"] < 0)].tolist()
+        last = peaks.loc[starts, "peak_ts"].tolist()
+        for lower in gauges[gauges > top]:
+            free = peaks[(peaks["ord"] == lower) & (peaks["start"] < 0)]
+            for k, row in enumerate(_claim(free, last, max_lag)):
+                if row is not None:
+                    peaks.loc[[starts[k], row], "start"] = starts[k]
+                    last[k] = peaks.at[row, "peak_ts"]
+    found = peaks[peaks["start"] >= 0]
+    first = peaks.loc[found["start"], ["ord", "peak_ts"]].to_numpy()
+    found = found.assign(start_ord=first[:, 0].astype(int), start_ts=first[:, 1])
+    found["start_ts"] = pd.to_datetime(found["start_ts"])
+    return found[["river", "start_ord", "start_ts", "series", "ord", "peak_ts", "peak"]]
 
 
 def chain_waves(peaks: DataFrame, gauges: DataFrame, max_lag_h: float = 30.0) -> DataFrame:

@@ -107,7 +107,7 @@ def lagged_peak_forecast(spark: SparkSession, root: str, as_of: str = FORECAST_A
                          curve: str = "canal_default") -> DataFrame:
     """Near forecast per river and 15-minute tick from the upstream gauge."""
     knots = curve_knots(spark, root, curve)
-    return fc.lagged_peak_forecast(upstream_readings(spark, root), knots, as_of)
+    return fc.lagged_peak_forecast(upstream_readings(spark, root), knots, as_of, keys=load(spark, root, "gauges"))
 
 
 def forecast_anchor(spark: SparkSession, root: str, as_of: str = FORECAST_AS_OF,
@@ -154,7 +154,8 @@ def canal_forecast(spark: SparkSession, root: str, as_of: str = FORECAST_AS_OF,
     outlook rows after the handover with the rain-driven band."""
     use_utc(spark)
     canals = load(spark, root, "canal").select("canal").distinct()
-    near = fc.lagged_peak_forecast(upstream_readings(spark, root), curve_knots(spark, root, curve), as_of)
+    near = fc.lagged_peak_forecast(upstream_readings(spark, root), curve_knots(spark, root, curve), as_of,
+                                   keys=load(spark, root, "gauges"))
     near = materialize(near.join(canals, near["river"] == canals["canal"]).select("canal", "tick", "fore"))
     anchor = fc.forecast_anchor(near, as_of, handover_h, key="canal")
     now = fc.hour_floor(as_of)
@@ -231,7 +232,7 @@ LAGS_H = [i * 0.25 for i in range(0, 49)]
 
 def best_lag(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of canal flow with its upstream gauge at each lead time."""
-    return cb.best_lag(_calibration_pairs(spark, root, LAGS_H))
+    return cb.best_lag(_calibration_pairs(spark, root, LAGS_H), load(spark, root, "canal"), LAGS_H)
 
 
 def fit_curve(spark: SparkSession, root: str, lag_h: float = 4.5) -> DataFrame:
@@ -265,7 +266,8 @@ def learned_curves(spark: SparkSession, root: str) -> DataFrame:
 def _pred_obs(spark: SparkSession, root: str, as_of: str, curve: str) -> tuple[DataFrame, DataFrame]:
     canal = load(spark, root, "canal")
     canals = canal.select("canal").distinct()
-    near = fc.lagged_peak_forecast(upstream_readings(spark, root), curve_knots(spark, root, curve), as_of)
+    near = fc.lagged_peak_forecast(upstream_readings(spark, root), curve_knots(spark, root, curve), as_of,
+                                   keys=load(spark, root, "gauges"))
     pred = near.join(canals, near["river"] == canals["canal"]).select("canal", "tick", F.col("fore").alias("pred"))
     return materialize(pred), cn.canal_observations(canal)
 

@@ -99,7 +99,7 @@ def export_ordered(spark: SparkSession, root: str, out: str | None = None, tz: s
     runs = sensor.usable_runs(sensor.filter_usable(sensor.sensor_series(load(spark, root, "sensor_log"), tz), tz=tz))
     files.write_slot_summary(sensor.last_usable_slot(runs), os.path.join(out, "last_usable_slot"), tz)
     schema = StructType([StructField("line_no", LongType()), StructField("time", StringType()),
-                         StructField("percent", DoubleType())])
+                         StructField("percent", DoubleType()), StructField("sensor", StringType())])
     back = spark.read.schema(schema).option("header", True).csv(os.path.join(out, "series"))
     return back.select(F.col("sensor").cast("string").alias("sensor"), "line_no", "time", "percent")
 
@@ -130,12 +130,16 @@ CSV_SCHEMA = StructType([
 ])
 
 
+# White space at the edges of cells belongs to the data.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_sensor_csv(log: DataFrame, path: str) -> None:
     """sensor_log as headed, quoted CSV, one file per sensor in ``<path>/<sensor>``."""
     (log.select("row_id", "sensor", "time", "percent", "temp_c", "source")
      .withColumn("_file", F.col("sensor")).repartition("_file")
      .write.mode("overwrite").partitionBy("_file").option("header", True).option("quoteAll", True)
-     .option("escape", '"').csv(path))
+     .option("escape", '"').options(**KEEP_SPACES).csv(path))
 
 
 def read_sensor_csv(spark: SparkSession, path: str, sensors: list[str] | None = None,
@@ -161,7 +165,7 @@ def read_sensor_csv(spark: SparkSession, path: str, sensors: list[str] | None =
     if not paths:
         empty = spark.createDataFrame([], CSV_SCHEMA)
         return empty, spark.createDataFrame([(0,)], "skipped long")
-    raw = spark.read.schema(CSV_SCHEMA).option("header", True).option("escape", '"').csv(paths)
+    raw = spark.read.schema(CSV_SCHEMA).option("header", True).option("escape", '"').options(**KEEP_SPACES).csv(paths)
     parsed = raw.withColumn("_ok", canonical_minute("time", tz).isNotNull())
     kept = parsed.where("_ok").drop("_ok")
     skipped = parsed.agg(F.count_if(~F.col("_ok")).alias("skipped"))

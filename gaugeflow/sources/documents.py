@@ -9,6 +9,8 @@ never fail the job.
 
 from __future__ import annotations
 
+import json
+
 import sys
 
 import pandas as pd
@@ -208,38 +210,23 @@ POINTS_SCHEMA = "array<struct<time:string,percent:double>>"
 SCRIPT_TAG = r"(?s)<script[^>]*id=[\"']historical-swell-data[\"'][^>]*>\s*(\[.*?\])\s*</script>"
 
 
-def _balanced_array(text: str | None) -> str | None:
-    """The JSON array that opens at the last '[' before the first '"percent"',
-    up to its matching ']' (brackets inside strings do not count)."""
-    if not text:
+def _array_around_percent(text: str | None) -> str | None:
+    """The JSON array whose opening bracket is the last one before the first "percent" key."""
+    before, key, _ = (text or "").partition('"percent"')
+    start = before.rfind("[")
+    if not key or start < 0:
         return None
-    idx = text.find('"percent"')
-    start = text.rfind("[", 0, idx) if idx > 0 else -1
-    if start < 0:
+    try:
+        _, end = json.JSONDecoder().raw_decode(text, start)
+    except ValueError:
         return None
-    depth, in_string, escape = 0, False, False
-    for i in range(start, len(text)):
-        ch = text[i]
-        if escape:
-            escape = False
-        elif ch == "\\":
-            escape = True
-        elif ch == '"':
-            in_string = not in_string
-        elif not in_string:
-            if ch == "[":
-                depth += 1
-            elif ch == "]":
-                depth -= 1
-                if depth == 0:
-                    return text[start:i + 1]
-    return None
+    return text[start:end]
 
 
 @F.pandas_udf(StringType())
 def balanced_array_around_percent(bodies: pd.Series) -> pd.Series:
-    """Vectorised wrapper of the bracket matcher over a batch of documents."""
-    return bodies.map(_balanced_array)
+    """The array around the first "percent" key of each document in a batch."""
+    return bodies.map(_array_around_percent)
 
 
 def any_format_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
@@ -253,7 +240,7 @@ def any_format_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     """
     p = spread(payloads.where(F.col("kind").isin("swell_json", "swell_script", "chart_page")))
     body = F.coalesce(F.col("body"), F.lit(""))
-    trimmed = F.trim(body)
+    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
     f1 = F.when(trimmed.startswith("["), F.from_json(trimmed, POINTS_SCHEMA))
     f2 = F.from_json(F.nullif(F.regexp_extract(body, SCRIPT_TAG, 1), F.lit("")), POINTS_SCHEMA)
     f4 = F.from_json(balanced_array_around_percent(body), POINTS_SCHEMA)

@@ -56,8 +56,6 @@ def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, checkpoi
     so replays give the same table."""
     from gaugeflow.plans.io_jobs import live_pages
 
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         pages = live_pages(batch, tz)
         day = instant_to_local("ts", tz).cast("date")
@@ -74,7 +72,7 @@ def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, checkpoi
         existing = stored.withColumn("day", day).join(touched, "day", "left_semi") \
             .select("sensor", "ts", "percent", "temp_c", "row_id")
         merged = _merge_with_provenance(existing, incoming).withColumn("day", day)
-        merged.checkpoint(eager=True).write.mode("overwrite").partitionBy("day").parquet(raw_path)
+        merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(raw_path)
 
     stream = _read_stream(spark, landing, schema)
     w = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

@@ -3,32 +3,26 @@ references in tests. They work on plain Python lists."""
 
 from __future__ import annotations
 
+import itertools
+
 
 def blocks_model(points, jump=30.0, max_block=3600.0, return_tol=12.0, max_step=600.0):
-    """points: list of (t_seconds, value) sorted by time. Returns removed indices."""
-    removed = set()
-    i, n = 0, len(points)
-    while i < n - 1:
-        t0, v0 = points[i]
-        t1, v1 = points[i + 1]
-        rise = v1 - v0
-        if t1 - t0 > max_step or abs(rise) <= jump:
-            i += 1
-            continue
-        end = None
-        for k in range(i + 2, n):
-            tk, vk = points[k]
-            if tk - t1 > max_block or tk - points[k - 1][0] > max_step:
-                break
-            back = vk - points[k - 1][1]
-            if abs(back) > jump and back * rise < 0 and abs(vk - v0) <= return_tol:
-                end = k
-                break
-        if end is None:
-            i += 1
-            continue
-        removed.update(range(i + 1, end))
-        i = end
+    """Removed indices of (t_seconds, value) points: what lies between a jump away from a level and the
+    first jump back to it. Blocks don't overlap, and the earliest one counts."""
+    steps = [(b[0] - a[0], b[1] - a[1]) for a, b in zip(points, points[1:])]
+    jumps = {i for i, (dt, dv) in enumerate(steps) if dt <= max_step and abs(dv) > jump}
+
+    def closing(i):
+        joined = itertools.takewhile(
+            lambda j: steps[j][0] <= max_step and points[j + 1][0] - points[i + 1][0] <= max_block, range(i + 1, len(steps)))
+        return next((j for j in joined if j in jumps and steps[i][1] * steps[j][1] < 0
+                     and abs(points[j + 1][1] - points[i][1]) <= return_tol), None)
+
+    removed, free = set(), 0
+    for i in sorted(jumps):
+        if i >= free and (j := closing(i)) is not None:
+            removed |= set(range(i + 1, j + 1))
+            free = j + 1
     return removed
 
 
@@ -150,34 +144,20 @@ def chosen_rows_model(body, n_cells):
 
 
 def chain_model(peaks, max_lag_h=30.0):
-    """peaks: list of (river, ord, series, t_hours, peak). Plain greedy chaining
-    over each whole river with linear scans. Returns a set of
-    (river, wave, series, t_hours) with waves numbered per river by start
-    ord, then start time."""
+    """(river, wave, series, t_hours) of each peak in a wave, from (river, ord, series, t_hours, peak).
+    A wave takes the nearest later free peak of every lower gauge that has one in time."""
     out = set()
-    for river in sorted({p[0] for p in peaks}):
-        ps = [p for p in peaks if p[0] == river]
-        ords = sorted({p[1] for p in ps})
-        by = {o: sorted((p for p in ps if p[1] == o), key=lambda p: p[3]) for o in ords}
-        used = {o: set() for o in ords}
-        waves = []
-        for si, top in enumerate(ords[:-1]):
-            for ev in by[top]:
-                if ev[3] in used[top]:
-                    continue
-                chain, t = [ev], ev[3]
-                for dn in ords[si + 1:]:
-                    c = [e for e in by[dn] if e[3] not in used[dn] and t <= e[3] <= t + max_lag_h]
-                    if c:
-                        nxt = min(c, key=lambda e: e[3])
-                        used[dn].add(nxt[3])
-                        chain.append(nxt)
-                        t = nxt[3]
-                if len(chain) >= 2:
-                    used[top].add(ev[3])
-                    waves.append((top, ev[3], chain))
-        for n, (_, _, chain) in enumerate(sorted(waves, key=lambda w: (w[0], w[1])), start=1):
-            out |= {(river, n, m[2], m[3]) for m in chain}
+    for river, own in itertools.groupby(sorted(peaks), key=lambda p: p[0]):
+        free, waves = sorted(own, key=lambda p: (p[1], p[3])), 0
+        for start in list(free):
+            if start in free:
+                wave = [start]
+                for gauge in sorted({p[1] for p in free if p[1] > start[1]}):
+                    wave += [p for p in free if p[1] == gauge and 0 <= p[3] - wave[-1][3] <= max_lag_h][:1]
+                if len(wave) > 1:
+                    waves += 1
+                    free = [p for p in free if p not in wave]
+                    out |= {(river, waves, p[2], p[3]) for p in wave}
     return out
 
 
@@ -422,26 +402,11 @@ def any_format_model(rows, tz="Europe/Berlin"):
 
     def balanced(text):
         i = text.find('"percent"')
-        start = text.rfind("[", 0, i) if i > 0 else -1
-        if start < 0:
+        start = text.rfind("[", 0, max(i, 0))
+        try:
+            return json.dumps(json.JSONDecoder().raw_decode(text[start:])[0]) if start >= 0 else None
+        except ValueError:
             return None
-        depth, in_str, esc = 0, False, False
-        for k in range(start, len(text)):
-            ch = text[k]
-            if esc:
-                esc = False
-            elif ch == "\\":
-                esc = True
-            elif ch == '"':
-                in_str = not in_str
-            elif not in_str:
-                if ch == "[":
-                    depth += 1
-                elif ch == "]":
-                    depth -= 1
-                    if depth == 0:
-                        return text[start:k + 1]
-        return None
 
     out = set()
     for pid, fetched, body in rows:
