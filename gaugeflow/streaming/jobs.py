@@ -31,12 +31,14 @@ def _read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int
 def ingest_history(spark: SparkSession, landing: str, sink: str, checkpoint: str, schema,
                    available_now: bool = True) -> StreamingQuery:
     """Stream landed payloads; every gauge page yields its typed history rows,
-    appended to ``sink`` (Parquet). Bad or foreign documents yield nothing."""
+    written to ``sink`` (Parquet). A batch has a folder of its own there, so one
+    that runs again after a failure replaces its rows instead of adding them.
+    Bad or foreign documents yield nothing."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = dc.gauge_history(batch).select(
             "payload_id", F.regexp_replace("source", "^gauge/", "").alias("series"), "ts", "value", "fetched_at",
             "rejects")
-        rows.write.mode("append").parquet(sink)
+        rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     stream = _read_stream(spark, landing, schema)
     w = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
