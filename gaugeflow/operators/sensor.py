@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import BERLIN, canonical_minute, epoch_seconds, instant_to_local
-from gaugeflow.operators.ordered import carry_last, neighbours
+from gaugeflow.operators.ordered import neighbours
 
 
 def keyed_levels(log: DataFrame, tz: str = BERLIN, time_col: str = "time") -> DataFrame:
@@ -46,20 +46,20 @@ def filter_usable(points: DataFrame, min_value: float = 57.0, hours: tuple[int,
 
 
 def usable_runs(points: DataFrame, max_gap_minutes: float = 15, min_minutes: float = 30,
-                key: str = "sensor", value_col: str = "percent") -> DataFrame:
-    """Split points into runs at gaps over ``max_gap_minutes`` and keep runs
-    lasting at least ``min_minutes``: (key, start, end, peak).
+                key: str = "sensor", value_col: str = "percent", tz: str = BERLIN) -> DataFrame:
+    """Split usable points into runs at gaps over ``max_gap_minutes`` and keep
+    runs lasting at least ``min_minutes``: (key, start, end, peak).
 
-    Gaps and islands: a point starts a run when its predecessor is too far
-    back; each point carries the latest start. Both scans are chunked, so a
-    long or hot series is spread over many tasks.
+    ``points`` are those of :func:`filter_usable`. No level is usable at night,
+    so a run lies within one local day, and a long or hot series is dealt out
+    by day.
     """
-    p = points.select(key, "ts", value_col)
-    p = neighbours(p, [key], ["ts"], [], want_next=False)
-    gap = epoch_seconds("ts") - epoch_seconds("prev_ts")
-    p = p.withColumn("_start", F.when(F.col("prev_ts").isNull() | (gap > max_gap_minutes * 60), F.col("ts")))
-    p = carry_last(p, [key], ["ts"], "_start", "_run")
-    runs = p.groupBy(key, "_run").agg(
+    day = Window.partitionBy(key, "_day").orderBy("ts")
+    p = points.select(key, "ts", value_col, instant_to_local("ts", tz).cast("date").alias("_day"))
+    gap = epoch_seconds("ts") - epoch_seconds(F.lag("ts").over(day))
+    p = p.withColumn("_first", F.when(gap > max_gap_minutes * 60, 1).otherwise(0))
+    p = p.withColumn("_run", F.sum("_first").over(day))
+    runs = p.groupBy(key, "_day", "_run").agg(
         F.min("ts").alias("start"), F.max("ts").alias("end"), F.max(value_col).alias("peak"))
     length = epoch_seconds("end") - epoch_seconds("start")
     return runs.where(length >= min_minutes * 60).select(key, "start", "end", "peak")

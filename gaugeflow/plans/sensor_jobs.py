@@ -43,8 +43,8 @@ def filter_usable(spark: SparkSession, root: str, min_value: float = 57.0, tz: s
 def usable_runs(spark: SparkSession, root: str, max_gap_minutes: float = 15, min_minutes: float = 30,
                 tz: str = BERLIN) -> DataFrame:
     """Usable runs per sensor: start, end and peak level."""
-    pts = sensor.filter_usable(_scanned_series(spark, root, tz), tz=tz)
-    return sensor.usable_runs(pts, max_gap_minutes, min_minutes)
+    pts = sensor.filter_usable(_series(spark, root, tz), tz=tz)
+    return sensor.usable_runs(pts, max_gap_minutes, min_minutes, tz=tz)
 
 
 def last_usable_slot(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:

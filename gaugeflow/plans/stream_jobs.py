@@ -32,7 +32,7 @@ def stream_ingest(spark: SparkSession, root: str, base: str | None = None) -> Da
 
 
 def stream_upsert_despike(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF, base: str | None = None,
-                          tz: str = BERLIN) -> DataFrame:
+                          tz: str = BERLIN, batch_bytes: int = sj.BATCH_BYTES) -> DataFrame:
     """Chart pages streamed into the live series; the clean series derived
     from the raw upserted table after the stream."""
     use_utc(spark)
@@ -42,27 +42,19 @@ def stream_upsert_despike(spark: SparkSession, root: str, as_of: str = STATUS_AS
     sj.land_in_batches(payloads, landing, "fetched_at")
     stored = sensor.keyed_levels(load(spark, root, "sensor_log").where(F.col("source") == "live"), tz)
     raw, ckpt = sj.sink_folder(base, "raw")
-    sj.upsert_live_pages(spark, landing, raw, ckpt, payloads.schema, stored, tz).awaitTermination()
+    sj.upsert_live_pages(spark, landing, raw, ckpt, payloads.schema, stored, tz,
+                         batch_bytes=batch_bytes).awaitTermination()
     return sj.clean_live_series(spark, raw, stored, as_of, tz=tz)
 
 
 def stream_usable_sessions(spark: SparkSession, root: str, base: str | None = None, tz: str = BERLIN,
-                           min_minutes: float = 30) -> DataFrame:
-    """Usable runs emitted by the session-window stream once settled, completed
-    by the runs still open at the end of the input (not yet past the
-    watermark), which the batch scan gives."""
+                           min_minutes: float = 30, batch_bytes: int = sj.BATCH_BYTES) -> DataFrame:
+    """Sensor rows streamed into usable runs; all are settled, as the input has ended."""
     use_utc(spark)
     base = base or scratch_folder(spark, "stream-sessions")
     log = load(spark, root, "sensor_log")
     landing = os.path.join(base, "landing")
     sj.land_in_batches(log, landing, "row_id")
     sink, ckpt = sj.sink_folder(base, "runs")
-    sj.usable_sessions(spark, landing, sink, ckpt, log.schema, tz).awaitTermination()
-    length = F.unix_seconds("end") - F.unix_seconds("start")
-    try:
-        settled = spark.read.parquet(sink).where(length >= min_minutes * 60)
-    except Exception:
-        settled = spark.createDataFrame([], "sensor string, start timestamp, end timestamp, peak double")
-    batch = sensor.usable_runs(sensor.filter_usable(sensor.sensor_series(log, tz), tz=tz), min_minutes=min_minutes)
-    open_runs = batch.join(settled.select("sensor", "start"), ["sensor", "start"], "left_anti")
-    return settled.select("sensor", "start", "end", "peak").unionByName(open_runs)
+    sj.usable_sessions(spark, landing, sink, ckpt, log.schema, tz, min_minutes, batch_bytes=batch_bytes).awaitTermination()
+    return sj.read_sessions(spark, sink, settle_hours=None)

@@ -7,6 +7,7 @@ import os
 import uuid
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -49,17 +50,23 @@ def append_evolving(df: DataFrame, path: str) -> None:
     NULL in the added columns (schema merge on read). Any other change raises
     instead of appending misaligned rows.
     """
-    spark = df.sparkSession
-    try:
-        old = spark.read.parquet(path).columns
-    except Exception:
-        old = None
-    new = df.columns
-    if old is not None and new[:len(old)] != old:
+    stored = read_if_there(df.sparkSession, path)
+    old, new = stored.columns if stored else [], df.columns
+    if new[:len(old)] != old:
         raise SchemaChangeError(f"stored columns {old} are not a prefix of {new}")
     df.write.mode("append").parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path`` with the columns of all its files, or None where nothing was written yet."""
+    try:
+        return read_evolving(spark, path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 

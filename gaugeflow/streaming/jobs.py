@@ -15,21 +15,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.functions.clock import BERLIN, canonical_minute, instant_to_local
 from gaugeflow.operators import despike, sensor
+from gaugeflow.sinks.files import read_if_there
 from gaugeflow.sources import documents as dc
 
+# Landed files that one micro-batch takes at most, in bytes; it takes one file at least.
+BATCH_BYTES = 10 * 2**30
 
-def land_in_batches(df: DataFrame, path: str, order_col: str, n_files: int = 8) -> None:
-    """Write a table as ``n_files`` Parquet files in ``order_col`` ranges, the
-    stand-in for documents landing over time."""
-    df.repartitionByRange(n_files, order_col).sortWithinPartitions(order_col).write.mode("overwrite").parquet(path)
+def land_in_batches(df: DataFrame, path: str, order_col: str, n_batches: int = 8) -> None:
+    """Write a table as ``n_batches`` appends, one after another in ``order_col`` ranges, as documents land over
+    time. A stream reads files in the order of their times; a range has as many of them as its size asks for."""
+    order = F.coalesce(F.col(order_col).cast("double"), F.lit(float("-inf")))
+    shares = [i / n_batches for i in range(1, n_batches)]
+    ends = sorted(set(df.select(order.alias("at")).approxQuantile("at", shares, 0.001)))
+    mode = "overwrite"
+    for low, high in zip([None, *ends], [*ends, None]):
+        part = df if low is None else df.where(order > low)
+        part = part if high is None else part.where(order <= high)
+        part.repartitionByRange(order_col).sortWithinPartitions(order_col).write.mode(mode).parquet(path)
+        mode = "append"
 
 
-def _read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def _read_stream(spark: SparkSession, path: str, schema, batch_bytes: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def ingest_history(spark: SparkSession, landing: str, sink: str, checkpoint: str, schema,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Stream landed payloads; every gauge page yields its typed history rows,
     written to ``sink`` (Parquet). A batch has a folder of its own there, so one
     that runs again after a failure replaces its rows instead of adding them.
@@ -40,7 +51,7 @@ def ingest_history(spark: SparkSession, landing: str, sink: str, checkpoint: str
             "rejects")
         rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    stream = _read_stream(spark, landing, schema)
+    stream = _read_stream(spark, landing, schema, batch_bytes)
     w = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 minutes")
     return w.start()
@@ -51,7 +62,8 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, checkpoint: str, schema,
-                      stored: DataFrame, tz: str = BERLIN, available_now: bool = True) -> StreamingQuery:
+                      stored: DataFrame, tz: str = BERLIN, available_now: bool = True,
+                      batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Stream chart pages into the raw upserted series at ``raw_path`` (Parquet,
     partitioned by local date). Each micro-batch merges its points with the
     stored rows of the dates it touches and overwrites only those partitions,
@@ -63,20 +75,16 @@ def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, checkpoi
         day = instant_to_local("ts", tz).cast("date")
         touched = pages.select(day.alias("day")).distinct()
         incoming = pages.select("sensor", "ts", "percent", "temp_c", "fetched_at", "payload_id")
-        try:
-            earlier = batch.sparkSession.read.parquet(raw_path).join(touched, "day", "left_semi") \
-                .where(F.col("origin") == "incoming")
-            incoming = incoming.unionByName(earlier.select("sensor", "ts", "percent", "temp_c", "fetched_at",
-                                                           "payload_id"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
+        raw = read_if_there(batch.sparkSession, raw_path)
+        if raw is not None:
+            earlier = raw.join(touched, "day", "left_semi").where(F.col("origin") == "incoming")
+            incoming = incoming.unionByName(earlier.select(*incoming.columns))
         existing = stored.withColumn("day", day).join(touched, "day", "left_semi") \
             .select("sensor", "ts", "percent", "temp_c", "row_id")
         merged = _merge_with_provenance(existing, incoming).withColumn("day", day)
         merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(raw_path)
 
-    stream = _read_stream(spark, landing, schema)
+    stream = _read_stream(spark, landing, schema, batch_bytes)
     w = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 minutes")
     return w.start()
@@ -113,25 +121,55 @@ def clean_live_series(spark: SparkSession, raw_path: str, stored: DataFrame, as_
     return despike.remove_blocks(series, removed)
 
 
+POINTS = "sensor string, ts timestamp, percent double, row_id bigint, day date, batch bigint"
+DAYS = "sensor string, day date, newest timestamp, runs array<struct<start:timestamp,end:timestamp,peak:double>>, batch bigint"
+
+
 def usable_sessions(spark: SparkSession, landing: str, sink: str, checkpoint: str, schema, tz: str = BERLIN,
-                    watermark: str = "72 hours", gap: str = "15 minutes",
-                    available_now: bool = True) -> StreamingQuery:
-    """Stream sensor rows into settled usable runs: minute points (first row id
-    wins), usable levels, then session windows with a 72 h watermark, each
-    run appended once the watermark passes it."""
-    s = _read_stream(spark, landing, schema)
-    pts = s.withColumn("ts", canonical_minute("time", tz)).where(F.col("ts").isNotNull() & F.col("percent").isNotNull())
-    pts = pts.withWatermark("ts", watermark)
-    minute = pts.groupBy("sensor", "ts").agg(F.min(F.struct("row_id", "percent")).alias("_b")).select(
-        "sensor", "ts", F.col("_b.percent").alias("percent"))
-    usable = sensor.filter_usable(minute, tz=tz)
-    runs = usable.groupBy("sensor", F.session_window("ts", gap).alias("w")).agg(
-        F.min("ts").alias("start"), F.max("ts").alias("end"), F.max("percent").alias("peak"))
-    w = runs.select("sensor", "start", "end", "peak").writeStream.outputMode("append").format("parquet") \
-        .option("path", sink).option("checkpointLocation", checkpoint)
+                    min_minutes: float = 30, available_now: bool = True,
+                    batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+    """Keep the usable runs of every sensor current from a stream of its rows.
+
+    A run lies within one local day. Each micro-batch stores its points by day and derives the runs of the days
+    it touches anew from all their points, so rows may come any time late. It writes to folders of its own: one
+    that runs again after a failure replaces what it wrote. :func:`read_sessions` takes the newest runs of a day.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        day = instant_to_local("ts", tz).cast("date")
+        points = sensor.keyed_levels(batch, tz).select("sensor", "ts", "percent", "row_id", day.alias("day"))
+        points.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{sink}/points/batch={batch_id}")
+        stored = session.read.schema(POINTS).parquet(f"{sink}/points")
+        touched = stored.where(F.col("batch") == batch_id).select("sensor", "day").distinct()
+        series = stored.join(touched, ["sensor", "day"], "left_semi").groupBy("sensor", "day", "ts").agg(
+            F.min(F.struct("row_id", "percent"))["percent"].alias("percent"))
+        newest = series.groupBy("sensor", "day").agg(F.max("ts").alias("newest"))
+        runs = sensor.usable_runs(sensor.filter_usable(series, tz=tz), min_minutes=min_minutes, tz=tz)
+        runs = runs.groupBy("sensor", instant_to_local("start", tz).cast("date").alias("day")).agg(
+            F.collect_list(F.struct("start", "end", "peak")).alias("runs"))
+        newest.join(runs, ["sensor", "day"], "left").write.mode("overwrite").parquet(f"{sink}/days/batch={batch_id}")
+
+    stream = _read_stream(spark, landing, schema, batch_bytes)
+    w = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 minutes")
     return w.start()
 
 
+def read_sessions(spark: SparkSession, sink: str, settle_hours: float | None = 72) -> DataFrame:
+    """The usable runs that :func:`usable_sessions` has found: (sensor, start, end, peak).
+
+    A run is settled, and shown, once its sensor has levels ``settle_hours`` past its end. With None every run
+    counts as settled, as it does when the input has ended.
+    """
+    days = spark.read.schema(DAYS).parquet(f"{sink}/days")
+    last = days.groupBy("sensor", "day").agg(F.max_by(F.struct("newest", "runs"), "batch").alias("_d"))
+    runs = last.select("sensor", F.inline("_d.runs"))
+    if settle_hours is None:
+        return runs
+    newest = last.groupBy("sensor").agg(F.max("_d.newest").alias("newest"))
+    settled = F.unix_seconds("end") + settle_hours * 3600 <= F.unix_seconds("newest")
+    return runs.join(newest, "sensor").where(settled).select("sensor", "start", "end", "peak")
+
+
 def sink_folder(base: str, name: str) -> tuple[str, str]:
     return os.path.join(base, name), os.path.join(base, name + "-checkpoint")

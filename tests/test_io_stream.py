@@ -21,6 +21,8 @@ def test_append_evolving_prefix_rule(spark, tmp_path):
     assert rows == [(1, 2, None), (3, 4, 5)]
     with pytest.raises(files.SchemaChangeError):
         files.append_evolving(spark.createDataFrame([(6, 7)], "b int, a int"), path)
+    with pytest.raises(files.SchemaChangeError):
+        files.append_evolving(spark.createDataFrame([(6, 7, 8)], "a int, b int, d int"), path)
 
 
 def test_upsert_rules(spark):
@@ -69,11 +71,11 @@ def test_stream_ingest_restart_equals_batch(spark, data_root, tmp_path):
     sj.land_in_batches(payloads.where(F.col("payload_id") <= cut), os.path.join(landing, "a"), "fetched_at", 3)
     # the stream reads the landing folder; the second half lands after a stop
     src = landing + "/*"
-    sj.ingest_history(spark, src, sink, ckpt, payloads.schema).awaitTermination()
+    sj.ingest_history(spark, src, sink, ckpt, payloads.schema, batch_bytes=1).awaitTermination()
     first = sj.read_ingested(spark, sink).count()
     sj.land_in_batches(payloads.where(F.col("payload_id") > cut), os.path.join(landing, "b"), "fetched_at", 3)
-    sj.ingest_history(spark, src, sink, ckpt, payloads.schema).awaitTermination()
-    sj.ingest_history(spark, src, sink, ckpt, payloads.schema).awaitTermination()
+    sj.ingest_history(spark, src, sink, ckpt, payloads.schema, batch_bytes=1).awaitTermination()
+    sj.ingest_history(spark, src, sink, ckpt, payloads.schema, batch_bytes=1).awaitTermination()
     got = sj.read_ingested(spark, sink)
     want = dc.gauge_history(payloads).select(
         "payload_id", F.regexp_replace("source", "^gauge/", "").alias("series"), "ts", "value", "fetched_at")
@@ -83,7 +85,7 @@ def test_stream_ingest_restart_equals_batch(spark, data_root, tmp_path):
 
 def test_stream_live_merge_equals_batch(spark, data_root, tmp_path):
     root = f"{data_root}/sf0.01"
-    got = stream_jobs.stream_upsert_despike(spark, root, base=str(tmp_path))
+    got = stream_jobs.stream_upsert_despike(spark, root, base=str(tmp_path), batch_bytes=1)
     want = io_jobs.sensor_live_merge(spark, root)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -91,6 +93,21 @@ def test_stream_live_merge_equals_batch(spark, data_root, tmp_path):
 def test_stream_sessions_equal_batch(spark, data_root, tmp_path):
     from gaugeflow.plans import sensor_jobs
     root = f"{data_root}/sf0.01"
-    got = stream_jobs.stream_usable_sessions(spark, root, base=str(tmp_path))
+    got = stream_jobs.stream_usable_sessions(spark, root, base=str(tmp_path), batch_bytes=1)
     want = sensor_jobs.usable_runs(spark, root)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_late_rows_and_repeated_batches_leave_the_same_runs(spark, tmp_path):
+    use_utc(spark)
+    # Two hours of made-up usable levels, then one from a week later; the first hour comes last.
+    times = [f"2026-03-02T{10 + i // 12}:{i % 12 * 5:02d}:00" for i in range(24)] + ["2026-03-09T10:00:00"]
+    rows = [((i + 13) % 25, "S", time, 60.0 + i, None, "live") for i, time in enumerate(times)]
+    log = spark.createDataFrame(rows, io_jobs.CSV_SCHEMA)
+    landing, (sink, ckpt) = str(tmp_path / "landing"), sj.sink_folder(str(tmp_path), "runs")
+    sj.land_in_batches(log, landing, "row_id", 5)
+    for checkpoint in (ckpt, ckpt + "-again"):  # a new checkpoint runs every batch once more
+        sj.usable_sessions(spark, landing, sink, checkpoint, log.schema, batch_bytes=1).awaitTermination()
+        got = [tuple(r) for r in sj.read_sessions(spark, sink).selectExpr("sensor", "string(start)", "string(end)", "peak").collect()]
+        assert got == [("S", "2026-03-02 09:00:00", "2026-03-02 10:55:00", 83.0)]
+    assert sj.read_sessions(spark, sink, settle_hours=24 * 30).count() == 0
