@@ -7,19 +7,19 @@ A table that opens another before it closes is reported as nested.
 
 from __future__ import annotations
 
+from html import unescape
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import col_of
 
-# Named and numeric character references that gauge pages use, with their text.
-HTML_ENTITIES = [
-    ("&nbsp;", " "), ("&#160;", " "), ("&#xa0;", " "),
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-    ("&auml;", "ä"), ("&ouml;", "ö"), ("&uuml;", "ü"), ("&Auml;", "Ä"), ("&Ouml;", "Ö"), ("&Uuml;", "Ü"),
-    ("&szlig;", "ß"), ("&deg;", "°"), ("&raquo;", "»"), ("&laquo;", "«"), ("&ndash;", "–"),
-    ("&amp;", "&"),
-]
+# A character reference: a decimal or hexadecimal code point, or a name.
+REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);?"
+# Pages that give codes 128 to 159 mean the characters of Windows-1252.
+CONTROLS = "".join(map(chr, range(128, 160)))
+WINDOWS = "".join(unescape(f"&#{i};") for i in range(128, 160))
 
 # A measured value: digits with an optional minus and decimal comma.
 STRICT_NUMBER = r"^-?[0-9]+(,[0-9]+)?$"
@@ -27,13 +27,37 @@ STRICT_NUMBER = r"^-?[0-9]+(,[0-9]+)?$"
 TD_CELL = r"(?is)<td\b[^>]*>(.*?)(?=</td>|<td\b|<tr\b|</tr>|</tbody>|$)"
 
 
+def _character(number: Column) -> Column:
+    """The character of a code point, or the replacement character where there is none."""
+    real = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+    text = F.decode(F.unhex(F.lpad(F.hex(F.when(real, number).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    return F.translate(text, CONTROLS, WINDOWS)
+
+
+def decode_references(c) -> Column:
+    """Text with every named and numeric character reference replaced by its character; unknown names stay."""
+    s = col_of(c)
+    names = F.map_from_arrays(F.split(F.lit(" ".join(html5)), " "), F.split(F.lit("\x1f".join(html5.values())), "\x1f"))
+
+    def character(ref: Column) -> Column:
+        code = F.regexp_extract(ref, "([0-9a-fA-F]+);?$", 1)
+        return (
+            F.when(ref.rlike("^&#[xX]"), _character(F.conv(code, 16, 10).cast("long")))
+            .when(ref.startswith("&#"), _character(code.cast("long")))
+            .otherwise(F.coalesce(F.try_element_at(names, F.substring(ref, 2, 100)), ref))
+        )
+
+    between = F.split(s, REFERENCE, -1)
+    found = F.regexp_extract_all(s, F.lit(REFERENCE), F.lit(0))
+    joined = F.zip_with(between, found, lambda text, ref: F.concat(text, F.when(ref.isNull(), "").otherwise(character(ref))))
+    return F.when(s.contains("&"), F.array_join(joined, "")).otherwise(s)
+
+
 def clean_cell(c) -> Column:
     """Cell markup to text: tags removed, entities decoded, white space
     (no-break spaces included) collapsed and trimmed."""
-    s = F.regexp_replace(col_of(c), r"<[^>]*>", "")
-    for ent, txt in HTML_ENTITIES:
-        s = F.replace(s, F.lit(ent), F.lit(txt))
-    return F.trim(F.regexp_replace(s, r"(?U)\s+", " "))
+    s = F.replace(F.regexp_replace(col_of(c), r"<[^>]*>", ""), F.lit("&nbsp;"), F.lit(" "))
+    return F.trim(F.regexp_replace(decode_references(s), r"(?U)\s+", " "))
 
 
 def html_tables(body) -> Column:

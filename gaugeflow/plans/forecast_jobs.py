@@ -19,11 +19,10 @@ from gaugeflow.operators import readings as rd
 from gaugeflow.operators import resample as rs
 from gaugeflow.operators.ordered import nearest_within
 from gaugeflow.session import materialize, use_utc
-from gaugeflow.sources.tables import TooLargeToBroadcast, load, row_bound
+from gaugeflow.sources.tables import load, small
 
 FORECAST_AS_OF = "2026-01-20T12:00:00Z"
 STATUS_AS_OF = "2026-05-01T00:00:00Z"
-MAX_CURVES = 1_000
 
 
 def curve_knots(spark: SparkSession, root: str, name: str) -> list[tuple[float, float]]:
@@ -34,20 +33,6 @@ def curve_knots(spark: SparkSession, root: str, name: str) -> list[tuple[float,
     return [(k["x"], k["y"]) for k in row["knots"]]
 
 
-def all_curves(spark: SparkSession, root: str) -> F.Column:
-    """Every stored curve as one literal array of (curve, knots) structs.
-
-    The curves table is a small fixed dimension; its size is checked before
-    it is read into the plan, so readings need no join to meet every curve.
-    """
-    curves = load(spark, root, "curves")
-    if not row_bound(curves, MAX_CURVES):
-        raise TooLargeToBroadcast(f"more than {MAX_CURVES} curves")
-    rows = curves.select("curve", "knots").collect()
-    return F.array(*[F.struct(F.lit(r["curve"]).alias("curve"),
-                              knots_literal([(k["x"], k["y"]) for k in r["knots"]]).alias("knots")) for r in rows])
-
-
 def _upstream_series(spark: SparkSession, root: str) -> DataFrame:
     """(river, series): the most downstream gauge of each river."""
     g = load(spark, root, "gauges").select("river", "series", "ord").distinct()
@@ -84,10 +69,9 @@ def latest_with_age(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF) -
 def apply_curve_job(spark: SparkSession, root: str) -> DataFrame:
     """Every discharge reading through every transfer curve."""
     use_utc(spark)
-    curves = all_curves(spark, root)
     r = load(spark, root, "readings").where(F.col("series").endswith(":q")).select("seq", "value")
-    j = r.select("seq", "value", F.explode(curves).alias("_c"))
-    return j.select("seq", F.col("_c.curve").alias("curve"), apply_curve(F.col("value"), F.col("_c.knots")).alias("y"))
+    j = r.crossJoin(small(load(spark, root, "curves").select("curve", "knots")))
+    return j.select("seq", "curve", apply_curve(F.col("value"), F.col("knots")).alias("y"))
 
 
 def outlook_band(spark: SparkSession, root: str) -> DataFrame:

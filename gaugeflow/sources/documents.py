@@ -10,7 +10,6 @@ never fail the job.
 from __future__ import annotations
 
 import json
-
 import sys
 
 import pandas as pd
@@ -21,7 +20,6 @@ from pyspark.sql.types import StringType
 
 from gaugeflow.functions.clock import BERLIN, GAUGE_TIME, instant_to_local, parse_gauge_time
 from gaugeflow.functions.text import STRICT_NUMBER, decimal_comma, html_tables
-from gaugeflow.sources.tables import spread
 
 TS_SHARE_MIN = 0.95
 
@@ -38,7 +36,7 @@ def table_profiles(payloads: DataFrame) -> DataFrame:
     (2 for gauge pages, 3 for groundwater pages), their timestamp share,
     malformed values and the first and last three rows. Nested tables are
     reported with NULL figures; tables without such rows are left out."""
-    p = spread(payloads.where(F.col("kind").isin("gauge_page", "groundwater_page") & F.col("body").isNotNull()))
+    p = payloads.where(F.col("kind").isin("gauge_page", "groundwater_page") & F.col("body").isNotNull())
     n = F.when(F.col("kind") == "groundwater_page", 3).otherwise(2)
     t = p.select("payload_id", n.alias("_n"), F.explode(html_tables("body")).alias("_t"))
     counted = F.filter(F.col("_t.rows"), lambda r: F.size(r) == F.col("_n"))
@@ -63,7 +61,7 @@ def chosen_table(payloads: DataFrame, kinds=("gauge_page", "groundwater_page"))
     n-cell rows have a timestamp share of at least 0.95, the one with most
     such rows (the earlier on ties). Adds ``_rows`` (array of cell arrays) and
     keeps all payload columns; pages without a candidate get an empty array."""
-    p = spread(payloads.where(F.col("kind").isin(*kinds) & F.col("body").isNotNull()))
+    p = payloads.where(F.col("kind").isin(*kinds) & F.col("body").isNotNull())
     n = F.when(F.col("kind") == "groundwater_page", 3).otherwise(2)
     p = p.withColumn("_tabs", F.transform(html_tables("body"), lambda t: F.struct(
         t["table_no"].alias("table_no"), t["flat"].alias("flat"),
@@ -162,17 +160,18 @@ def label_time(label, as_of_local) -> Column:
     return F.when(ok, F.when(this_year > limit, make(F.year(asof) - 1)).otherwise(this_year))
 
 
-CHART_LABELS = r"labels:\s*(\[.*?\]),"
+# A chart script lists the labels once, and each dataset as its name followed by its values.
+CHART_LABELS = r"\blabels\s*:\s*(\[[^\]]*\])"
 
 
 def _chart_dataset(name: str) -> str:
-    return r"label:\s*'" + name + r"[^']*',\s*data:\s*(\[.*?\]),"
+    return rf"\blabel\s*:\s*[\"']{name}\b[^\[\]]*\bdata\s*:\s*(\[[^\]]*\])"
 
 
 def chart_arrays(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     """Chart pages with their parsed arrays: ``_labels``, ``_level``, ``_temp``
     and ``_asof`` (fetch time in local time)."""
-    p = spread(payloads.where((F.col("kind") == "chart_page") & F.col("body").isNotNull()))
+    p = payloads.where((F.col("kind") == "chart_page") & F.col("body").isNotNull())
     labels = F.from_json(F.regexp_extract("body", CHART_LABELS, 1), "array<string>")
     level = F.from_json(F.regexp_extract("body", _chart_dataset("Swell"), 1), "array<double>")
     temp = F.from_json(F.regexp_extract("body", _chart_dataset("Temperatur"), 1), "array<double>")
@@ -207,7 +206,7 @@ def chart_series(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
 
 
 POINTS_SCHEMA = "array<struct<time:string,percent:double>>"
-SCRIPT_TAG = r"(?s)<script[^>]*id=[\"']historical-swell-data[\"'][^>]*>\s*(\[.*?\])\s*</script>"
+HISTORY_SCRIPT = r"(?is)\bid\s*=\s*[\"']?historical-swell-data\b[^>]*>\s*(\[.*?)</script"
 
 
 def _array_around_percent(text: str | None) -> str | None:
@@ -238,12 +237,11 @@ def any_format_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     Output: (payload_id, pos, form, time, percent, reason, fetched_at, source);
     a document with no usable form gives one row with reason 'no data'.
     """
-    p = spread(payloads.where(F.col("kind").isin("swell_json", "swell_script", "chart_page")))
+    p = payloads.where(F.col("kind").isin("swell_json", "swell_script", "chart_page"))
     body = F.coalesce(F.col("body"), F.lit(""))
     trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
     f1 = F.when(trimmed.startswith("["), F.from_json(trimmed, POINTS_SCHEMA))
-    f2 = F.from_json(F.nullif(F.regexp_extract(body, SCRIPT_TAG, 1), F.lit("")), POINTS_SCHEMA)
-    f4 = F.from_json(balanced_array_around_percent(body), POINTS_SCHEMA)
+    f2 = F.from_json(F.nullif(F.regexp_extract(body, HISTORY_SCRIPT, 1), F.lit("")), POINTS_SCHEMA)
 
     labels = F.from_json(F.regexp_extract(body, CHART_LABELS, 1), "array<string>")
     level = F.from_json(F.regexp_extract(body, _chart_dataset("Swell"), 1), "array<double>")
@@ -254,9 +252,13 @@ def any_format_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
                            e["v"].alias("percent"))))
     forms = F.array(
         F.struct(F.lit(1).alias("form"), f1.alias("pts")), F.struct(F.lit(2).alias("form"), f2.alias("pts")),
-        F.struct(F.lit(3).alias("form"), f3.alias("pts")), F.struct(F.lit(4).alias("form"), f4.alias("pts")))
+        F.struct(F.lit(3).alias("form"), f3.alias("pts")))
     chosen = F.get(F.filter(forms, lambda f: f["pts"].isNotNull()), 0)
-    d = p.select("payload_id", "fetched_at", "source", chosen.alias("_c"))
+    d = p.select("payload_id", "fetched_at", "source", chosen.alias("_c"), "body")
+    # Only documents that no other form fits are searched for an array.
+    f4 = F.from_json(balanced_array_around_percent(F.when(F.col("_c").isNull(), F.col("body"))), POINTS_SCHEMA)
+    d = d.withColumn("_f4", f4).select("payload_id", "fetched_at", "source", F.coalesce(
+        "_c", F.when(F.col("_f4").isNotNull(), F.struct(F.lit(4).alias("form"), F.col("_f4").alias("pts")))).alias("_c"))
     ok = d.where(F.col("_c").isNotNull()).select(
         "payload_id", "fetched_at", "source", F.col("_c.form").alias("form"),
         F.posexplode_outer("_c.pts").alias("pos", "_e"))

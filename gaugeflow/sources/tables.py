@@ -8,36 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Small lookup tables: read as they are, never spread.
+# Small lookup tables: read as they are.
 DIMENSIONS = {"gauges", "catchment", "curves", "column_map", "annotations"}
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``root`` (``<root>/<name>.parquet``).
 
-    A fact table stored as fewer splits than the cluster has cores (one small
-    file with one row group) is dealt out round-robin, so the first stage
-    (parsing, map-side aggregation) uses every core; large tables keep their
-    splits.
+    A fact table in a single split would be parsed and pre-aggregated by one
+    core, so its rows are dealt out to all. That moves one split's data at most,
+    whatever the size of the cluster; all other tables keep their splits.
     """
     df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
-    return df if name in DIMENSIONS else spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition round-robin to the default parallelism when ``df`` has
-    fewer partitions than that; otherwise return it unchanged."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan's own splits.
+    if name in DIMENSIONS or df.rdd.getNumPartitions() > 1:
         return df
-    return df.repartition(cores) if parts < cores else df
-
-
-class TooLargeToBroadcast(ValueError):
-    """A dimension expected to be small holds more rows than its bound."""
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
 def row_bound(df: DataFrame, max_rows: int) -> bool:

@@ -88,3 +88,13 @@ def test_any_format_matches_model(spark, data_root, scale):
     got = {tuple(r) for r in dc.any_format_points(payloads)
            .select("payload_id", "pos", "form", "time", "percent", "reason").collect()}
     assert want and got == want
+
+
+def test_character_references_are_decoded(spark):
+    from html import unescape
+
+    from gaugeflow.functions.text import decode_references
+    texts = ["1&#44;5", "&euro; &minus;3", "&#x20AC;&#8364;&#150;", "a & b &unknown; &amp;lt;", "&#0;&#55296;", "", "none",
+             "M&uuml;nchen&nbsp;S&uuml;d", "&NotEqualTilde;", "&#128512;"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", decode_references("t").alias("d")).collect()
+    assert {r.t: r.d for r in got} == {t: unescape(t) for t in texts}
