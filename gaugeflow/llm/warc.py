@@ -60,8 +60,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     def page(key: str) -> Column:
         return F.concat(F.lit(f"<{ID}"), F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit(">"))
 
-    body = F.when(again, "").otherwise(F.concat(F.lit(ANSWER), F.coalesce("html", F.lit(""))))
-    head = F.concat(
+    # Payloads are copied once, into the record; their length is known.
+    record = F.concat(
         F.lit(VERSION),
         field("WARC-Type", F.when(again, "revisit").otherwise("response")),
         field("WARC-Record-ID", page("page_id")),
@@ -71,10 +71,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
         field("WARC-Payload-Length", F.col("bytes").cast("string")),
         F.when(again, F.concat(field("WARC-Refers-To", page("original")), field("WARC-Profile", PROFILE))).otherwise(""),
         field("Content-Type", "application/http; msgtype=response"),
-        field("Content-Length", F.octet_length(body).cast("string")),
+        field("Content-Length", F.when(again, 0).otherwise(F.col("bytes") + len(ANSWER)).cast("string")),
         F.lit(LINE),
+        F.when(again, "").otherwise(ANSWER),
+        F.when(again, "").otherwise(F.coalesce("html", F.lit(""))),
     )
-    with_originals(pages).select(F.concat(head, body).alias("value")).write.option("lineSep", BLANK).text(folder)
+    with_originals(pages).select(record.alias("value")).write.option("lineSep", BLANK).text(folder)
 
 
 FIELDS = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
