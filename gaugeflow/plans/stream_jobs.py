@@ -33,8 +33,7 @@ def stream_ingest(spark: SparkSession, root: str, base: str | None = None) -> Da
 
 def stream_upsert_despike(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF, base: str | None = None,
                           tz: str = BERLIN, batch_bytes: int = sj.BATCH_BYTES) -> DataFrame:
-    """Chart pages streamed into the live series; the clean series derived
-    from the raw upserted table after the stream."""
+    """Chart pages streamed into the live series, of which every batch keeps a clean copy current."""
     use_utc(spark)
     base = base or scratch_folder(spark, "stream-live")
     payloads = load(spark, root, "payloads").where(F.col("kind") == "chart_page")
@@ -42,9 +41,10 @@ def stream_upsert_despike(spark: SparkSession, root: str, as_of: str = STATUS_AS
     sj.land_in_batches(payloads, landing, "fetched_at")
     stored = sensor.keyed_levels(load(spark, root, "sensor_log").where(F.col("source") == "live"), tz)
     raw, ckpt = sj.sink_folder(base, "raw")
-    sj.upsert_live_pages(spark, landing, raw, ckpt, payloads.schema, stored, tz,
+    clean = os.path.join(base, "clean")
+    sj.upsert_live_pages(spark, landing, raw, clean, ckpt, payloads.schema, stored, as_of, tz=tz,
                          batch_bytes=batch_bytes).awaitTermination()
-    return sj.clean_live_series(spark, raw, stored, as_of, tz=tz)
+    return sj.read_clean(spark, clean)
 
 
 def stream_usable_sessions(spark: SparkSession, root: str, base: str | None = None, tz: str = BERLIN,

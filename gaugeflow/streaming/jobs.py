@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.functions.clock import BERLIN, canonical_minute, instant_to_local
 from gaugeflow.operators import despike, sensor
+from gaugeflow.session import materialize
 from gaugeflow.sinks.files import read_if_there
 from gaugeflow.sources import documents as dc
 
@@ -61,28 +62,48 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("payload_id", "series", "ts", "value", "fetched_at")
 
 
-def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, checkpoint: str, schema,
-                      stored: DataFrame, tz: str = BERLIN, available_now: bool = True,
-                      batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
-    """Stream chart pages into the raw upserted series at ``raw_path`` (Parquet,
-    partitioned by local date). Each micro-batch merges its points with the
-    stored rows of the dates it touches and overwrites only those partitions,
-    so replays give the same table."""
+def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, clean_path: str, checkpoint: str, schema,
+                      stored: DataFrame, as_of: str, window_days: float = 14, tz: str = BERLIN,
+                      available_now: bool = True, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+    """Stream chart pages into the live series at ``raw_path``, and keep its cleaned copy at ``clean_path`` current.
+
+    Both are Parquet tables by local date that start from the ``stored`` levels. A micro-batch merges its points
+    with the dates it touches and overwrites only these, then cleans them and the dates beside them anew: a block
+    can end after midnight. A batch that runs again writes the same rows. :func:`read_clean` reads the result.
+    """
     from gaugeflow.plans.io_jobs import live_pages
 
+    only_after = F.timestamp_seconds(F.unix_seconds(F.lit(as_of).cast("timestamp")) - int(window_days * 86400))
+    day = instant_to_local("ts", tz).cast("date").alias("day")
+
+    def around(days: DataFrame, n: int) -> DataFrame:
+        return days.select(F.explode(F.sequence(F.date_sub("day", n), F.date_add("day", n))).alias("day")).distinct()
+
+    def clean(series: DataFrame) -> DataFrame:
+        removed = despike.despike_blocks(series.select("sensor", "ts", "percent"), only_after=only_after)
+        return despike.remove_blocks(series.select("sensor", "ts", "percent", "day"), removed)
+
+    if read_if_there(spark, clean_path) is None:
+        levels = stored.select("sensor", "ts", "percent", "temp_c", "row_id", F.lit(None).cast("timestamp").alias("fetched_at"),
+                               F.lit(None).cast("long").alias("payload_id"), F.lit("existing").alias("origin"), day)
+        _overwrite_days(_newest(levels), raw_path)
+        _overwrite_days(clean(spark.read.parquet(raw_path)), clean_path)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        pages = live_pages(batch, tz)
-        day = instant_to_local("ts", tz).cast("date")
-        touched = pages.select(day.alias("day")).distinct()
-        incoming = pages.select("sensor", "ts", "percent", "temp_c", "fetched_at", "payload_id")
-        raw = read_if_there(batch.sparkSession, raw_path)
-        if raw is not None:
-            earlier = raw.join(touched, "day", "left_semi").where(F.col("origin") == "incoming")
-            incoming = incoming.unionByName(earlier.select(*incoming.columns))
-        existing = stored.withColumn("day", day).join(touched, "day", "left_semi") \
-            .select("sensor", "ts", "percent", "temp_c", "row_id")
-        merged = _merge_with_provenance(existing, incoming).withColumn("day", day)
-        merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(raw_path)
+        session = batch.sparkSession
+        pages = live_pages(batch, tz).select("sensor", "ts", "percent", "temp_c", F.lit(None).cast("long").alias("row_id"),
+                                             "fetched_at", "payload_id", F.lit("incoming").alias("origin"), day)
+        pages = materialize(pages)
+        touched = materialize(pages.select("day").distinct())
+        earlier = session.read.parquet(raw_path).join(touched, "day", "left_semi")
+        _overwrite_days(_newest(earlier.unionByName(pages)), raw_path)
+        # One more day on either side shows the blocks that reach into the days to clean.
+        series = materialize(session.read.parquet(raw_path).join(around(touched, 2), "day", "left_semi"))
+        days = materialize(around(touched, 1).join(series.select("day"), "day", "left_semi"))
+        kept = materialize(clean(series).join(days, "day", "left_semi"))
+        # A day that lost all its points keeps a row without an instant, which replaces what it held before.
+        emptied = days.join(kept.select("day"), "day", "left_anti")
+        _overwrite_days(kept.unionByName(emptied, allowMissingColumns=True), clean_path)
 
     stream = _read_stream(spark, landing, schema, batch_bytes)
     w = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -90,35 +111,25 @@ def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, checkpoi
     return w.start()
 
 
-def _merge_with_provenance(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge keeping the winning row's provenance, so later batches can redo
-    the merge for a touched date from the raw table alone."""
-    e = existing.select("sensor", "ts", F.lit(0).alias("_side"), F.lit(0).cast("long").alias("_f"),
-                        (-F.col("row_id")).alias("_p"), "percent", "temp_c", "row_id",
-                        F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("long").alias("payload_id"))
-    i = incoming.select("sensor", "ts", F.lit(1).alias("_side"), F.unix_micros("fetched_at").alias("_f"),
-                        F.col("payload_id").alias("_p"), "percent", "temp_c", F.lit(None).cast("long").alias("row_id"),
-                        "fetched_at", "payload_id")
-    best = F.max(F.struct("_side", "_f", "_p", "percent", "temp_c", "row_id", "fetched_at", "payload_id")).alias("_b")
-    return e.unionByName(i).groupBy("sensor", "ts").agg(best).select(
-        "sensor", "ts", "_b.percent", "_b.temp_c", "_b.row_id", "_b.fetched_at", "_b.payload_id",
-        F.when(F.col("_b._side") == 1, "incoming").otherwise("existing").alias("origin"))
-
-
-def clean_live_series(spark: SparkSession, raw_path: str, stored: DataFrame, as_of: str,
-                      window_days: float = 14, tz: str = BERLIN) -> DataFrame:
-    """The clean series derived from the raw upserted table plus stored rows of
-    dates no page touched; false-level blocks in the last ``window_days``
-    are removed."""
-    raw = spark.read.parquet(raw_path)
-    day = instant_to_local("ts", tz).cast("date")
-    untouched = stored.withColumn("day", day).join(raw.select("day").distinct(), "day", "left_anti")
-    untouched = untouched.groupBy("sensor", "ts").agg(F.min(F.struct("row_id", "percent")).alias("_b")) \
-        .select("sensor", "ts", F.col("_b.percent").alias("percent"))
-    series = raw.select("sensor", "ts", "percent").unionByName(untouched)
-    only_after = F.timestamp_seconds(F.unix_seconds(F.lit(as_of).cast("timestamp")) - int(window_days * 86400))
-    removed = despike.despike_blocks(series, only_after=only_after)
-    return despike.remove_blocks(series, removed)
+def _newest(rows: DataFrame) -> DataFrame:
+    """One row per sensor and minute: any page's level before stored ones, then the latest fetch, the largest
+    payload id and the smallest row id. Rows keep where they came from, so later batches can merge them again."""
+    rank = [(F.col("origin") == "incoming").alias("_page"), F.unix_micros("fetched_at").alias("_at"),
+            F.col("payload_id").alias("_payload"), (-F.col("row_id")).alias("_row")]
+    rest = ["percent", "temp_c", "row_id", "fetched_at", "payload_id", "origin"]
+    best = rows.groupBy("sensor", "ts", "day").agg(F.max(F.struct(*rank, *rest)).alias("_b"))
+    return best.select("sensor", "ts", *[F.col("_b")[c].alias(c) for c in rest], "day")
+
+
+def _overwrite_days(rows: DataFrame, path: str) -> None:
+    """Replace the dates that ``rows`` hold; they are computed first, as they may come from the same table."""
+    (materialize(rows).hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned live series: (sensor, ts, percent)."""
+    return spark.read.parquet(path).where(F.col("ts").isNotNull()).select("sensor", "ts", "percent")
 
 
 POINTS = "sensor string, ts timestamp, percent double, row_id bigint, day date, batch bigint"
