@@ -11,6 +11,7 @@ from gaugeflow.operators import readings as rd
 from gaugeflow.operators import resample as rs
 from gaugeflow.operators import waves as wv
 from gaugeflow.session import materialize, use_utc
+from gaugeflow.sinks.files import scratch_folder
 from gaugeflow.sources.tables import load
 
 
@@ -109,9 +110,12 @@ def chain_waves(spark: SparkSession, root: str) -> DataFrame:
     return wv.chain_waves(_peaks(spark, root), _gauges(spark, root))
 
 
-def flood_wave_report(spark: SparkSession, root: str) -> DataFrame:
-    """The wave table of the flood-wave analysis, sorted by river, wave and ord."""
-    return chain_waves(spark, root).orderBy("river", "wave", "ord")
+def flood_wave_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The wave table of the flood-wave analysis, sorted by river, wave and ord; also written as Parquet to ``out``."""
+    out = out or scratch_folder(spark, "flood-waves")
+    order = ["river", "wave", "ord"]
+    chain_waves(spark, root).orderBy(*order).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).orderBy(*order)
 
 
 def wave_legs(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from gaugeflow.operators import readings as rd
 from gaugeflow.operators import resample as rs
 from gaugeflow.operators.ordered import nearest_within
 from gaugeflow.session import materialize, use_utc
+from gaugeflow.sinks.files import scratch_folder
 from gaugeflow.sources.tables import load, small
 
 FORECAST_AS_OF = "2026-01-20T12:00:00Z"
@@ -241,10 +242,12 @@ def calibrate_canal_model(spark: SparkSession, root: str) -> DataFrame:
     return lags.join(knots, "canal").join(scored, "canal").select("canal", "lag_h", "knots", "r2", "mae", "resid_sd")
 
 
-def learned_curves(spark: SparkSession, root: str) -> DataFrame:
-    """The learned curves as rows of the curves table (``<canal>_learned``)."""
+def learned_curves(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The learned curves as rows of the curves table (``<canal>_learned``), stored as Parquet at ``out``."""
+    out = out or scratch_folder(spark, "learned-curves")
     m = calibrate_canal_model(spark, root)
-    return m.select(F.concat(F.col("canal"), F.lit("_learned")).alias("curve"), "knots")
+    m.select(F.concat(F.col("canal"), F.lit("_learned")).alias("curve"), "knots").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def _pred_obs(spark: SparkSession, root: str, as_of: str, curve: str) -> tuple[DataFrame, DataFrame]:

@@ -17,7 +17,7 @@ from gaugeflow.functions.clock import BERLIN, canonical_minute, local_to_instant
 from gaugeflow.operators import despike, sensor
 from gaugeflow.operators.repair import fill_from_archive, weather_columns
 from gaugeflow.operators.snapshot import layout
-from gaugeflow.plans.sensor_jobs import export_rows
+from gaugeflow.plans.sensor_jobs import numbered_lines
 from gaugeflow.session import materialize, use_utc
 from gaugeflow.sinks import files
 from gaugeflow.sources import documents as dc
@@ -60,13 +60,41 @@ def sensor_live_merge_frames(payloads: DataFrame, log: DataFrame, as_of: str = S
     return merged, removed
 
 
-def sensor_live_merge(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF, tz: str = BERLIN) -> DataFrame:
+def write_series(points: DataFrame, out: str, tz: str = BERLIN) -> None:
+    """Write each sensor's series, ordered by instant, to ``<out>/series`` and its last usable slot beside it."""
+    files.export_sensor_csv(numbered_lines(points, tz), os.path.join(out, "series"))
+    runs = sensor.usable_runs(sensor.filter_usable(points, tz=tz), tz=tz)
+    files.write_slot_summary(sensor.last_usable_slot(runs), os.path.join(out, "last_usable_slot"), tz)
+
+
+def merge_report(stored: DataFrame, merged: DataFrame, removed: DataFrame) -> DataFrame:
+    """Per sensor: points that the merge added, stored points that it replaced, and points removed as false levels."""
+    before = stored.select("sensor", "ts").distinct().withColumn("known", F.lit(True))
+    gone = removed.select("sensor", "ts").withColumn("gone", F.lit(True))
+    fetched = F.col("origin") == "incoming"
+    return merged.join(before, ["sensor", "ts"], "left").join(gone, ["sensor", "ts"], "left").groupBy("sensor").agg(
+        F.count_if(fetched & F.col("known").isNull()).alias("added"),
+        F.count_if(fetched & F.col("known").isNotNull()).alias("replaced"), F.count("gone").alias("removed"))
+
+
+def sensor_live_merge(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF, tz: str = BERLIN,
+                      window_days: float | None = 14, out: str | None = None) -> DataFrame:
     """Each sensor's stored live series merged with the fetched chart pages,
-    recent false-level blocks removed: (sensor, ts, percent)."""
+    recent false-level blocks removed: (sensor, ts, percent).
+
+    ``window_days`` None cleans the whole series. The series, each sensor's last
+    usable slot and the counts of :func:`merge_report` are written under ``out``.
+    """
     use_utc(spark)
-    merged, removed = sensor_live_merge_frames(load(spark, root, "payloads"), load(spark, root, "sensor_log"), as_of,
-                                               tz=tz)
-    return despike.remove_blocks(merged.select("sensor", "ts", "percent"), removed)
+    out = out or files.scratch_folder(spark, "live-merge")
+    log = load(spark, root, "sensor_log")
+    merged, removed = sensor_live_merge_frames(load(spark, root, "payloads"), log, as_of, window_days, tz)
+    removed = materialize(removed)
+    clean = materialize(despike.remove_blocks(merged.select("sensor", "ts", "percent"), removed))
+    write_series(clean, out, tz)
+    stored = sensor.keyed_levels(log.where(F.col("source") == "live"), tz)
+    merge_report(stored, merged, removed).coalesce(1).write.mode("overwrite").json(os.path.join(out, "report"))
+    return clean
 
 
 def upload_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
@@ -79,14 +107,28 @@ def upload_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     return despike.despike_points(pts, ["payload_id"], order="pos", chunk=F.lit(0))
 
 
-def sensor_file_import(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:
-    """Uploaded sensor documents upserted into the stored manual series."""
+def import_report(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
+    """Per uploaded document: the form it was read in (null: it failed), its points, and those with a time and a level."""
+    points = dc.any_format_points(payloads, tz)
+    good = F.col("percent").isNotNull() & canonical_minute("time", tz).isNotNull()
+    return points.groupBy("payload_id", "source").agg(
+        F.max("form").alias("form"), F.count("form").alias("points"), F.count_if(F.col("form").isNotNull() & good).alias("usable"))
+
+
+def sensor_file_import(spark: SparkSession, root: str, tz: str = BERLIN, out: str | None = None) -> DataFrame:
+    """Uploaded sensor documents upserted into the stored manual series: (sensor, ts, percent).
+
+    The series, last usable slots and a report on every document are written under ``out``.
+    """
     use_utc(spark)
-    log = load(spark, root, "sensor_log")
+    out = out or files.scratch_folder(spark, "file-import")
+    log, payloads = load(spark, root, "sensor_log"), load(spark, root, "payloads")
     stored = sensor.keyed_levels(log.where(F.col("source").startswith("upload:")), tz)
-    pages = upload_points(load(spark, root, "payloads"), tz).withColumn("temp_c", F.lit(None).cast("double"))
-    merged = merge_pages(stored, pages)
-    return merged.select("sensor", "ts", "percent")
+    pages = upload_points(payloads, tz).withColumn("temp_c", F.lit(None).cast("double"))
+    merged = materialize(merge_pages(stored, pages).select("sensor", "ts", "percent"))
+    write_series(merged, out, tz)
+    import_report(payloads, tz).write.mode("overwrite").json(os.path.join(out, "report"))
+    return merged
 
 
 def export_ordered(spark: SparkSession, root: str, out: str | None = None, tz: str = BERLIN) -> DataFrame:
@@ -94,10 +136,7 @@ def export_ordered(spark: SparkSession, root: str, out: str | None = None, tz: s
     times and offsets, plus the last-usable-slot summary; returns the rows
     written, read back from the files."""
     out = out or files.scratch_folder(spark, "sensor-export")
-    rows = export_rows(spark, root, tz)
-    files.export_sensor_csv(rows, os.path.join(out, "series"))
-    runs = sensor.usable_runs(sensor.filter_usable(sensor.sensor_series(load(spark, root, "sensor_log"), tz), tz=tz))
-    files.write_slot_summary(sensor.last_usable_slot(runs), os.path.join(out, "last_usable_slot"), tz)
+    write_series(materialize(sensor.sensor_series(load(spark, root, "sensor_log"), tz)), out, tz)
     schema = StructType([StructField("line_no", LongType()), StructField("time", StringType()),
                          StructField("percent", DoubleType()), StructField("sensor", StringType())])
     back = spark.read.schema(schema).option("header", True).csv(os.path.join(out, "series"))
@@ -120,7 +159,7 @@ def publish_repair(spark: SparkSession, root: str, mode: str = "side", target: s
         snaps.write.parquet(target)
     report = files.publish(filled.drop(*flags), int(changed or 0), target, mode)
     return spark.createDataFrame(
-        [(report["mode"], report["target"], report["changed_cells"], report["written"])],
+        [(report["mode"], report["target"], report["changes"], report["written"])],
         "mode string, target string, changed_cells long, written string")
 
 

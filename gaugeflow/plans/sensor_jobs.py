@@ -7,7 +7,7 @@ instant (Europe/Berlin for naive strings).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import BERLIN, canonical_minute, format_local_with_offset
@@ -99,16 +99,25 @@ def step_percentile_approx(spark: SparkSession, root: str, p: float = 0.999, acc
         F.count("*").alias("n"), F.percentile_approx("step", p, accuracy).alias("q999"))
 
 
+def numbered_lines(points: DataFrame, tz: str = BERLIN) -> DataFrame:
+    """Points as lines of a file for each sensor: ordered by instant, numbered from 1, local time with its own offset.
+
+    Lines are numbered within each week, after those of earlier weeks, so a long series is spread over its weeks.
+    """
+    points = points.withColumn("_week", F.date_trunc("week", "ts"))
+    earlier = Window.partitionBy("sensor").orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = points.groupBy("sensor", "_week").agg(F.count("*").alias("_n")).select(
+        F.col("sensor").alias("_sensor"), F.col("_week").alias("_from"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("sensor", "_week").orderBy("ts"))
+    lines = points.withColumn("_own", own)
+    same = F.col("sensor").eqNullSafe(F.col("_sensor")) & (F.col("_week") == F.col("_from"))
+    return lines.join(weeks, same).select(
+        "sensor", (F.col("_own") + F.col("_before")).alias("line_no"), format_local_with_offset("ts", tz).alias("time"), "percent")
+
+
 def export_rows(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:
-    """The rows a sensor export writes: ordered by instant, numbered per sensor,
-    local time with its own offset."""
-    from pyspark.sql import Window
-
-    pts = _series(spark, root, tz)
-    w = Window.partitionBy("sensor").orderBy("ts")
-    return pts.select(
-        "sensor", F.row_number().over(w).cast("long").alias("line_no"),
-        format_local_with_offset("ts", tz).alias("time"), "percent")
+    """The rows a sensor export writes, see :func:`numbered_lines`."""
+    return numbered_lines(_scanned_series(spark, root, tz), tz)
 
 
 def sensor_quality_audit(spark: SparkSession, root: str, tz: str = BERLIN) -> DataFrame:

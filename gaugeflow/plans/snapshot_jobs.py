@@ -12,6 +12,7 @@ from gaugeflow.operators import sensor
 from gaugeflow.operators import snapshot as sn
 from gaugeflow.operators.canal import canal_local_time
 from gaugeflow.session import materialize, use_utc
+from gaugeflow.sinks import files
 from gaugeflow.sources import documents as dc
 from gaugeflow.sources.tables import load
 
@@ -97,13 +98,26 @@ def _as_forecasts(rows: DataFrame, issued) -> DataFrame:
                        F.lit("forecast").alias("origin"))
 
 
+def append_runs(runs: DataFrame, path: str) -> DataFrame:
+    """Append the collecting runs that the table at ``path`` does not hold yet; returns the whole table."""
+    stored = files.read_if_there(runs.sparkSession, path)
+    new = runs if stored is None else runs.join(stored.select("run"), "run", "left_anti").select(*runs.columns)
+    files.append_evolving(new, path)
+    return files.read_evolving(runs.sparkSession, path)
+
+
 def collect_snapshots(spark: SparkSession, root: str, site: str = "main", basin: str = "middle",
-                      tz: str = BERLIN) -> DataFrame:
+                      tz: str = BERLIN, out: str | None = None) -> DataFrame:
+    """Append the rows of :func:`collected_runs` to the snapshot table at ``out``, and return the table."""
+    return append_runs(collected_runs(spark, root, site, basin, tz), out or files.scratch_folder(spark, "collected"))
+
+
+def collected_runs(spark: SparkSession, root: str, site: str = "main", basin: str = "middle",
+                   tz: str = BERLIN) -> DataFrame:
     """The collecting step per 15-minute run: the assembled gauge, lake,
     station-rain and groundwater row, plus current rain and temperature, 6 h
     and 24 h forecast rain sums, soil moisture at the run's hour, and the
-    eight-day area rain of ``basin``, in snapshot layout order. This is the
-    row :func:`gaugeflow.sinks.files.append_evolving` appends."""
+    eight-day area rain of ``basin``, in snapshot layout order."""
     from gaugeflow.operators import forecast as fc
 
     cols = _layout(spark, root)

@@ -4,9 +4,11 @@ stand-in document files, and publishing a repaired table."""
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,53 +75,53 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
 
 def land_documents(payloads: DataFrame, path: str) -> int:
     """Write each document with a body as ``<kind>/<payload_id>.<html|json>``
-    (UTF-8) under ``path``, a folder every executor can reach; returns the
-    number of files written."""
+    (UTF-8) under ``path``, a folder or the address of one in a shared store;
+    returns the number of files written."""
     docs = payloads.where(F.col("body").isNotNull()).select("payload_id", "kind", "body")
-    root = path[len("file:"):] if path.startswith("file:") else path
+    target = "file://" + path[len("file:"):] if re.match("file:/(?!/)", path) else path
 
     def write(batches):
+        store, root = FileSystem.from_uri(target)
         for pdf in batches:
-            n = 0
+            for kind in pdf["kind"].unique():
+                store.create_dir(f"{root}/{kind}")
             for pid, kind, body in zip(pdf["payload_id"], pdf["kind"], pdf["body"]):
                 ext = "json" if body.lstrip().startswith(("[", "{")) else "html"
-                folder = os.path.join(root, kind)
-                os.makedirs(folder, exist_ok=True)
-                with open(os.path.join(folder, f"{pid}.{ext}"), "w", encoding="utf-8", newline="") as fh:
-                    fh.write(body)
-                n += 1
-            yield pd.DataFrame({"n": [n]})
+                with store.open_output_stream(f"{root}/{kind}/{pid}.{ext}") as file:
+                    file.write(body.encode())
+            yield pd.DataFrame({"n": [len(pdf)]})
 
     out = docs.mapInPandas(write, StructType([StructField("n", LongType())]))
     return int(out.agg(F.sum("n")).first()[0] or 0)
 
 
-def publish(repaired: DataFrame, changed_cells: int, target: str, mode: str = "side") -> dict:
-    """Publish a repaired table.
+def publish(repaired: DataFrame, changes: int, target: str, mode: str = "side") -> dict:
+    """Publish a repaired table that differs from the one at ``target`` in ``changes`` cells and rows.
 
     ``dry_run`` writes nothing and reports counts; ``side`` (the default)
-    writes ``<target>.repaired``; ``in_place`` first copies the current table
-    to ``<target>.bak-<id>``, writes the repair to a staging folder and then
-    replaces the table from it (a reader never sees a half-written table
-    through the staging copy; one writer is assumed). Nothing is written when
-    no cell changed.
+    writes ``<target>.repaired``; ``in_place`` writes the repair beside the
+    table, then moves the table to ``<target>.bak-<id>`` and the repair to its
+    place, so readers find either the old table or the new one, each whole.
+    One writer is assumed. Nothing is written without changes.
     """
-    spark = repaired.sparkSession
-    report = {"mode": mode, "target": target, "changed_cells": int(changed_cells), "written": None}
-    if changed_cells == 0 or mode == "dry_run":
+    if mode not in ("dry_run", "side", "in_place"):
+        raise ValueError(f"unknown publish mode {mode!r}")
+    report = {"mode": mode, "target": target, "changes": int(changes), "written": None, "backup": None}
+    if changes == 0 or mode == "dry_run":
         return report
     if mode == "side":
-        out = target + ".repaired"
-        repaired.write.mode("overwrite").parquet(out)
-        report["written"] = out
-        return report
-    if mode != "in_place":
-        raise ValueError(f"unknown publish mode {mode!r}")
+        repaired.write.mode("overwrite").parquet(f"{target}.repaired")
+        return report | {"written": f"{target}.repaired"}
     tag = uuid.uuid4().hex[:12]
-    spark.read.parquet(target).write.mode("overwrite").parquet(f"{target}.bak-{tag}")
-    staging = f"{target}.staging-{tag}"
-    repaired.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    report["written"] = target
-    report["backup"] = f"{target}.bak-{tag}"
-    return report
+    staging, backup = f"{target}.staging-{tag}", f"{target}.bak-{tag}"
+    repaired.write.parquet(staging)
+    _move(repaired.sparkSession, target, backup)
+    _move(repaired.sparkSession, staging, target)
+    return report | {"written": target, "backup": backup}
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")

@@ -62,6 +62,10 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("payload_id", "series", "ts", "value", "fetched_at")
 
 
+LEVELS = "sensor string, ts timestamp, percent double"
+LIVE = f"{LEVELS}, temp_c double, row_id bigint, fetched_at timestamp, payload_id bigint, origin string, day date"
+
+
 def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, clean_path: str, checkpoint: str, schema,
                       stored: DataFrame, as_of: str, window_days: float = 14, tz: str = BERLIN,
                       available_now: bool = True, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
@@ -87,7 +91,7 @@ def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, clean_pa
         levels = stored.select("sensor", "ts", "percent", "temp_c", "row_id", F.lit(None).cast("timestamp").alias("fetched_at"),
                                F.lit(None).cast("long").alias("payload_id"), F.lit("existing").alias("origin"), day)
         _overwrite_days(_newest(levels), raw_path)
-        _overwrite_days(clean(spark.read.parquet(raw_path)), clean_path)
+        _overwrite_days(clean(spark.read.schema(LIVE).parquet(raw_path)), clean_path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -95,10 +99,10 @@ def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, clean_pa
                                              "fetched_at", "payload_id", F.lit("incoming").alias("origin"), day)
         pages = materialize(pages)
         touched = materialize(pages.select("day").distinct())
-        earlier = session.read.parquet(raw_path).join(touched, "day", "left_semi")
+        earlier = session.read.schema(LIVE).parquet(raw_path).join(touched, "day", "left_semi")
         _overwrite_days(_newest(earlier.unionByName(pages)), raw_path)
         # One more day on either side shows the blocks that reach into the days to clean.
-        series = materialize(session.read.parquet(raw_path).join(around(touched, 2), "day", "left_semi"))
+        series = materialize(session.read.schema(LIVE).parquet(raw_path).join(around(touched, 2), "day", "left_semi"))
         days = materialize(around(touched, 1).join(series.select("day"), "day", "left_semi"))
         kept = materialize(clean(series).join(days, "day", "left_semi"))
         # A day that lost all its points keeps a row without an instant, which replaces what it held before.
@@ -129,7 +133,7 @@ def _overwrite_days(rows: DataFrame, path: str) -> None:
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """The cleaned live series: (sensor, ts, percent)."""
-    return spark.read.parquet(path).where(F.col("ts").isNotNull()).select("sensor", "ts", "percent")
+    return spark.read.schema(LEVELS).parquet(path).where(F.col("ts").isNotNull())
 
 
 POINTS = "sensor string, ts timestamp, percent double, row_id bigint, day date, batch bigint"
