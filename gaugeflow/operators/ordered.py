@@ -12,6 +12,7 @@ The helpers here split each series into time chunks, run the window per
   chunks, for sliding windows such as a 24 h median or a 6.5 h range maximum.
 * :func:`nearest_within` - as-of join within a tolerance on both sides, as a
   bucketed equi-join instead of a window over the whole series.
+* :func:`exact_percentiles` - percentiles of groups that no task holds whole.
 
 All of them are exact; the chunk length only trades parallelism against the
 size of the per-chunk edge table.
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import col_of, epoch_seconds
+from gaugeflow.session import materialize
 
 DAY = 86_400
 WEEK = 7 * DAY
@@ -186,3 +188,34 @@ def nearest_within(
     best = best.select(*keys, left_t, F.col("_nw_m")[right_t].alias(matched_t),
                        *[F.col("_nw_m")[c].alias(c) for c in right_cols])
     return left.join(best, [*keys, left_t], "left")
+
+
+def exact_percentiles(values: DataFrame, keys: Sequence[str], value_col: str, wanted: Sequence[float],
+                      width: float) -> DataFrame:
+    """Percentiles with linear interpolation of groups of any size: keys, ``n`` and the array ``percentiles``.
+
+    Equal values are counted first. The counts are added up over bands of ``width``, and only the bands in which
+    a wanted rank lies are put in order, so no task holds the values of a whole group. NULL values don't count.
+    """
+    keys, value = list(keys), F.col(value_col)
+    counts = values.where(value.isNotNull()).groupBy(*keys, value.alias("_v")).agg(F.count("*").alias("_c"))
+    counts = materialize(counts.withColumn("_band", F.floor(F.col("_v") / width)))
+    group = Window.partitionBy(*keys)
+    bands = counts.groupBy(*keys, "_band").agg(F.sum("_c").alias("_in")).select(
+        "*", F.sum("_in").over(group).alias("n"), F.sum("_in").over(group.orderBy("_band")).alias("_upto"))
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in wanted]
+    ranks = [rank for at in places for rank in (F.floor(at), F.ceil(at))]
+    hit = F.exists(F.array(*ranks), lambda r: (r >= F.col("_upto") - F.col("_in")) & (r < F.col("_upto")))
+    bands = bands.where(hit).select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_band").alias("_at"), "n",
+                                    (F.col("_upto") - F.col("_in")).alias("_before"))
+    same = F.col("_band") == F.col("_at")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*keys, "_band").orderBy("_v"))
+    found = counts.join(bands, same).withColumn("_upto", upto).groupBy(*keys, "n").agg(
+        *[F.min(F.when(F.col("_upto") > rank, F.col("_v"))).alias(f"_r{i}") for i, rank in enumerate(ranks)])
+    results = []
+    for i, at in enumerate(places):
+        low, high = F.col(f"_r{2 * i}"), F.col(f"_r{2 * i + 1}")
+        results.append(F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high))
+    return found.select(*keys, "n", F.array(*results).alias("percentiles"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.ordered import DAY, WEEK, neighbours, with_context
+from gaugeflow.operators.ordered import DAY, WEEK, exact_percentiles, neighbours, with_context
 
 
 def grid_bounds(clean: DataFrame, key: str = "series", align_seconds: int = 3600) -> DataFrame:
@@ -99,10 +99,9 @@ def ratio_ahead(gridded: DataFrame, horizons_h=(24, 72), key: str = "series") ->
 def ratio_climatology(gridded: DataFrame, horizons_h=(24, 72), key: str = "series") -> DataFrame:
     """10th, 50th and 90th percentile of the flow ratio per series and horizon."""
     r = ratio_ahead(gridded, horizons_h, key)
-    p = F.percentile("ratio", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)))
-    return r.groupBy(key, "h").agg(F.count("*").alias("n"), p.alias("_p")).select(
-        key, F.col("h").cast("int").alias("h"), "n",
-        F.col("_p")[0].alias("p10"), F.col("_p")[1].alias("p50"), F.col("_p")[2].alias("p90"))
+    p = F.col("percentiles")
+    return exact_percentiles(r, [key, "h"], "ratio", [0.1, 0.5, 0.9], width=0.01).select(
+        key, F.col("h").cast("int").alias("h"), "n", p[0].alias("p10"), p[1].alias("p50"), p[2].alias("p90"))
 
 
 def grid_value_at(gridded: DataFrame, key: str = "series") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import BERLIN, canonical_minute, epoch_seconds, instant_to_local
-from gaugeflow.operators.ordered import neighbours
+from gaugeflow.operators.ordered import exact_percentiles, neighbours
 
 
 def keyed_levels(log: DataFrame, tz: str = BERLIN, time_col: str = "time") -> DataFrame:
@@ -124,5 +124,5 @@ def step_percentile(points: DataFrame, p: float = 0.999, key: str = "sensor",
                     value_col: str = "percent") -> DataFrame:
     """Exact percentile (linear interpolation) of the absolute step per key."""
     steps = step_changes(points, key, value_col)
-    return steps.groupBy(key).agg(
-        F.count("step").alias("n_steps"), F.percentile("step", F.lit(p)).alias("p999"))
+    found = exact_percentiles(steps, [key], "step", [p], width=1.0)
+    return found.select(key, F.col("n").alias("n_steps"), F.col("percentiles")[0].alias("p999"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from gaugeflow.functions.clock import BERLIN, canonical_minute, local_to_instant, round_half_up_minute
 from gaugeflow.operators import despike, sensor
-from gaugeflow.operators.repair import fill_from_archive, weather_columns
+from gaugeflow.operators.repair import fill_from_archive, repaired_snapshots, weather_columns
 from gaugeflow.operators.snapshot import layout
 from gaugeflow.plans.sensor_jobs import numbered_lines
 from gaugeflow.session import materialize, use_utc
@@ -144,20 +144,26 @@ def export_ordered(spark: SparkSession, root: str, out: str | None = None, tz: s
 
 
 def publish_repair(spark: SparkSession, root: str, mode: str = "side", target: str | None = None,
-                   tz: str = BERLIN) -> DataFrame:
-    """Publish the weather repair of the snapshot table (dry run, side table or
-    in place with a backup); nothing is written when no cell changed. Returns
-    a one-row report."""
+                   tz: str = BERLIN, part: str = "weather") -> DataFrame:
+    """Publish the repair of the snapshot table's ``weather`` or ``gauges`` (dry run, side table or in place with
+    a backup); nothing is written without changes. Returns a one-row report, in which an added row counts as
+    one changed cell."""
     use_utc(spark)
     snaps = load(spark, root, "snapshots")
     cols = layout(load(spark, root, "column_map"))
-    filled = fill_from_archive(snaps, load(spark, root, "forecasts"), cols, tz)
-    flags = [c.name + "__filled" for c, _, _ in weather_columns(cols, set(snaps.columns))]
-    changed = filled.select(sum((F.col(f).cast("int") for f in flags), F.lit(0)).alias("n")).agg(F.sum("n")).first()[0]
+    if part == "gauges":
+        repaired = repaired_snapshots(snaps, materialize(dc.gauge_history(load(spark, root, "payloads"))), cols, tz)
+    elif part == "weather":
+        filled = fill_from_archive(snaps, load(spark, root, "forecasts"), cols, tz)
+        flags = [c.name + "__filled" for c, _, _ in weather_columns(cols, set(snaps.columns))]
+        repaired = filled.withColumn("changes", sum((F.col(f).cast("int") for f in flags), F.lit(0))).drop(*flags)
+    else:
+        raise ValueError(f"unknown part {part!r}")
+    repaired = materialize(repaired)
     if target is None:
         target = files.scratch_folder(spark, "snapshots")
         snaps.write.parquet(target)
-    report = files.publish(filled.drop(*flags), int(changed or 0), target, mode)
+    report = files.publish(repaired.drop("changes"), repaired.agg(F.sum("changes")).first()[0] or 0, target, mode)
     return spark.createDataFrame(
         [(report["mode"], report["target"], report["changes"], report["written"])],
         "mode string, target string, changed_cells long, written string")

@@ -1,10 +1,12 @@
 """The chunked ordered scans equal plain windows whatever the chunk length."""
 
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.ordered import carry_last, carry_next, neighbours, nearest_within
+from gaugeflow.operators.ordered import carry_last, carry_next, exact_percentiles, neighbours, nearest_within
 from gaugeflow.plans import sensor_jobs
 
 
@@ -39,3 +41,13 @@ def test_nearest_within_equals_brute_force(spark, data_root):
                  if abs((x - t).total_seconds()) <= 480]
         best = min(cands) if cands else None
         assert (rt, v) == ((best[2], best[3]) if best else (None, None))
+
+
+def test_percentiles_equal_the_built_in_ones(spark):
+    rng = random.Random(3)
+    rows = [(k, rng.choice([-1.0, 0.0, 0.5, rng.gauss(0, 3)])) for k, n in [("a", 999), ("b", 2), ("c", 1), (None, 10)] for _ in range(n)]
+    df = spark.createDataFrame([*rows, ("a", None)], "k string, v double")
+    wanted = [0.0, 0.1, 0.5, 0.999, 1.0]
+    got = exact_percentiles(df, ["k"], "v", wanted, width=0.7)
+    want = df.groupBy("k").agg(F.count("v").alias("n"), F.percentile("v", F.array(*map(F.lit, wanted))).alias("p"))
+    assert {r.k: (r.n, pytest.approx(r.percentiles)) for r in got.collect()} == {r.k: (r.n, r.p) for r in want.collect()}

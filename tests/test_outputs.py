@@ -84,3 +84,18 @@ def test_live_merge_writes_series_slots_and_report(spark, data_root, tmp_path):
         texts = [r.value for r in spark.read.text(f"{out}/{name}").collect()]
         assert {json.loads(x)["sensor"] for x in texts} <= {r.sensor for r in got.select("sensor").distinct().collect()}
         assert texts
+
+
+def test_gauge_repair_in_place_needs_no_second_run(spark, data_root, tmp_path):
+    root, target = f"{data_root}/sf0.01", str(tmp_path / "snapshots.parquet")
+    before = spark.read.parquet(f"{root}/snapshots.parquet")
+    before.write.parquet(target)
+    report = io_jobs.publish_repair(spark, root, "in_place", target, part="gauges").first()
+    audit = snapshot_jobs.change_audit(spark, root).where("column_name = '*'").first()
+    assert report.changed_cells == audit.filled + audit.inserted > 0
+    after = spark.read.parquet(target)
+    assert after.columns == before.columns and after.count() == before.count() + audit.inserted
+    for name in ("payloads", "column_map"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    again = io_jobs.publish_repair(spark, str(tmp_path), "dry_run", target, part="gauges").first()
+    assert again.changed_cells == 0
