@@ -6,14 +6,14 @@ Each seed is matched with the first document that has it, not with all others, s
 passage in thousands of documents costs as many matches, not their square.
 
 Matches of two documents that follow each other in both are chained. A chain's score
-is the text it covers less the gaps it leaps; a Fenwick tree over places in the first
-document finds the best chain to continue. Comparing the words themselves then gives a
+is the text it covers less the gaps it leaps; of those that end close before a match in
+both documents, it continues the best. Comparing the words themselves then gives a
 passage its exact ends.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,28 +63,27 @@ def _seeds(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
 
 def chain(parts: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
     """Put parts (place, place in the source, length), sorted by place, into chains that rise in both documents."""
-    ends = sorted({s + n for _, s, n in parts})
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(ends) + 1)
+    near: dict[int, deque[tuple[int, float, int]]] = defaultdict(deque)
     score, before = [0.0] * len(parts), [-1] * len(parts)
     waiting = sorted(range(len(parts)), key=lambda i: parts[i][0] + parts[i][2])
     done = 0
     for i, (at, source, length) in enumerate(parts):
         while done < len(waiting) and (j := waiting[done]) < i and parts[j][0] + parts[j][2] <= at:
-            value = (score[j] + GAP_COST * (parts[j][0] + parts[j][1] + 2 * parts[j][2]), j)
-            place = bisect_right(ends, parts[j][1] + parts[j][2])
-            while place < len(tree):
-                tree[place] = max(tree[place], value)
-                place += place & -place
+            end, other = parts[j][0] + parts[j][2], parts[j][1] + parts[j][2]
+            value, ended = score[j] + GAP_COST * (end + other), near[other]
+            while ended and ended[-1][1] <= value:
+                ended.pop()
+            ended.append((end, value, j))
             done += 1
-        best, place = (-np.inf, -1), bisect_right(ends, source)
-        while place:
-            best = max(best, tree[place])
-            place -= place & -place
-        gain = best[0] - GAP_COST * (at + source)
-        j = best[1]
-        if gain > 0 and at - parts[j][0] - parts[j][2] <= LEAP and source - parts[j][1] - parts[j][2] <= LEAP:
-            before[i] = j
-        score[i] = length + max(gain if before[i] >= 0 else 0.0, 0.0)
+        best = (GAP_COST * (at + source), -1)
+        for other in range(source - LEAP, source + 1):
+            if ended := near.get(other):
+                while ended and ended[0][0] < at - LEAP:
+                    ended.popleft()
+                if ended:
+                    best = max(best, ended[0][1:])
+        before[i] = best[1]
+        score[i] = length + best[0] - GAP_COST * (at + source)
     chains: dict[int, list[tuple[int, int, int]]] = {}
     head = list(range(len(parts)))
     for i, part in enumerate(parts):

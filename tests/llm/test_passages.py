@@ -40,3 +40,8 @@ def test_finds_exact_and_changed_passages_with_their_ends(spark):
 def test_chains_rise_in_both_documents():
     parts = [(0, 100, 10), (12, 5, 10), (14, 113, 10), (30, 128, 10), (90, 190, 10)]
     assert chain(parts) == [[parts[0], parts[2], parts[3]], [parts[1]], [parts[4]]]
+
+
+def test_a_far_long_part_does_not_hide_a_near_one():
+    parts = [(0, 0, 1000), (1100, 1100, 20), (1122, 1120, 20), (1144, 1140, 20)]
+    assert chain(parts) == [parts[:1], parts[1:]]
