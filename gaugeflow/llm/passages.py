@@ -3,12 +3,15 @@
 Every document gives seeds: codes of a few words in a row, of which the lowest in each
 stretch is taken, so a shared run of ``SEED + STRETCH - 1`` words always shares a seed.
 Each seed is matched with the first document that has it, not with all others, so a
-passage in thousands of documents costs as many matches, not their square.
-
-Matches of two documents that follow each other in both are chained. A chain's score
-is the text it covers less the gaps it leaps; of those that end close before a match in
-both documents, it continues the best. Comparing the words themselves then gives a
-passage its exact ends.
+passage in thousands of documents costs as many matches, not their square. The seeds of
+a frequent line lead to documents with that line alone. A seed is therefore also matched
+together with the next one, and with all of the ``LONG`` words from it on, each time with
+the first document that has both.
+
+Comparing the words of both documents shows how far each match reaches. Matches that
+follow each other in both are chained. A chain's score is the text it covers less the
+gaps it leaps; of those that end close before a match in both documents, it continues
+the best.
 """
 
 from __future__ import annotations
@@ -21,16 +24,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.words import LOWER, SPANS, Texts, column, lists, packed, per_text, shingles, unpacked, without_spans, words
+from gaugeflow.llm.words import LOWER, SPANS, Texts, column, lists, mix, packed, per_text, shingles, unpacked, without_spans, words
 from gaugeflow.session import materialize
 from gaugeflow.sources.tables import small
 
 SEED, STRETCH = 6, 12
 LEAST = 50  # words of a passage
+LONG = LEAST - STRETCH + 1  # words from the first seed of a passage on that always lie in it
 LEAP = 25  # words that a chain may leap
 GAP_COST = 0.5
 
-CHAINS = "doc bigint, source bigint, parts array<struct<at: int, source_at: int, length: int>>"
+PAIRS = "doc bigint, source bigint, parts array<struct<at: int, source_at: int, length: int>>"
 
 
 def _lowest(code: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -55,10 +59,19 @@ def _seeds(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
     first, code = first[taken], code[taken]
     row = w.row[first]
     place = first - np.searchsorted(w.row, row)
-    # Of a seed that a text repeats at once, as in a line of equal words, the first place is enough.
-    fresh = np.append(True, (code[1:] != code[:-1]) | (row[1:] != row[:-1]))[: len(code)]
-    parts = [pa.array(code[fresh].view(np.int64)), pa.array(place[fresh].astype(np.int32))]
-    return {"seeds": lists(row[fresh], len(texts), pa.StructArray.from_arrays(parts, names=["code", "at"]))}
+    # Codes of what follows a seed; 0 where the text ends before.
+    following, long = np.zeros((2, len(code)), dtype=np.int32)
+    following[:-1] = np.where(row[1:] == row[:-1], (code[1:] >> np.uint64(32)).astype(np.uint32).view(np.int32), 0)
+    whole = np.flatnonzero(np.append(w.row, np.full(LONG, -1))[first + LONG - 1] == row)
+    run = np.zeros(len(whole), dtype=np.uint64)
+    for i in range(LONG):
+        run = mix(run + w.code[first[whole] + i])
+    long[whole] = (run >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    # Of a seed that a text repeats with all that follows, as in a line of equal words, the first place is enough.
+    fresh = np.ones(len(code), dtype=bool)
+    fresh[1:] = np.any([x[1:] != x[:-1] for x in (code, row, following, long)], axis=0)
+    parts = [pa.array(x[fresh]) for x in (code.view(np.int64), place.astype(np.int32), following, long)]
+    return {"seeds": lists(row[fresh], len(texts), pa.StructArray.from_arrays(parts, names=["code", "at", "following", "long"]))}
 
 
 def chain(parts: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
@@ -93,8 +106,8 @@ def chain(parts: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]
     return list(chains.values())
 
 
-def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of matches (doc, source, at, source_at) that come sorted."""
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts that two documents share, from matches (doc, source, at, source_at) sorted by distance and place."""
     held: pa.Table | None = None
 
     def finished(t: pa.Table) -> pa.RecordBatch:
@@ -106,17 +119,10 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part[1:] |= (at[1:] - at[:-1] != other[1:] - other[:-1]) | (at[1:] - at[:-1] > LEAP)
         begin = np.flatnonzero(part)
         last = np.append(begin[1:], len(doc)) - 1
-        length = at[last] + SEED - at[begin]
-        pairs = np.flatnonzero(new[begin])
-        rows = []
-        for a, b in zip(pairs.tolist(), [*pairs[1:].tolist(), len(begin)]):
-            own = list(zip(at[begin[a:b]].tolist(), other[begin[a:b]].tolist(), length[a:b].tolist()))
-            for c in chain(own) if b - a > 1 else [own]:
-                if c[-1][0] + c[-1][2] - c[0][0] >= STRETCH:
-                    parts = [{"at": x, "source_at": y, "length": n} for x, y, n in c]
-                    rows.append({"doc": int(doc[begin[a]]), "source": int(source[begin[a]]), "parts": parts})
-        place = pa.struct([("at", pa.int32()), ("source_at", pa.int32()), ("length", pa.int32())])
-        return pa.RecordBatch.from_pylist(rows, pa.schema([("doc", pa.int64()), ("source", pa.int64()), ("parts", pa.list_(place))]))
+        places = [pa.array(x.astype(np.int32)) for x in (at[begin], other[begin], at[last] + SEED - at[begin])]
+        pair = np.cumsum(new)[begin] - 1
+        parts = lists(pair, int(new.sum()), pa.StructArray.from_arrays(places, names=["at", "source_at", "length"]))
+        return pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(source[new]), parts], names=["doc", "source", "parts"])
 
     for b in batches:
         t = pa.table(b) if held is None else pa.concat_tables([held, pa.table(b)])
@@ -130,34 +136,48 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _reach(a: np.ndarray, b: np.ndarray) -> int:
-    """Over how many words two texts go on alike, a changed word among five alike ones allowed."""
-    n = min(len(a), len(b), 4 * STRETCH)
-    same = a[:n] == b[:n]
-    if same.all():
-        return n
-    reach = int(same.argmin())
-    while reach + 6 <= n and same[reach + 1 : reach + 6].all():
-        rest = same[reach + 1 :]
-        reach += 1 + (len(rest) if rest.all() else int(rest.argmin()))
-    return reach
-
-
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact spans of chains, by the words of both documents."""
+    """Over how many words two texts go on alike, a changed word before five alike ones allowed."""
+    n, size = min(len(a), len(b)), 4 * STRETCH
+    while True:
+        size = min(size, n)
+        unlike = np.append(np.flatnonzero(a[:size] != b[:size]), size)
+        stop = np.flatnonzero(np.diff(unlike) < 6)
+        reach = int(unlike[stop[0]]) if len(stop) else size
+        if size == n or reach + 6 <= size:
+            return reach
+        size *= 8
+
+
+def shared_spans(own: np.ndarray, other: np.ndarray, parts: list[tuple[int, int, int]], least: int) -> list[tuple[int, int]]:
+    """Spans of at least ``least`` words of a document that another has too, from parts sorted by distance and place."""
+    whole: list[tuple[int, int, int]] = []
+    for at, source, length in parts:
+        if whole and whole[-1][0] - whole[-1][1] == at - source and at + length <= whole[-1][0] + whole[-1][2]:
+            continue
+        back = _reach(own[:at][::-1], other[:source][::-1])
+        ahead = _reach(own[at + length :], other[source + length :])
+        whole.append((at - back, source - back, back + length + ahead))
+    if max(x + n for x, _, n in whole) - min(x for x, _, _ in whole) < least:
+        return []
+    if len(whole) == 1:
+        return [(whole[0][0], whole[0][0] + whole[0][2])]
+    # Parts may overlap where words repeat, so a chain can change from one to another at every few words.
+    steps = sorted({(x + i, y + i, min(STRETCH, n - i)) for x, y, n in whole for i in range(0, n, STRETCH)})
+    spans = [(c[0][0], max(x + n for x, _, n in c)) for c in chain(steps)]
+    return [(a, b) for a, b in spans if b - a >= least]
+
+
+def _compared(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The passages of pairs of documents, by the words of both."""
     for batch in batches:
-        doc, start, end = [], [], []
+        found = []
         for r in batch.to_pylist():
             own, other = (np.frombuffer(r[k], dtype=np.uint32) for k in ("own words", "source words"))
-            first, last = r["parts"][0], r["parts"][-1]
-            a, b = first["at"], first["source_at"]
-            x, y = last["at"] + last["length"], last["source_at"] + last["length"]
-            doc.append(r["doc"])
-            start.append(a - _reach(own[:a][::-1], other[:b][::-1]))
-            end.append(x + _reach(own[x:], other[y:]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc, pa.int64()), batch.column("source"), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
-            names=["doc", "source", "start", "end"],
-        )
+            parts = [(p["at"], p["source_at"], p["length"]) for p in r["parts"]]
+            found += [(r["doc"], r["source"], a, b) for a, b in shared_spans(own, other, parts, least)]
+        columns = zip(*found) if found else [[]] * 4
+        types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], names=["doc", "source", "start", "end"])
 
 
 def _joined(spans: Column) -> Column:
@@ -174,6 +194,17 @@ def _joined(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast(SPANS), add)
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """``df`` written out, after which Spark gives back the disk of the shuffles that led to it."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, "false")
+    conf.set(name, "true")
+    try:
+        return materialize(df.select("*"))
+    finally:
+        conf.set(name, before)
+
+
 def repeated_passages(docs: DataFrame, least: int = LEAST, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``doc_id``, ``passages`` (spans of words) and ``sources`` of each document with passages of earlier ones.
 
@@ -183,12 +214,20 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, text: str = "text", k
     rows without a key or text have no passages.
     """
     own = docs.select(column(key).cast("bigint").alias("doc"), column(text).alias("text")).where("doc is not null")
-    seeds = per_text(own, "text", ["doc"], "seeds array<struct<code: bigint, at: int>>", lambda: _seeds)
-    seeds = seeds.select("doc", F.explode("seeds").alias("seed")).select("doc", "seed.*")
-    first = seeds.groupBy("code").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last")).where("last > first.doc")
-    matches = seeds.join(first.select("code", "first"), "code").where("doc != first.doc")
-    matches = matches.select("doc", F.col("first.doc").alias("source"), "at", F.col("first.at").alias("source_at"))
-    chains = materialize(matches.repartition("doc").sortWithinPartitions("doc", "source", "at").mapInArrow(_chained, CHAINS))
+    fields = "seeds array<struct<code: bigint, at: int, following: int, long: int>>"
+    seeds = per_text(own, "text", ["doc"], fields, lambda: _seeds).select("doc", F.explode("seeds").alias("seed")).select("doc", "seed.*")
+
+    def with_first(seeds: DataFrame, code: list[str]) -> DataFrame:
+        """The seeds that several documents have, each with the first of these."""
+        first = seeds.groupBy(*code).agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last")).where("last > first.doc")
+        return seeds.join(first.select(*code, "first"), code)
+
+    shared = _settled(with_first(seeds, ["code"]))
+    longer = shared.select("doc", "at", "code", F.explode(F.array("following", "long")).alias("rest")).where("rest != 0")
+    matches = shared.select("doc", "at", "first").union(with_first(longer, ["code", "rest"]).select("doc", "at", "first"))
+    matches = matches.where("doc != first.doc").select("doc", F.col("first.doc").alias("source"), "at", F.col("first.at").alias("source_at"))
+    ordered = matches.repartition("doc").sortWithinPartitions("doc", "source", F.col("at") - F.col("source_at"), "at")
+    pairs = _settled(ordered.mapInArrow(_gathered, PAIRS))
 
     def coded(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
         w = words(Texts(LOWER[texts.data], texts.offsets))
@@ -196,17 +235,17 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, text: str = "text", k
         ends = np.searchsorted(w.row, np.arange(len(texts) + 1))
         return {"words": pa.array([code[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())}
 
-    needed = materialize(chains.select(F.explode(F.array("doc", "source")).alias("doc")).distinct())
-    bodies = materialize(per_text(own.join(small(needed), "doc"), "text", ["doc"], "words binary", lambda: coded).dropDuplicates(["doc"]))
-    both = chains.join(bodies.select("doc", F.col("words").alias("own words")), "doc").join(
+    needed = materialize(pairs.select(F.explode(F.array("doc", "source")).alias("doc")).distinct())
+    # Both joins below read one shuffle of the bodies, so these are neither made nor kept twice.
+    bodies = per_text(own.join(small(needed), "doc"), "text", ["doc"], "words binary", lambda: coded).dropDuplicates(["doc"])
+    both = pairs.join(bodies.select("doc", F.col("words").alias("own words")), "doc").join(
         bodies.select(F.col("doc").alias("source"), F.col("words").alias("source words")), "source"
     )
     spans = both.select("doc", "source", "parts", "own words", "source words").mapInArrow(
-        _aligned, "doc bigint, source bigint, start int, end int"
+        lambda batches: _compared(batches, least), "doc bigint, source bigint, start int, end int"
     )
     found = spans.groupBy("doc").agg(_joined(F.collect_list(F.struct("start", "end"))).alias("passages"), F.array_sort(F.collect_set("source")).alias("sources"))
-    long = F.filter("passages", lambda x: x["end"] - x["start"] >= least)
-    return found.select(F.col("doc").alias("doc_id"), long.alias("passages"), "sources").where(F.size("passages") > 0)
+    return found.select(F.col("doc").alias("doc_id"), "passages", "sources")
 
 
 def without_repeats(docs: DataFrame, least: int = LEAST, text: str = "text", key: str = "doc_id") -> DataFrame:

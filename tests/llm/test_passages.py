@@ -45,3 +45,34 @@ def test_chains_rise_in_both_documents():
 def test_a_far_long_part_does_not_hide_a_near_one():
     parts = [(0, 0, 1000), (1100, 1100, 20), (1122, 1120, 20), (1144, 1140, 20)]
     assert chain(parts) == [parts[:1], parts[1:]]
+
+
+def test_finds_passages_of_frequent_lines(spark):
+    """The documents are made up for the test."""
+    rng = random.Random(4)
+    docs, spans = {}, {}
+    for _ in range(60):
+        line = prose(rng, rng.randint(3, 12))
+        many = -(-60 // len(line))
+        for times in (1, 2, many, many):
+            before = prose(rng, 30)
+            docs[len(docs)] = before + line * times + prose(rng, 30)
+        spans[len(docs) - 1] = [(30, 30 + many * len(line))]
+    for _ in range(60):
+        lines = [prose(rng, 10) for _ in range(6)]
+        for some in (*([x] for x in lines), lines, lines):
+            docs[len(docs)] = prose(rng, 30) + sum(some, []) + prose(rng, 30)
+        spans[len(docs) - 1] = [(30, 90)]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in docs.items()], "doc_id bigint, text string")
+    found = {r.doc_id: ([(s.start, s.end) for s in r.passages], r.sources) for r in repeated_passages(table).collect()}
+    assert found == {i: (x, [i - 1]) for i, x in spans.items()}
+
+
+def test_short_repeats_of_several_documents_are_no_passage(spark):
+    """The documents are made up for the test."""
+    rng = random.Random(5)
+    a, b = prose(rng, 30), prose(rng, 30)
+    docs = [a + prose(rng, 30), b + prose(rng, 30), a + b, b + prose(rng, 40) + a]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(docs)], "doc_id bigint, text string")
+    assert repeated_passages(table).count() == 0
+    assert without_repeats(table).count() == 4
