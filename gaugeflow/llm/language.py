@@ -84,17 +84,18 @@ def _families(centres: np.ndarray) -> list[list[int]]:
 def fit(texts: DataFrame, sample: int = 6000) -> Model | None:
     """Learn from the columns text and lang; None if no text has a language.
 
-    About ``sample`` texts, equally many of each language and chosen by a hash of the text, are
-    enough for machines of this size. They are all that reaches the driver.
+    About ``sample`` different texts, equally many of each language and chosen by a hash of the
+    text, are enough for machines of this size. They are all that reaches the driver; copies of a
+    text count once.
     """
-    known = texts.where("text is not null and lang is not null")
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = texts.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("code"))
+    counts = {r.lang: r["count"] for r in known.select("lang", "code").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     names = sorted(counts)
     each = sample / len(names)
     share = F.create_map(*[F.lit(x) for k in names for x in (k, min(1.0, each / counts[k]))])
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")])
+    chosen = known.where(F.pmod("code", F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]).dropDuplicates(["lang", "code"])
 
     def seen(t: Texts, _: pa.RecordBatch) -> dict[str, object]:
         return {"profile": pa.array([r.tobytes() for r in profile(t).astype(np.float16)], pa.binary())}

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.llm import language
 from gaugeflow.llm.language import document_languages, fit, with_language
 from gaugeflow.llm.quality import good_documents, learned, quality_scores, scored
 
@@ -35,3 +36,12 @@ def test_odd_texts(spark, some):
     model = learned(texts, labels)
     assert all(0 <= r.score <= 1 for r in scored(odd, model, ["doc_id"]).collect())
     assert good_documents(odd, labels, 0.0).exceptAll(odd).isEmpty()
+
+
+def test_copies_of_a_text_count_once(spark, monkeypatch):
+    """The texts are made up for the test."""
+    sizes, machine = [], language._machine
+    monkeypatch.setattr(language, "_machine", lambda x, *rest: sizes.append(len(x)) or machine(x, *rest))
+    texts = spark.range(80_000).select(F.concat(F.lit("text "), F.col("id") % 16).alias("text"), F.concat(F.lit("l"), F.col("id") % 8).alias("lang"))
+    assert fit(texts).languages == [f"l{i}" for i in range(8)]
+    assert max(sizes) <= 16
