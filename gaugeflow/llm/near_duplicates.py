@@ -110,7 +110,7 @@ def _signed(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
 def perhaps_alike(a: str, b: str, least: float) -> Column:
     """Whether two texts (their ``sketch`` and ``total`` with the suffixes a and b) can be alike enough.
 
-    The signatures' estimate may be a tenth too low, over three standard deviations. The maps give a
+    The signatures' estimate may be 0.15 too low, five standard deviations. The maps give a
     strict bound: every bit in which they differ is a shingle that only one text has.
     """
     x, y = F.col(f"sketch {a}"), F.col(f"sketch {b}")
@@ -123,7 +123,7 @@ def perhaps_alike(a: str, b: str, least: float) -> Column:
         differ = differ + F.bit_count(x[i].bitwiseXOR(y[i]))
     estimate = (1 - unlike / PLACES - 2.0**-BITS) / (1 - 2.0**-BITS)
     both = F.col(f"total {a}") + F.col(f"total {b}")
-    return (estimate >= least - 0.1) & (both - differ >= least * (both + differ))
+    return (estimate >= least - 0.15) & (both - differ >= least * (both + differ))
 
 
 def overlap(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from gaugeflow.llm.near_duplicates import PLACES, bags, near_duplicates, one_of_each, signatures
+from gaugeflow.llm.near_duplicates import BITS, MAP, PLACES, bags, near_duplicates, one_of_each, perhaps_alike, signatures
 from gaugeflow.llm.words import texts_of
 
 
@@ -70,3 +70,11 @@ def test_classes_equal_links_between_all_pairs(spark):
     assert sorted(r.digest for r in kept.collect()) == sorted({top(i) for i in range(len(texts))})
     assert kept.columns == ["digest", "text"]
     assert one_of_each(docs.limit(0)).count() == 0
+
+
+def test_a_low_estimate_does_not_rule_out_alike_texts(spark):
+    """Signatures with 62 of 256 places unlike stand for a similarity of 0.68."""
+    same = [0] * ((PLACES * BITS + MAP) // 64)
+    unlike = [(4**31 - 1) // 3] * 2 + same[2:]
+    row = spark.createDataFrame([(same, 100, unlike, 100)], "`sketch a` array<bigint>, `total a` int, `sketch b` array<bigint>, `total b` int")
+    assert row.where(perhaps_alike("a", "b", 0.8)).count() == 1
