@@ -32,6 +32,7 @@ BANDS, ROWS = 25, 5
 BITS = 2  # of each place kept for estimates
 MAP = 2048  # bits of the map of a text's shingles
 SHINGLE = 5
+PART = 10_000  # texts of a band that one task compares with others
 
 
 def bags(texts: Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,6 +145,20 @@ def overlap(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays(part.columns[:2], names=["a", "b"]).filter(pa.array(alike))
 
 
+def opposite(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two sides (a, b) of texts to compare by band and part, so that each two with different roots in a band meet.
+
+    One of two such texts is always outside the band's largest root. Side a has only those texts,
+    so the many that are linked already are not compared with each other.
+    """
+    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("roots"))
+    mixed = mixed.where("roots > 1").select("band", F.col("most.root").alias("main"), F.ceil(F.col("n") / PART).alias("parts"))
+    rest = placed.join(mixed, "band")
+    outside = rest.where("root != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    return outside.drop("parts", "main"), rest.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per distinct text: ``digest``, the smallest ``doc_id`` that has it, and its ``class_id``.
 
@@ -180,10 +195,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text"
     # Texts that are linked already need no further look at each other; near roots find most of them.
     led = groups(links, rounds=1)
     placed = shared.select("band", "node").join(led, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rest = materialize(placed.join(mixed.select("band"), "band").join(sketches, "node"))
-    left, right = (rest.select("band", *[F.col(c).alias(f"{c} {x}") for c in ("node", "root", "sketch", "total")]) for x in "ab")
-    apart = left.join(right, "band").where((F.col("root a") < F.col("root b")) & perhaps_alike("a", "b", similarity))
+    left, right = (
+        materialize(side.join(sketches, "node")).withColumnsRenamed({c: f"{c} {x}" for c in ("node", "root", "sketch", "total")})
+        for side, x in zip(opposite(placed), "ab")
+    )
+    once = (F.col("root b") == F.col("main")) | (F.col("root a") < F.col("root b"))
+    apart = left.join(right, ["band", "part"]).where(once & perhaps_alike("a", "b", similarity))
     more = checked(materialize(apart.select(F.col("node a").alias("a"), F.col("node b").alias("b")).distinct()))
 
     roots = groups(links.union(more))

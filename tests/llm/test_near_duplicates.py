@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from gaugeflow.llm.near_duplicates import BITS, MAP, PLACES, bags, near_duplicates, one_of_each, perhaps_alike, signatures
+from gaugeflow.llm.near_duplicates import BITS, MAP, PLACES, bags, near_duplicates, one_of_each, opposite, perhaps_alike, signatures
 from gaugeflow.llm.words import texts_of
 
 
@@ -78,3 +78,10 @@ def test_a_low_estimate_does_not_rule_out_alike_texts(spark):
     unlike = [(4**31 - 1) // 3] * 2 + same[2:]
     row = spark.createDataFrame([(same, 100, unlike, 100)], "`sketch a` array<bigint>, `total a` int, `sketch b` array<bigint>, `total b` int")
     assert row.where(perhaps_alike("a", "b", 0.8)).count() == 1
+
+
+def test_linked_texts_of_a_band_are_not_compared_again(spark):
+    placed = spark.range(30_000).selectExpr("7L as band", "id as node", "greatest(id, 29997) as root")
+    left, right = opposite(placed)
+    assert {r.node for r in left.collect()} == {29_998, 29_999}
+    assert left.join(right, ["band", "part"]).count() == 2 * 30_000
