@@ -17,17 +17,19 @@ from __future__ import annotations
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from gaugeflow.llm.near_duplicates import bags
 from gaugeflow.llm.words import Texts, column, mix, packed, per_text, span_codes
 
 PLACES = 128
 RUN = 2  # words of a run
-SLOTS = 1 << 14  # runs share the random numbers of so many slots
-ENTRIES = 4_000  # runs handled at once
+SLOTS = 1 << 12  # runs share the random numbers of so many slots
+ENTRIES = 2_000  # runs handled at once
 
 
 @cache
@@ -37,20 +39,26 @@ def _draws(places: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     r, c = rng.gamma(2, 1, (2, SLOTS, places)).astype(np.float32)
     b = rng.random((SLOTS, places), dtype=np.float32)
     base = np.log(c) - r
-    return r, b, base, np.exp(base + r * b)
+    return r, b, base, _upper(np.exp(base + r * b))
 
 
-def _drawn(code: np.ndarray, weight: np.ndarray, places: int) -> np.ndarray:
-    """Value (upper half) and name (lower half) of what each run offers at each place."""
+def _upper(value: np.ndarray) -> np.ndarray:
+    """Floats above 0, which sort like their bits, as the upper halves of 64-bit numbers."""
+    return value.view(np.uint32).astype(np.uint64) << np.uint64(32)
+
+
+def _drawn(code: np.ndarray, weight: np.ndarray, places: int, space: np.ndarray) -> np.ndarray:
+    """At each place the run of least value: its value (upper half) and its name with its level (lower half)."""
     r, b, base, single = _draws(places)
-    slot = (code % np.uint64(SLOTS)).astype(np.int64)
-    value, name = single[slot], np.repeat((code >> np.uint64(32))[:, None], places, axis=1)
+    slot, name = (code % np.uint64(SLOTS)).astype(np.int64), (code >> np.uint64(32))[:, None]
+    offers = np.take(single, slot, axis=0, out=space[: len(slot)], mode="clip")
     if len(many := np.flatnonzero(weight > 1)):
         at = slot[many]
         level = np.floor(np.log(weight[many]).astype(np.float32)[:, None] / r[at] + b[at])
-        value[many] = np.exp(base[at] + r[at] * (b[at] - level))
-        name[many] ^= mix(level.astype(np.uint64)) >> np.uint64(32)  # level 0, that of all weights of 1, changes nothing
-    return value.view(np.uint32).astype(np.uint64) << np.uint64(32) | name  # floats above 0 sort like their bits
+        # Level 0, that of all weights of 1, leaves the name as it is.
+        offers[many] = _upper(np.exp(base[at] + r[at] * (b[at] - level))) | (mix(level.astype(np.uint64)) >> np.uint64(32))
+    offers ^= name
+    return offers.min(axis=0)
 
 
 def signatures(texts: Texts, places: int = PLACES) -> np.ndarray:
@@ -61,13 +69,13 @@ def signatures(texts: Texts, places: int = PLACES) -> np.ndarray:
     code = np.append(code, mix(span_codes(texts.data, texts.offsets[wordless], texts.offsets[wordless + 1])))
     weight = np.append(weight, np.ones(len(wordless), dtype=weight.dtype))
     order = np.argsort(row, kind="stable")
-    row, code, weight = row[order], code[order], weight[order]
+    code, weight, ends = code[order], weight[order], np.cumsum(np.bincount(row, minlength=len(texts))).tolist()
     least = np.full((len(texts), places), np.iinfo(np.uint64).max)
-    for i in range(0, len(row), ENTRIES):
-        own = row[i : i + ENTRIES]
-        start = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        part = np.minimum.reduceat(_drawn(code[i : i + ENTRIES], weight[i : i + ENTRIES], places), start)
-        least[own[start]] = np.minimum(least[own[start]], part)
+    space = np.empty((ENTRIES, places), dtype=np.uint64)
+    for i, (start, end) in enumerate(zip([0, *ends], ends)):
+        for at in range(start, end, ENTRIES):
+            part = slice(at, min(at + ENTRIES, end))
+            np.minimum(least[i], _drawn(code[part], weight[part], places, space), out=least[i])
     # With the place mixed in, two names that share a byte at one place don't share it at all others.
     drawn = (least & np.uint64(0xFFFFFFFF)) + (np.arange(places, dtype=np.uint64) << np.uint64(32))
     return (mix(drawn) >> np.uint64(56)).astype(np.uint8)
@@ -89,9 +97,12 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     return made.select(*own, F.col("made").alias(name))
 
 
-def likeness(a: Column, b: Column) -> Column:
+@F.pandas_udf(DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """How alike two texts are by their fingerprints, from 0 to 1; null if a fingerprint is."""
-    x, y = F.unhex(a), F.unhex(b)
-    equal = F.size(F.filter(F.sequence(F.lit(1), F.length(x)), lambda i: F.substring(x, i, F.lit(1)) == F.substring(y, i, F.lit(1))))
-    estimate = (equal / F.length(x) - 1 / 256) / (1 - 1 / 256)
-    return F.when(estimate < 0, 0.0).otherwise(estimate)
+    made = pd.Series(np.nan, index=a.index)
+    there = a.notna() & b.notna()
+    if there.any():
+        x, y = (np.frombuffer("".join(side[there]).encode(), dtype=np.uint16).reshape(int(there.sum()), -1) for side in (a, b))
+        made[there] = np.maximum(0, ((x == y).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
+    return made
