@@ -11,12 +11,13 @@ the first document that has both.
 Comparing the words of both documents shows how far each match reaches. Matches that
 follow each other in both are chained. A chain's score is the text it covers less the
 gaps it leaps; of those that end close before a match in both documents, it continues
-the best.
+the best, which a Fenwick tree over the places of the source finds.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from bisect import bisect_left, bisect_right
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -74,29 +75,55 @@ def _seeds(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
     return {"seeds": lists(row[fresh], len(texts), pa.StructArray.from_arrays(parts, names=["code", "at", "following", "long"]))}
 
 
+class _Ends:
+    """A Fenwick tree over places of the source, for the best chain that ends in a range of them.
+
+    Every node holds the chains that end in its places, by rising end in the document and falling value: one that
+    ends earlier and is no better is never needed again. Ends that fall too far behind leave at the front.
+    """
+
+    def __init__(self, places: list[int]):
+        self.places = sorted(set(places))
+        self.nodes: list[deque[tuple[int, float, int]]] = [deque() for _ in range(len(self.places) + 1)]
+        self.single: list[deque[tuple[int, float, int]]] = [deque() for _ in self.nodes]
+
+    def add(self, place: int, end: int, value: float, part: int) -> None:
+        at = leaf = bisect_right(self.places, place)
+        while at < len(self.nodes):
+            for held in (self.nodes[at], self.single[at]) if at == leaf else (self.nodes[at],):
+                while held and held[-1][1] <= value:
+                    held.pop()
+                held.append((end, value, part))
+            at += at & -at
+
+    def best(self, low: int, high: int, since: int) -> tuple[float, int] | None:
+        """Value and part of the best chain that ends at ``low`` to ``high``, and in the document at ``since`` or later."""
+        first, at, found = bisect_left(self.places, low), bisect_right(self.places, high), None
+        while at > first:
+            below = at - (at & -at)
+            held = self.nodes[at] if below >= first else self.single[at]
+            while held and held[0][0] < since:
+                held.popleft()
+            if held and (found is None or held[0][1:] > found):
+                found = held[0][1:]
+            at = below if below >= first else at - 1
+        return found
+
+
 def chain(parts: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
     """Put parts (place, place in the source, length), sorted by place, into chains that rise in both documents."""
-    near: dict[int, deque[tuple[int, float, int]]] = defaultdict(deque)
+    ends = _Ends([source + length for _, source, length in parts])
     score, before = [0.0] * len(parts), [-1] * len(parts)
     waiting = sorted(range(len(parts)), key=lambda i: parts[i][0] + parts[i][2])
     done = 0
     for i, (at, source, length) in enumerate(parts):
         while done < len(waiting) and (j := waiting[done]) < i and parts[j][0] + parts[j][2] <= at:
             end, other = parts[j][0] + parts[j][2], parts[j][1] + parts[j][2]
-            value, ended = score[j] + GAP_COST * (end + other), near[other]
-            while ended and ended[-1][1] <= value:
-                ended.pop()
-            ended.append((end, value, j))
+            ends.add(other, end, score[j] + GAP_COST * (end + other), j)
             done += 1
-        best = (GAP_COST * (at + source), -1)
-        for other in range(source - LEAP, source + 1):
-            if ended := near.get(other):
-                while ended and ended[0][0] < at - LEAP:
-                    ended.popleft()
-                if ended:
-                    best = max(best, ended[0][1:])
-        before[i] = best[1]
-        score[i] = length + best[0] - GAP_COST * (at + source)
+        alone = (GAP_COST * (at + source), -1)
+        value, before[i] = max(alone, ends.best(source - LEAP, source, at - LEAP) or alone)
+        score[i] = length + value - GAP_COST * (at + source)
     chains: dict[int, list[tuple[int, int, int]]] = {}
     head = list(range(len(parts)))
     for i, part in enumerate(parts):

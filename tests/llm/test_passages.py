@@ -1,6 +1,7 @@
 import random
+import re
 
-from gaugeflow.llm.passages import chain, repeated_passages, without_repeats
+from gaugeflow.llm.passages import GAP_COST, LEAP, chain, repeated_passages, without_repeats
 
 
 def prose(rng, n):
@@ -47,6 +48,41 @@ def test_a_far_long_part_does_not_hide_a_near_one():
     assert chain(parts) == [parts[:1], parts[1:]]
 
 
+def test_chains_have_the_best_scores():
+    """Every part continues the best chain that a plain search over all earlier parts finds."""
+    rng = random.Random(9)
+    for _ in range(300):
+        span = rng.choice([30, 100, 400])
+        parts = sorted((rng.randrange(span), rng.randrange(span), rng.randint(1, 15)) for _ in range(rng.randint(1, 40)))
+        score = []
+        for i, (at, source, length) in enumerate(parts):
+            gaps = [(score[j], at - x - n + source - y - n) for j, (x, y, n) in enumerate(parts[:i]) if 0 <= at - x - n <= LEAP and 0 <= source - y - n <= LEAP]
+            score.append(length + max([0, *(s - GAP_COST * g for s, g in gaps)]))
+        chains = chain(parts)
+        assert sorted(p for c in chains for p in c) == parts
+        best = 0
+        for c in chains:
+            # A chain may fork; its best branch scores no less than any plain one.
+            at = {}
+            for x, y, n in c:
+                ways = [v - GAP_COST * (x - a + y - b) for (a, b), v in at.items() if 0 <= x - a <= LEAP and 0 <= y - b <= LEAP]
+                at[x + n, y + n] = max(at.get((x + n, y + n), 0), n + max([0, *ways]))
+            best = max(best, *at.values())
+        assert best == max(score)
+
+
+def test_exact_passages_equal_a_plain_search(spark, data_root):
+    """Every document that shares 50 words in a row with an earlier one has them in its passages."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    passages = {r.doc_id: [(s.start, s.end) for s in r.passages] for r in repeated_passages(docs).collect()}
+    seen = {}
+    for r in docs.orderBy("doc_id").collect():
+        words = re.findall("[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r.text or ""))
+        for i in range(len(words) - 49):
+            if seen.setdefault(hash(tuple(words[i : i + 50])), r.doc_id) != r.doc_id:
+                assert any(a <= i and i + 50 <= b for a, b in passages.get(r.doc_id, [])), (r.doc_id, i)
+
+
 def test_finds_passages_of_frequent_lines(spark):
     """The documents are made up for the test."""
     rng = random.Random(4)
