@@ -31,7 +31,7 @@ from gaugeflow.session import materialize
 
 SIZE = 2048
 END = 0
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000  # of which a task remembers the ids
 
 
 def _byte_letters() -> dict[int, str]:

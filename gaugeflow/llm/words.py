@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 SLICE_ROWS = 4_000
 
 #: Name of the text among the columns that a function given to ``per_text`` sees.
@@ -78,7 +78,9 @@ def _power_table(base: np.uint64, n: int) -> np.ndarray:
     if table is None or len(table) < n:
         steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
         steps[0] = 1
-        table = _powers[str(base)] = np.multiply.accumulate(steps)
+        table = np.multiply.accumulate(steps)
+        if n <= SLICE_BYTES + 1:  # tables for longer texts are not kept
+            _powers[str(base)] = table
     return table[:n]
 
 
