@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -28,12 +28,12 @@ STATUS_AS_OF = "2026-05-01T00:00:00Z"
 
 def merge_pages(stored: DataFrame, pages: DataFrame) -> DataFrame:
     """Per (sensor, minute): any page beats stored rows; among pages the latest
-    fetch, then the largest payload id, wins; among stored rows the smallest
-    row id. ``stored`` is keyed sensor_log rows; ``pages`` is (sensor, ts,
-    percent, temp_c, fetched_at, payload_id). Output (sensor, ts, percent,
-    temp_c, origin)."""
-    inc_rank = F.struct(F.unix_micros("fetched_at").alias("f"), F.col("payload_id").alias("p"))
-    ex_rank = F.struct(F.lit(0).cast("long").alias("f"), (-F.col("row_id")).alias("p"))
+    fetch, then the largest payload id, then the last position wins; among
+    stored rows the smallest row id. ``stored`` is keyed sensor_log rows;
+    ``pages`` is (sensor, ts, percent, temp_c, fetched_at, payload_id, pos).
+    Output (sensor, ts, percent, temp_c, origin)."""
+    inc_rank = F.struct(F.unix_micros("fetched_at").alias("f"), F.col("payload_id").alias("p"), F.col("pos").alias("i"))
+    ex_rank = F.struct(F.lit(0).cast("long").alias("f"), (-F.col("row_id")).alias("p"), F.lit(0).alias("i"))
     return sensor.upsert(stored, pages, ["sensor", "ts"], ["percent", "temp_c"], ex_rank, inc_rank)
 
 
@@ -42,22 +42,23 @@ def live_pages(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     pts = dc.chart_series(payloads, tz)
     return pts.select(
         "sensor", round_half_up_minute(local_to_instant("ts", tz)).alias("ts"), "percent", "temp_c",
-        "fetched_at", "payload_id").where(F.col("percent").isNotNull())
+        "fetched_at", "payload_id", "pos").where(F.col("percent").isNotNull())
 
 
-def sensor_live_merge_frames(payloads: DataFrame, log: DataFrame, as_of: str = STATUS_AS_OF,
-                             window_days: float | None = 14, tz: str = BERLIN) -> tuple[DataFrame, DataFrame]:
-    """(merged, removed): the live series merged with fetched chart pages, and
-    the false-level block points removed from it (only within the last
-    ``window_days`` before ``as_of``; ``None`` cleans everything)."""
+def recent(as_of: str, window_days: float | None) -> Column:
+    """Whether ``ts`` lies in the last ``window_days`` before ``as_of`` or later; with None every time does."""
+    if window_days is None:
+        return F.lit(True)
+    return F.col("ts") >= F.timestamp_seconds(F.unix_seconds(F.lit(as_of).cast("timestamp")) - int(window_days * 86400))
+
+
+def sensor_live_merge_frames(payloads: DataFrame, log: DataFrame, tz: str = BERLIN) -> tuple[DataFrame, DataFrame]:
+    """(merged, false levels): the live series merged with fetched chart pages, and
+    the points of false-level blocks in all of its history."""
     stored = sensor.keyed_levels(log.where(F.col("source") == "live"), tz)
     # Written once: the block search reads the merged series in several branches.
     merged = materialize(merge_pages(stored, live_pages(payloads, tz)))
-    only_after = None
-    if window_days is not None:
-        only_after = F.timestamp_seconds(F.unix_seconds(F.lit(as_of).cast("timestamp")) - int(window_days * 86400))
-    removed = despike.despike_blocks(merged.select("sensor", "ts", "percent"), only_after=only_after)
-    return merged, removed
+    return merged, materialize(despike.despike_blocks(merged.select("sensor", "ts", "percent")))
 
 
 def write_series(points: DataFrame, out: str, tz: str = BERLIN) -> None:
@@ -67,14 +68,32 @@ def write_series(points: DataFrame, out: str, tz: str = BERLIN) -> None:
     files.write_slot_summary(sensor.last_usable_slot(runs), os.path.join(out, "last_usable_slot"), tz)
 
 
-def merge_report(stored: DataFrame, merged: DataFrame, removed: DataFrame) -> DataFrame:
-    """Per sensor: points that the merge added, stored points that it replaced, and points removed as false levels."""
-    before = stored.select("sensor", "ts").distinct().withColumn("known", F.lit(True))
-    gone = removed.select("sensor", "ts").withColumn("gone", F.lit(True))
-    fetched = F.col("origin") == "incoming"
-    return merged.join(before, ["sensor", "ts"], "left").join(gone, ["sensor", "ts"], "left").groupBy("sensor").agg(
-        F.count_if(fetched & F.col("known").isNull()).alias("added"),
-        F.count_if(fetched & F.col("known").isNotNull()).alias("replaced"), F.count("gone").alias("removed"))
+MEASURES = ("percent", "temp_c")
+
+
+def merge_report(log: DataFrame, payloads: DataFrame, false_levels: DataFrame, as_of: str = STATUS_AS_OF,
+                 window_days: float | None = 14, tz: str = BERLIN) -> DataFrame:
+    """What merging fetched chart pages changes per sensor and measure (level and temperature, each without its own
+    NULLs): minutes stored, incoming, added and replaced, points removed as false levels within the window and in all
+    history, and points left. Temperatures are never removed."""
+    def minutes(rows: DataFrame, ts: Column, side: str) -> DataFrame:
+        cells = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES]))
+        known = rows.select("sensor", ts.alias("ts"), cells).where("ts is not null and value is not null")
+        return known.select("sensor", "measure", "ts", F.lit(side).alias("side"))
+
+    stored = minutes(log.where("source = 'live'"), canonical_minute("time", tz), "stored")
+    pages = minutes(dc.chart_series(payloads, tz), round_half_up_minute(local_to_instant("ts", tz)), "incoming")
+    both = stored.union(pages).groupBy("sensor", "measure", "ts").agg(
+        F.bool_or(F.col("side") == "stored").alias("old"), F.bool_or(F.col("side") == "incoming").alias("new"))
+    counts = both.groupBy("sensor", "measure").agg(
+        F.count_if("old").alias("n_stored"), F.count_if("new").alias("n_incoming"),
+        F.count_if(~F.col("old")).alias("n_added"), F.count_if(F.col("old") & F.col("new")).alias("n_replaced"))
+    gone = false_levels.groupBy("sensor").agg(F.count_if(recent(as_of, window_days)).alias("n_removed"), F.count("*").alias("n_removed_full"))
+    gone = gone.withColumn("measure", F.lit("percent"))
+    removed, full = (F.coalesce(c, F.lit(0)) for c in ("n_removed", "n_removed_full"))
+    return counts.join(gone, ["sensor", "measure"], "left").select(
+        "sensor", "measure", "n_stored", "n_incoming", "n_added", "n_replaced", removed.alias("n_removed"),
+        full.alias("n_removed_full"), (F.col("n_stored") + F.col("n_added") - removed).alias("n_left"))
 
 
 def sensor_live_merge(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF, tz: str = BERLIN,
@@ -87,16 +106,24 @@ def sensor_live_merge(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF,
     """
     use_utc(spark)
     out = out or files.scratch_folder(spark, "live-merge")
-    log = load(spark, root, "sensor_log")
-    merged, removed = sensor_live_merge_frames(load(spark, root, "payloads"), log, as_of, window_days, tz)
-    removed = materialize(removed)
+    log, payloads = load(spark, root, "sensor_log"), load(spark, root, "payloads")
+    merged, false_levels = sensor_live_merge_frames(payloads, log, tz)
+    removed = false_levels.where(recent(as_of, window_days))
     clean = materialize(despike.remove_blocks(merged.select("sensor", "ts", "percent"), removed))
     write_series(clean, out, tz)
-    stored = sensor.keyed_levels(log.where(F.col("source") == "live"), tz)
-    merge_report(stored, merged, removed).coalesce(1).write.mode("overwrite").json(os.path.join(out, "report"))
+    report = merge_report(log, payloads, false_levels, as_of, window_days, tz)
+    report.coalesce(1).write.mode("overwrite").json(os.path.join(out, "report"))
     return clean
 
 
+def live_merge_report(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF, tz: str = BERLIN) -> DataFrame:
+    """What merging the fetched chart pages changes per sensor and measure, without writing the series."""
+    use_utc(spark)
+    log, payloads = load(spark, root, "sensor_log"), load(spark, root, "payloads")
+    _, false_levels = sensor_live_merge_frames(payloads, log, tz)
+    return merge_report(log, payloads, false_levels, as_of, tz=tz)
+
+
 def upload_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     """Uploaded documents as points, point spikes dropped within each upload in
     document order: (sensor, ts, percent, fetched_at, payload_id, pos)."""
@@ -107,12 +134,45 @@ def upload_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     return despike.despike_points(pts, ["payload_id"], order="pos", chunk=F.lit(0))
 
 
-def import_report(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
-    """Per uploaded document: the form it was read in (null: it failed), its points, and those with a time and a level."""
-    points = dc.any_format_points(payloads, tz)
+def import_report(payloads: DataFrame, stored: DataFrame, kept: DataFrame, tz: str = BERLIN) -> DataFrame:
+    """What each uploaded document brought, or why it failed: (payload_id, sensor, form, reason, n_read, n_unusable,
+    n_spikes, n_added, n_replaced).
+
+    ``stored`` holds the minutes (sensor, ts) known before, ``kept`` the uploads' points without spikes. Every new
+    minute is credited to the earliest upload that has it, by one aggregate over all uploads.
+    """
+    documents = dc.decoded_uploads(payloads, tz).select(
+        "payload_id", F.get(F.split("source", "/"), 1).alias("sensor"), F.col("_c.form").cast("int").alias("form"),
+        F.when(F.col("_c").isNull(), "no data").alias("reason"))
     good = F.col("percent").isNotNull() & canonical_minute("time", tz).isNotNull()
-    return points.groupBy("payload_id", "source").agg(
-        F.max("form").alias("form"), F.count("form").alias("points"), F.count_if(F.col("form").isNotNull() & good).alias("usable"))
+    read = dc.any_format_points(payloads, tz).where("form is not null").groupBy("payload_id").agg(
+        F.count("*").alias("n_read"), F.count_if(~good).alias("n_unusable"))
+    minutes = kept.groupBy("payload_id", "fetched_at", "sensor", "ts").agg(F.count("*").alias("n"))
+    own = minutes.groupBy("payload_id").agg(F.sum("n").alias("n_kept"), F.count("*").alias("n_minutes"))
+    earliest = minutes.groupBy("sensor", "ts").agg(F.min(F.struct("fetched_at", "payload_id"))["payload_id"].alias("payload_id"))
+    added = earliest.join(stored.select("sensor", "ts"), ["sensor", "ts"], "left_anti").groupBy("payload_id").agg(F.count("*").alias("n_added"))
+    joined = documents
+    for part in (read, own, added):
+        joined = joined.join(part, "payload_id", "left")
+    joined = joined.fillna(0, ["n_read", "n_unusable", "n_kept", "n_minutes", "n_added"])
+    return joined.select(
+        "payload_id", "sensor", "form", "reason", "n_read", "n_unusable",
+        (F.col("n_read") - F.col("n_unusable") - F.col("n_kept")).alias("n_spikes"), "n_added",
+        (F.col("n_minutes") - F.col("n_added")).alias("n_replaced"))
+
+
+def _imported(spark: SparkSession, root: str, tz: str, out: str | None) -> tuple[DataFrame, DataFrame]:
+    """The merged manual series and the report on its uploads, after writing both under ``out``."""
+    use_utc(spark)
+    out = out or files.scratch_folder(spark, "file-import")
+    log, payloads = load(spark, root, "sensor_log"), load(spark, root, "payloads")
+    stored = sensor.keyed_levels(log.where(F.col("source").startswith("upload:")), tz)
+    # Written once: the merge and the report read the points.
+    points = materialize(upload_points(payloads, tz))
+    merged = materialize(merge_pages(stored, points.withColumn("temp_c", F.lit(None).cast("double"))).select("sensor", "ts", "percent"))
+    write_series(merged, out, tz)
+    import_report(payloads, stored, points, tz).write.mode("overwrite").parquet(os.path.join(out, "report"))
+    return merged, spark.read.parquet(os.path.join(out, "report"))
 
 
 def sensor_file_import(spark: SparkSession, root: str, tz: str = BERLIN, out: str | None = None) -> DataFrame:
@@ -120,15 +180,12 @@ def sensor_file_import(spark: SparkSession, root: str, tz: str = BERLIN, out: st
 
     The series, last usable slots and a report on every document are written under ``out``.
     """
-    use_utc(spark)
-    out = out or files.scratch_folder(spark, "file-import")
-    log, payloads = load(spark, root, "sensor_log"), load(spark, root, "payloads")
-    stored = sensor.keyed_levels(log.where(F.col("source").startswith("upload:")), tz)
-    pages = upload_points(payloads, tz).withColumn("temp_c", F.lit(None).cast("double"))
-    merged = materialize(merge_pages(stored, pages).select("sensor", "ts", "percent"))
-    write_series(merged, out, tz)
-    import_report(payloads, tz).write.mode("overwrite").json(os.path.join(out, "report"))
-    return merged
+    return _imported(spark, root, tz, out)[0]
+
+
+def file_import_report(spark: SparkSession, root: str, tz: str = BERLIN, out: str | None = None) -> DataFrame:
+    """The import of :func:`sensor_file_import`, of which this returns the report on every document."""
+    return _imported(spark, root, tz, out)[1]
 
 
 def export_ordered(spark: SparkSession, root: str, out: str | None = None, tz: str = BERLIN) -> DataFrame:

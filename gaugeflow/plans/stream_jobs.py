@@ -31,6 +31,18 @@ def stream_ingest(spark: SparkSession, root: str, base: str | None = None) -> Da
     return sj.read_ingested(spark, sink)
 
 
+def stream_ingest_rejects(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Rejected cells of each gauge page, counted once while the landed payloads stream in."""
+    use_utc(spark)
+    base = base or scratch_folder(spark, "stream-rejects")
+    payloads = load(spark, root, "payloads")
+    landing = os.path.join(base, "landing")
+    sj.land_in_batches(payloads, landing, "fetched_at")
+    sink, ckpt = sj.sink_folder(base, "rejects")
+    sj.ingest_rejects(spark, landing, sink, ckpt, payloads.schema).awaitTermination()
+    return spark.read.parquet(sink)
+
+
 def stream_upsert_despike(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF, base: str | None = None,
                           tz: str = BERLIN, batch_bytes: int = sj.BATCH_BYTES) -> DataFrame:
     """Chart pages streamed into the live series, of which every batch keeps a clean copy current."""

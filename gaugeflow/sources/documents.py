@@ -87,6 +87,19 @@ def table_rows(payloads: DataFrame) -> DataFrame:
                     F.when(F.col("kind") == "groundwater_page", F.get("_r", 2)).alias("c3"))
 
 
+def _rejects() -> Column:
+    """How many rows of a page's chosen table have a time and a non-blank cell that is no value."""
+    timed = F.filter("_rows", lambda r: F.get(r, 0).rlike(GAUGE_TIME))
+    return F.size(F.filter(timed, lambda r: (F.get(r, 1) != "") & ~F.get(r, 1).rlike(STRICT_NUMBER)))
+
+
+def page_rejects(payloads: DataFrame) -> DataFrame:
+    """Rejected cells of every gauge page with a measurement table, 0 included: (payload_id, series, fetched_at, rejects)."""
+    t = chosen_table(payloads, ("gauge_page",)).where(F.size("_rows") > 0)
+    series = F.regexp_replace("source", "^gauge/", "").alias("series")
+    return t.select("payload_id", series, "fetched_at", _rejects().cast("long").alias("rejects"))
+
+
 def gauge_history(payloads: DataFrame) -> DataFrame:
     """Typed history rows of gauge pages: (payload_id, station, measure, ts,
     value, rejects, fetched_at, source).
@@ -96,12 +109,9 @@ def gauge_history(payloads: DataFrame) -> DataFrame:
     reject and a blank one a silent gap. Invalid dates are dropped. Within a
     page, the last row of a repeated time wins.
     """
-    t = chosen_table(payloads, ("gauge_page",))
-    timed = F.filter("_rows", lambda r: F.get(r, 0).rlike(GAUGE_TIME))
-    rejects = F.size(F.filter(timed, lambda r: (F.get(r, 1) != "") & ~F.get(r, 1).rlike(STRICT_NUMBER)))
-    # Count per page before exploding: next to the generator it would be
-    # evaluated once per exploded row.
-    t = t.withColumn("rejects", rejects.cast("int"))
+    # Rejects are counted per page before exploding: next to the generator they
+    # would be counted once per exploded row.
+    t = chosen_table(payloads, ("gauge_page",)).withColumn("rejects", _rejects().cast("int"))
     r = t.select("payload_id", "source", "fetched_at", "rejects",
                  F.posexplode_outer("_rows").alias("pos", "_r")).where(F.col("_r").isNotNull())
     r = r.select("payload_id", "source", "fetched_at", "rejects", "pos",
@@ -160,12 +170,15 @@ def label_time(label, as_of_local) -> Column:
     return F.when(ok, F.when(this_year > limit, make(F.year(asof) - 1)).otherwise(this_year))
 
 
-# A chart script lists the labels once, and each dataset as its name followed by its values.
-CHART_LABELS = r"\blabels\s*:\s*(\[[^\]]*\])"
+# A chart script lists the labels once.
+CHART_LABELS = r"\blabels[\"']?\s*:\s*(\[[^\]]*\])"
 
 
-def _chart_dataset(name: str) -> str:
-    return rf"\blabel\s*:\s*[\"']{name}\b[^\[\]]*\bdata\s*:\s*(\[[^\]]*\])"
+def _chart_dataset(name: str) -> Column:
+    """The values of the first dataset whose label starts with ``name``; other options may stand before them."""
+    datasets = F.split("body", r"\blabel[\"']?\s*:")
+    own = F.get(F.filter(datasets, lambda d: d.rlike(rf"^\s*[\"']{name}")), 0)
+    return F.from_json(F.regexp_extract(own, r"\bdata[\"']?\s*:\s*(\[[^\]]*\])", 1), "array<double>")
 
 
 def chart_arrays(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
@@ -173,10 +186,8 @@ def chart_arrays(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     and ``_asof`` (fetch time in local time)."""
     p = payloads.where((F.col("kind") == "chart_page") & F.col("body").isNotNull())
     labels = F.from_json(F.regexp_extract("body", CHART_LABELS, 1), "array<string>")
-    level = F.from_json(F.regexp_extract("body", _chart_dataset("Swell"), 1), "array<double>")
-    temp = F.from_json(F.regexp_extract("body", _chart_dataset("Temperatur"), 1), "array<double>")
-    return p.select("*", labels.alias("_labels"), level.alias("_level"), temp.alias("_temp"),
-                    instant_to_local("fetched_at", tz).alias("_asof"))
+    return p.select("*", labels.alias("_labels"), _chart_dataset("Swell").alias("_level"),
+                    _chart_dataset("Temperatur").alias("_temp"), instant_to_local("fetched_at", tz).alias("_asof"))
 
 
 def label_years(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
@@ -197,7 +208,7 @@ def chart_series(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     c = c.where(F.col("_labels").isNotNull() & F.col("_level").isNotNull() & (F.size("_level") == n))
     temp_ok = F.col("_temp").isNotNull() & (F.size("_temp") == n)
     z = c.select("payload_id", "source", "fetched_at", "_asof", temp_ok.alias("_tok"),
-                 F.posexplode(F.arrays_zip("_labels", "_level", "_temp")).alias("pos", "_z"))
+                 F.posexplode(F.arrays_zip("_labels", "_level", F.coalesce("_temp", F.array()).alias("_temp"))).alias("pos", "_z"))
     ts = label_time(F.col("_z._labels"), F.col("_asof"))
     return z.where(ts.isNotNull()).select(
         "payload_id", _source_part(1).alias("sensor"), F.col("pos").cast("int").alias("pos"), ts.alias("ts"),
@@ -228,14 +239,14 @@ def balanced_array_around_percent(bodies: pd.Series) -> pd.Series:
     return bodies.map(_array_around_percent)
 
 
-def any_format_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
+def decoded_uploads(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     """Decode uploaded sensor documents by trying, in order: a bare JSON array
     of {time, percent}; the array inside the history script tag; chart
     arrays (labels dated from the fetch time); the array around the first
     "percent" key. The first form that parses wins.
 
-    Output: (payload_id, pos, form, time, percent, reason, fetched_at, source);
-    a document with no usable form gives one row with reason 'no data'.
+    One row per document: (payload_id, fetched_at, source, _c), ``_c`` being its
+    form and points, or NULL if no form fits.
     """
     p = payloads.where(F.col("kind").isin("swell_json", "swell_script", "chart_page"))
     body = F.coalesce(F.col("body"), F.lit(""))
@@ -244,7 +255,7 @@ def any_format_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     f2 = F.from_json(F.nullif(F.regexp_extract(body, HISTORY_SCRIPT, 1), F.lit("")), POINTS_SCHEMA)
 
     labels = F.from_json(F.regexp_extract(body, CHART_LABELS, 1), "array<string>")
-    level = F.from_json(F.regexp_extract(body, _chart_dataset("Swell"), 1), "array<double>")
+    level = _chart_dataset("Swell")
     asof = instant_to_local("fetched_at", tz)
     f3 = F.when(labels.isNotNull() & level.isNotNull() & (F.size(labels) == F.size(level)), F.transform(
         F.arrays_zip(labels.alias("l"), level.alias("v")),
@@ -259,6 +270,15 @@ def any_format_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
     f4 = F.from_json(balanced_array_around_percent(F.when(F.col("_c").isNull(), F.col("body"))), POINTS_SCHEMA)
     d = d.withColumn("_f4", f4).select("payload_id", "fetched_at", "source", F.coalesce(
         "_c", F.when(F.col("_f4").isNotNull(), F.struct(F.lit(4).alias("form"), F.col("_f4").alias("pts")))).alias("_c"))
+    return d
+
+
+def any_format_points(payloads: DataFrame, tz: str = BERLIN) -> DataFrame:
+    """The points of uploaded sensor documents, see :func:`decoded_uploads`:
+    (payload_id, pos, form, time, percent, reason, fetched_at, source);
+    a document with no usable form gives one row with reason 'no data'.
+    """
+    d = decoded_uploads(payloads, tz)
     ok = d.where(F.col("_c").isNotNull()).select(
         "payload_id", "fetched_at", "source", F.col("_c.form").alias("form"),
         F.posexplode_outer("_c.pts").alias("pos", "_e"))

@@ -62,8 +62,22 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("payload_id", "series", "ts", "value", "fetched_at")
 
 
+def ingest_rejects(spark: SparkSession, landing: str, sink: str, checkpoint: str, schema,
+                   available_now: bool = True, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+    """Stream landed payloads; every gauge page with a measurement table adds a row to the table at ``sink``:
+    (payload_id, series, fetched_at, rejects).
+
+    Spark's file sink logs which files belong to finished batches, and readers of the folder follow that log. A
+    batch that runs again after a failure therefore counts no page twice.
+    """
+    stream = _read_stream(spark, landing, schema, batch_bytes)
+    w = dc.page_rejects(stream).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 minutes")
+    return w.start(sink)
+
+
 LEVELS = "sensor string, ts timestamp, percent double"
-LIVE = f"{LEVELS}, temp_c double, row_id bigint, fetched_at timestamp, payload_id bigint, origin string, day date"
+LIVE = f"{LEVELS}, temp_c double, row_id bigint, fetched_at timestamp, payload_id bigint, pos int, origin string, day date"
 
 
 def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, clean_path: str, checkpoint: str, schema,
@@ -89,14 +103,14 @@ def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, clean_pa
 
     if read_if_there(spark, clean_path) is None:
         levels = stored.select("sensor", "ts", "percent", "temp_c", "row_id", F.lit(None).cast("timestamp").alias("fetched_at"),
-                               F.lit(None).cast("long").alias("payload_id"), F.lit("existing").alias("origin"), day)
+                               F.lit(None).cast("long").alias("payload_id"), F.lit(None).cast("int").alias("pos"), F.lit("existing").alias("origin"), day)
         _overwrite_days(_newest(levels), raw_path)
         _overwrite_days(clean(spark.read.schema(LIVE).parquet(raw_path)), clean_path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         pages = live_pages(batch, tz).select("sensor", "ts", "percent", "temp_c", F.lit(None).cast("long").alias("row_id"),
-                                             "fetched_at", "payload_id", F.lit("incoming").alias("origin"), day)
+                                             "fetched_at", "payload_id", "pos", F.lit("incoming").alias("origin"), day)
         pages = materialize(pages)
         touched = materialize(pages.select("day").distinct())
         earlier = session.read.schema(LIVE).parquet(raw_path).join(touched, "day", "left_semi")
@@ -117,10 +131,10 @@ def upsert_live_pages(spark: SparkSession, landing: str, raw_path: str, clean_pa
 
 def _newest(rows: DataFrame) -> DataFrame:
     """One row per sensor and minute: any page's level before stored ones, then the latest fetch, the largest
-    payload id and the smallest row id. Rows keep where they came from, so later batches can merge them again."""
+    payload id, the last position in its page and the smallest row id. Rows keep where they came from, so later batches can merge them again."""
     rank = [(F.col("origin") == "incoming").alias("_page"), F.unix_micros("fetched_at").alias("_at"),
-            F.col("payload_id").alias("_payload"), (-F.col("row_id")).alias("_row")]
-    rest = ["percent", "temp_c", "row_id", "fetched_at", "payload_id", "origin"]
+            F.col("payload_id").alias("_payload"), F.col("pos").alias("_pos"), (-F.col("row_id")).alias("_row")]
+    rest = ["percent", "temp_c", "row_id", "fetched_at", "payload_id", "pos", "origin"]
     best = rows.groupBy("sensor", "ts", "day").agg(F.max(F.struct(*rank, *rest)).alias("_b"))
     return best.select("sensor", "ts", *[F.col("_b")[c].alias(c) for c in rest], "day")
 
@@ -133,7 +147,7 @@ def _overwrite_days(rows: DataFrame, path: str) -> None:
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """The cleaned live series: (sensor, ts, percent)."""
-    return spark.read.schema(LEVELS).parquet(path).where(F.col("ts").isNotNull())
+    return spark.read.schema(LEVELS).parquet(path).where(F.col("ts").isNotNull()).select("sensor", "ts", "percent")
 
 
 POINTS = "sensor string, ts timestamp, percent double, row_id bigint, day date, batch bigint"
