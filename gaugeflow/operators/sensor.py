@@ -126,3 +126,41 @@ def step_percentile(points: DataFrame, p: float = 0.999, key: str = "sensor",
     steps = step_changes(points, key, value_col)
     found = exact_percentiles(steps, [key], "step", [p], width=1.0)
     return found.select(key, F.col("n").alias("n_steps"), F.col("percentiles")[0].alias("p999"))
+
+
+SKETCH_SIZE = 20_000  # rank error of about 0.0002; days with fewer steps are kept exactly
+
+
+def step_summaries(points: DataFrame, before: DataFrame | None = None, tz: str = BERLIN) -> DataFrame:
+    """What each series' steps of a local day leave for later: (series, day, n, sketch, last_ts, last_value).
+
+    ``points`` is (series, ts, value), one per series and instant, of whole days. A day's first step comes from the
+    last point of an earlier day, so with the summaries of earlier days as ``before``, only new days' points are read.
+    """
+    p = points.withColumn("day", instant_to_local("ts", tz).cast("date"))
+    inside = Window.partitionBy("series", "day").orderBy("ts")
+    own = p.select("series", "day", F.abs(F.col("value") - F.lag("value").over(inside)).alias("step")).where("step is not null")
+    ends = p.groupBy("series", "day").agg(F.min(F.struct("ts", "value"))["value"].alias("first"), F.max(F.struct("ts", "value")).alias("end"))
+    known = ends
+    if before is not None:
+        latest = before.groupBy("series").agg(F.max(F.struct("day", "last_ts", "last_value")).alias("b"))
+        last = F.struct(F.col("b.last_ts").alias("ts"), F.col("b.last_value").alias("value")).alias("end")
+        known = ends.unionByName(latest.select("series", F.col("b.day").alias("day"), F.lit(None).cast("double").alias("first"), last))
+    over = F.abs(F.col("first") - F.lag("end.value").over(Window.partitionBy("series").orderBy("day")))
+    bridges = known.select("series", "day", over.alias("step")).where("step is not null")
+    steps = own.unionByName(bridges).groupBy("series", "day").agg(F.count("*").alias("n"), F.kll_sketch_agg_double("step", F.lit(SKETCH_SIZE)).alias("sketch"))
+    return ends.join(steps, ["series", "day"], "left").select(
+        "series", "day", F.coalesce("n", F.lit(0)).alias("n"), "sketch", F.col("end.ts").alias("last_ts"), F.col("end.value").alias("last_value"))
+
+
+def rolling_limits(summaries: DataFrame, days: int = 14, p: float = 0.999) -> DataFrame:
+    """(series, day, n, p999): steps of each day with steps and the ``days - 1`` dates before it, and their percentile.
+
+    Every summary is put together with those of the dates it counts for; no point is read.
+    """
+    with_steps = summaries.where("n > 0")
+    counted = with_steps.select("series", "n", "sketch", F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"))
+    own = with_steps.select("series", "day")
+    merged = counted.join(own, ["series", "day"], "left_semi").groupBy("series", "day").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    return merged.select("series", "day", "n", F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias("p999"))

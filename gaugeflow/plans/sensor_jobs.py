@@ -7,12 +7,15 @@ instant (Europe/Berlin for naive strings).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import BERLIN, canonical_minute, format_local_with_offset
 from gaugeflow.operators import despike, sensor
 from gaugeflow.session import materialize, use_utc
+from gaugeflow.sinks.files import scratch_folder
 from gaugeflow.sources.tables import load
 
 
@@ -99,6 +102,20 @@ def step_percentile_approx(spark: SparkSession, root: str, p: float = 0.999, acc
         F.count("*").alias("n"), F.percentile_approx("step", p, accuracy).alias("q999"))
 
 
+def rolling_step_limits(spark: SparkSession, root: str, out: str | None = None, tz: str = BERLIN) -> DataFrame:
+    """Each day's 14-day jump limit of every wave sensor and of the weir, from one stored summary per series and day.
+
+    The summaries are written under ``out``; with :func:`gaugeflow.operators.sensor.step_summaries` later days add theirs.
+    """
+    from gaugeflow.operators.readings import clean_readings
+
+    levels = _series(spark, root, tz).select(F.col("sensor").alias("series"), "ts", F.col("percent").alias("value"))
+    weir = clean_readings(load(spark, root, "readings").where(F.col("series") == "WEIR-01:cm")).select("series", "ts", "value")
+    target = os.path.join(out or scratch_folder(spark, "step-summaries"), "summaries")
+    sensor.step_summaries(materialize(levels.unionByName(weir)), tz=tz).write.mode("append").parquet(target)
+    return sensor.rolling_limits(spark.read.parquet(target))
+
+
 def numbered_lines(points: DataFrame, tz: str = BERLIN) -> DataFrame:
     """Points as lines of a file for each sensor: ordered by instant, numbered from 1, local time with its own offset.
 

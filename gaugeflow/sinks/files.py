@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from gaugeflow.functions.clock import BERLIN, format_local_with_offset
 from gaugeflow.session import checkpoint_dir
+from gaugeflow.sources.tables import current_version, version_names
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -99,10 +100,11 @@ def publish(repaired: DataFrame, changes: int, target: str, mode: str = "side")
     """Publish a repaired table that differs from the one at ``target`` in ``changes`` cells and rows.
 
     ``dry_run`` writes nothing and reports counts; ``side`` (the default)
-    writes ``<target>.repaired``; ``in_place`` writes the repair beside the
-    table, then moves the table to ``<target>.bak-<id>`` and the repair to its
-    place, so readers find either the old table or the new one, each whole.
-    One writer is assumed. Nothing is written without changes.
+    writes ``<target>.repaired``; ``in_place`` writes a new version of the table
+    and then makes it the current one, which :func:`read_published` reads. The
+    version before stays as a backup. A reader at any moment, also after a crash
+    at any step, finds one whole version. One writer is assumed. Nothing is
+    written without changes.
     """
     if mode not in ("dry_run", "side", "in_place"):
         raise ValueError(f"unknown publish mode {mode!r}")
@@ -112,16 +114,20 @@ def publish(repaired: DataFrame, changes: int, target: str, mode: str = "side")
     if mode == "side":
         repaired.write.mode("overwrite").parquet(f"{target}.repaired")
         return report | {"written": f"{target}.repaired"}
-    tag = uuid.uuid4().hex[:12]
-    staging, backup = f"{target}.staging-{tag}", f"{target}.bak-{tag}"
-    repaired.write.parquet(staging)
-    _move(repaired.sparkSession, target, backup)
-    _move(repaired.sparkSession, staging, target)
-    return report | {"written": target, "backup": backup}
-
-
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    store = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not store.rename(path(source), path(target)):
-        raise OSError(f"cannot move {source} to {target}")
+    spark, tag = repaired.sparkSession, uuid.uuid4().hex[:12]
+    before = current_version(spark, target)
+    repaired.write.parquet(f"{target}.v-{tag}")
+    _make_current(spark, target, tag)
+    return report | {"written": f"{target}.v-{tag}", "backup": before}
+
+
+def _make_current(spark: SparkSession, target: str, tag: str) -> None:
+    """List a version of the table after all others, see :func:`gaugeflow.sources.tables.current_version`."""
+    number = max((int(n.split("-")[0]) for n in version_names(spark, target)), default=0) + 1
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}.versions/{number:012d}-{tag}")
+    file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(file, False).close()
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of a table that :func:`publish` may have replaced."""
+    return spark.read.parquet(current_version(spark, target))

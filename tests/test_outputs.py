@@ -31,12 +31,36 @@ def test_publish_modes(spark, tmp_path):
     assert tuples(spark.read.parquet(files.publish(new, 2, target)["written"])) == tuples(new)
     assert tuples(spark.read.parquet(target)) == tuples(old)
     report = files.publish(new, 2, target, "in_place")
-    assert tuples(spark.read.parquet(target)) == tuples(new)
+    assert tuples(files.read_published(spark, target)) == tuples(new)
     assert tuples(spark.read.parquet(report["backup"])) == tuples(old)
+    second = files.publish(old, 1, target, "in_place")
+    assert second["backup"] == report["written"] and tuples(files.read_published(spark, target)) == tuples(old)
     with pytest.raises(ValueError):
         files.publish(new, 2, target, "elsewhere")
 
 
+def test_readers_find_a_whole_table_wherever_publishing_stops(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "table")
+    spark.range(3).write.parquet(target)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    seen = []
+    with monkeypatch.context() as m:
+        m.setattr(files, "_make_current", stop)  # the new version is written, but not yet the current one
+        with pytest.raises(KeyboardInterrupt):
+            files.publish(spark.range(5), 1, target, "in_place")
+        seen.append(files.read_published(spark, target).count())
+    broken = spark.range(5).select(F.raise_error(F.lit("made up for the test")).alias("id"))
+    with pytest.raises(Exception, match="made up for the test"):
+        files.publish(broken, 1, target, "in_place")
+    seen.append(files.read_published(spark, target).count())
+    reader = files.read_published(spark, target)  # began before the next version and goes on with its own
+    files.publish(spark.range(7), 1, target, "in_place")
+    assert [*seen, reader.count(), files.read_published(spark, target).count()] == [3, 3, 3, 7]
+
+
 def test_runs_are_appended_once(spark, tmp_path):
     path = str(tmp_path / "runs")
     hours = [dt.datetime(2026, 1, 1, h) for h in range(3)]
@@ -149,7 +173,7 @@ def test_gauge_repair_in_place_needs_no_second_run(spark, data_root, tmp_path):
     report = io_jobs.publish_repair(spark, root, "in_place", target, part="gauges").first()
     audit = snapshot_jobs.change_audit(spark, root).where("column_name = '*'").first()
     assert report.changed_cells == audit.filled + audit.inserted > 0
-    after = spark.read.parquet(target)
+    after = files.read_published(spark, target)
     assert after.columns == before.columns and after.count() == before.count() + audit.inserted
     for name in ("payloads", "column_map"):
         spark.read.parquet(f"{root}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
