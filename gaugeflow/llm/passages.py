@@ -194,12 +194,22 @@ def shared_spans(own: np.ndarray, other: np.ndarray, parts: list[tuple[int, int,
     return [(a, b) for a, b in spans if b - a >= least]
 
 
+def _packed_codes(code: np.ndarray) -> np.ndarray:
+    """The highest three bytes of each word's code. Whole documents of them are shuffled, so every byte counts."""
+    return (code >> np.uint64(40)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+
+
+def _word_codes(packed_codes: bytes) -> np.ndarray:
+    three = np.frombuffer(packed_codes, dtype=np.uint8).reshape(-1, 3)
+    return np.pad(three, ((0, 0), (0, 1))).view("<u4").ravel()
+
+
 def _compared(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """The passages of pairs of documents, by the words of both."""
     for batch in batches:
         found = []
         for r in batch.to_pylist():
-            own, other = (np.frombuffer(r[k], dtype=np.uint32) for k in ("own words", "source words"))
+            own, other = (_word_codes(r[k]) for k in ("own words", "source words"))
             parts = [(p["at"], p["source_at"], p["length"]) for p in r["parts"]]
             found += [(r["doc"], r["source"], a, b) for a, b in shared_spans(own, other, parts, least)]
         columns = zip(*found) if found else [[]] * 4
@@ -258,7 +268,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, text: str = "text", k
 
     def coded(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
         w = words(Texts(LOWER[texts.data], texts.offsets))
-        code = (w.code >> np.uint64(32)).astype(np.uint32)
+        code = _packed_codes(w.code)
         ends = np.searchsorted(w.row, np.arange(len(texts) + 1))
         return {"words": pa.array([code[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())}
 
