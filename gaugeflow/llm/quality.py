@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.words import SPACED, Texts, packed, per_text, rows_of, span_codes, spans, unpacked, within, words
+from gaugeflow.llm.words import SPACED, TEXT, Texts, packed, per_text, rows_of, span_codes, spans, unpacked, within, words
 from gaugeflow.session import materialize
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>{}=_~^\\@"))
@@ -180,25 +180,29 @@ def learned(docs: DataFrame, labels: DataFrame, text: str = "text") -> Model | N
     return fit(materialize(labelled(docs, labels, text).where(part != 0).withColumn("calibrate", part == 4)))
 
 
+def _scores(texts: Texts, model: Model | None) -> np.ndarray:
+    if model is None:
+        return np.full(len(texts), 0.5)
+    return np.clip(np.interp(_raw(statistics(texts), model), model.levels, model.chances), 0, 1)
+
+
 def scored(docs: DataFrame, model: Model | None, keep: list[str], text: str = "text") -> DataFrame:
     """``score`` (0 to 1, higher for better texts) for each whole text, beside the columns ``keep``.
 
     Null texts count as empty. Without a model all score 0.5. A kept column named score is replaced.
     """
-
-    def run(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
-        if model is None:
-            return {"score": np.full(len(texts), 0.5)}
-        return {"score": np.clip(np.interp(_raw(statistics(texts), model), model.levels, model.chances), 0, 1)}
-
-    return per_text(docs, text, keep, "score double", lambda: run)
+    return per_text(docs, text, keep, "score double", lambda: lambda texts, _: {"score": _scores(texts, model)})
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3, text: str = "text") -> DataFrame:
     """The documents that score at least ``least``, with their columns as they are."""
     model = learned(docs, labels, text)
-    whole = packed(docs, text).withColumn("kept text", F.col(text))
-    return unpacked(scored(whole, model, ["row", "kept text"], text).where(F.col("score") >= least).withColumnRenamed("kept text", text), docs, text)
+
+    def run(texts: Texts, part: pa.RecordBatch) -> dict[str, object]:
+        return {"score": _scores(texts, model), "kept text": part.column(TEXT)}  # hands the text back, so it is sent once
+
+    found = per_text(packed(docs, text), text, ["row"], "score double, `kept text` string", lambda: run)
+    return unpacked(found.where(F.col("score") >= least).withColumnRenamed("kept text", text), docs, text)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
