@@ -117,15 +117,15 @@ def fit(texts: DataFrame, sample: int = 6000) -> Model | None:
 
 def _vote(x: np.ndarray, labels: list[int], machines: list[Machine]) -> tuple[np.ndarray, np.ndarray]:
     """The label that wins most pairs, and its mean certainty in them."""
-    sure = np.zeros((len(x), len(labels)))
+    won, sure = np.zeros((2, len(x), len(labels)))
     for m in machines:
         p = 1 / (1 + np.exp(-np.clip(m.slope * (x @ m.weights[:-1] + m.weights[-1]), -30, 30)))
-        sure[:, labels.index(m.yes)] += p + (p > 0.5)
-        sure[:, labels.index(m.no)] += 1 - p + (p <= 0.5)
-    best = sure.argmax(axis=1)
-    top = sure[np.arange(len(x)), best]
-    pairs = max(len(labels) - 1, 1)
-    return np.array(labels)[best], (top - np.floor(top / 2 + 0.5)) / pairs if machines else np.ones(len(x))
+        for label, chance, wins in ((m.yes, p, p > 0.5), (m.no, 1 - p, p <= 0.5)):
+            won[:, labels.index(label)] += wins
+            sure[:, labels.index(label)] += chance
+    # No certainty adds up to more than the number of pairs, so it only settles ties between equally many wins.
+    best = (won * len(labels) + sure).argmax(axis=1)
+    return np.array(labels)[best], sure[np.arange(len(x)), best] / (len(labels) - 1) if machines else np.ones(len(x))
 
 
 def predict(x: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:

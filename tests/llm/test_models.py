@@ -1,8 +1,9 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import language
-from gaugeflow.llm.language import document_languages, fit, with_language
+from gaugeflow.llm.language import Machine, _vote, document_languages, fit, with_language
 from gaugeflow.llm.quality import good_documents, learned, quality_scores, scored
 
 
@@ -45,3 +46,13 @@ def test_copies_of_a_text_count_once(spark, monkeypatch):
     texts = spark.range(80_000).select(F.concat(F.lit("text "), F.col("id") % 16).alias("text"), F.concat(F.lit("l"), F.col("id") % 8).alias("lang"))
     assert fit(texts).languages == [f"l{i}" for i in range(8)]
     assert max(sizes) <= 16
+
+
+def test_certainty_is_the_mean_of_all_votes():
+    """Three close votes for the same label, made up for the test."""
+    for chance in (0.6, 0.7, 0.95):
+        slope = np.log(chance / (1 - chance))
+        machines = [Machine(0, other, np.array([0.0, 1.0]), slope) for other in (1, 2, 3)]
+        machines += [Machine(a, b, np.array([0.0, 1.0]), 0.0) for a, b in ((1, 2), (1, 3), (2, 3))]
+        label, sure = _vote(np.zeros((2, 1)), [0, 1, 2, 3], machines)
+        assert label.tolist() == [0, 0] and np.allclose(sure, chance)
