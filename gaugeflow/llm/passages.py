@@ -273,8 +273,9 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, text: str = "text", k
         return {"words": pa.array([code[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())}
 
     needed = materialize(pairs.select(F.explode(F.array("doc", "source")).alias("doc")).distinct())
-    # Both joins below read one shuffle of the bodies, so these are neither made nor kept twice.
-    bodies = per_text(own.join(small(needed), "doc"), "text", ["doc"], "words binary", lambda: coded).dropDuplicates(["doc"])
+    # Words take less room than texts, so texts become words before they are shuffled. Both joins below read one
+    # shuffle of the bodies, so these are neither made nor kept twice.
+    bodies = per_text(own, "text", ["doc"], "words binary", lambda: coded).join(small(needed), "doc").dropDuplicates(["doc"])
     both = pairs.join(bodies.select("doc", F.col("words").alias("own words")), "doc").join(
         bodies.select(F.col("doc").alias("source"), F.col("words").alias("source words")), "source"
     )
@@ -287,7 +288,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, text: str = "text", k
 
 def without_repeats(docs: DataFrame, least: int = LEAST, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The documents with passages of earlier ones cut out; those of which no word is left go."""
-    found = materialize(repeated_passages(docs, least, text, key))
+    found = _settled(repeated_passages(docs, least, text, key))
     whole = packed(docs, text).withColumn("doc_id", F.col("row").getField(key).cast("bigint"))
     joined = whole.join(small(found.select("doc_id", "passages")), "doc_id", "left")
     cut = without_spans(joined, "passages", text)
