@@ -98,26 +98,29 @@ def latest_issue_rain(forecasts: DataFrame, as_of: str, variable: str = "precipi
     return rows.select("point", local_to_instant(F.col("ts"), tz).alias("hour"), F.col("value").alias("amount"))
 
 
-def rain_arrival_index(rain: DataFrame, catchment: DataFrame, start: Column, stop: Column) -> DataFrame:
-    """Per basin and whole hour H in [start, stop]: the sum over points and
-    shifts d of weight * K[d] * rain[floor(H - lag + d)] / 16.
+def arriving_rain(rain: DataFrame, catchment: DataFrame) -> DataFrame:
+    """The rain rows (point, hour, amount and any other columns) by the basin and ``hour`` they arrive at, with their share ``x``.
 
-    Rain at hour r lands on H = r + ceil(lag) - d, so each rain row is spread
-    over seven hours by an explode and summed per (basin, hour). A NULL amount
-    counts 0 but the hour exists; the index is NULL only when no point has
-    any of its hours.
+    Rain at hour r lands on H = r + ceil(lag) - d with the weight of shift d, so each row is spread over seven hours.
     """
     c = catchment.select("basin", "point", "lag_h", "weight").dropDuplicates(["basin", "point"])
     kernel = F.array(*[F.struct(F.lit(d).alias("d"), F.lit(float(k)).alias("k"))
                        for d, k in zip(range(-3, 4), ARRIVAL_KERNEL)])
-    spread = rain.join(small(c), "point").select(
-        "basin", "hour", "amount", "lag_h", "weight", F.explode(kernel).alias("_k"))
+    spread = rain.join(small(c), "point").withColumn("_k", F.explode(kernel))
     target = F.timestamp_seconds(F.unix_seconds("hour") + (F.ceil("lag_h").cast("long") - F.col("_k.d")) * H)
-    contrib = spread.select(
-        "basin", target.alias("hour"),
-        (F.col("weight") * F.col("_k.k") * F.coalesce(F.col("amount"), F.lit(0.0)) / ARRIVAL_NORM).alias("x"))
-    sums = contrib.groupBy("basin", "hour").agg(F.sum("x").alias("idx"))
-    hours = tick_grid(c.select("basin").distinct(), "basin", start, stop, H).withColumnRenamed("tick", "hour")
+    share = F.col("weight") * F.col("_k.k") * F.coalesce(F.col("amount"), F.lit(0.0)) / ARRIVAL_NORM
+    return spread.withColumns({"hour": target, "x": share}).drop("_k", "lag_h", "weight", "amount")
+
+
+def rain_arrival_index(rain: DataFrame, catchment: DataFrame, start: Column, stop: Column) -> DataFrame:
+    """Per basin and whole hour H in [start, stop]: the sum over points and
+    shifts d of weight * K[d] * rain[floor(H - lag + d)] / 16.
+
+    A NULL amount counts 0 but the hour exists; the index is NULL only when no
+    point has any of its hours.
+    """
+    sums = arriving_rain(rain, catchment).groupBy("basin", "hour").agg(F.sum("x").alias("idx"))
+    hours = tick_grid(catchment.select("basin").distinct(), "basin", start, stop, H).withColumnRenamed("tick", "hour")
     return hours.join(sums, ["basin", "hour"], "left")
 
 

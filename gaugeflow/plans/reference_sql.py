@@ -875,3 +875,44 @@ b AS (
 SELECT canal, sum(n) AS n, list_sort(list({{'x': x, 'y': y}})) AS knots FROM b GROUP BY canal"""
 
 ORACLES.update({"fit_curve": FIT_CURVE})
+
+# Per canal and whole hour t: gauge values and rain index known at t, and the flow 6 and 24 hours later.
+FORECAST_FEATURES = f"""
+WITH obs AS (
+  SELECT canal, ts, arg_max(q_m3s, row_id) AS q FROM (
+    SELECT canal, row_id, q_m3s, {_berlin_instant('lt', True)} AS ts FROM (
+      SELECT canal, row_id, q_m3s,
+             CASE WHEN regexp_full_match(time, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                  THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS lt
+      FROM canal WHERE q_m3s IS NOT NULL AND NOT isnan(q_m3s)) WHERE lt IS NOT NULL)
+  GROUP BY canal, ts),
+ends AS (SELECT DISTINCT river AS canal, first_value(series) OVER (PARTITION BY river ORDER BY ord DESC, series) AS near,
+                first_value(series) OVER (PARTITION BY river ORDER BY ord, series) AS far FROM gauges),
+hours AS (
+  SELECT h.canal, h.t, ends.near, ends.far FROM (
+    SELECT canal, to_timestamp(unnest(range(CAST(ceil(epoch(min(ts)) / 3600) AS BIGINT), CAST(floor(epoch(max(ts)) / 3600) AS BIGINT) + 1)) * 3600) AS t
+    FROM obs GROUP BY canal) h LEFT JOIN ends USING (canal)),
+r AS (SELECT * FROM readings WHERE ts IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+      AND series IN (SELECT near FROM ends UNION SELECT far FROM ends)),
+moments AS (SELECT DISTINCT t FROM hours),
+known AS (SELECT t, series, ts, arg_max(value, seq) AS value FROM moments JOIN r ON r.fetched_at <= t GROUP BY ALL),
+latest AS (
+  SELECT t, series, arg_max(value, ts) AS value, max(ts) AS ts,
+         max(value) FILTER (ts BETWEEN t - INTERVAL 390 MINUTE AND t - INTERVAL 150 MINUTE) AS peak
+  FROM known GROUP BY ALL),
+f AS (SELECT DISTINCT point, issued_at, pos, ts, value FROM rain_issues WHERE variable = 'precipitation' AND origin = 'forecast'),
+l AS (SELECT t, point, max(issued_at) AS issued_at FROM moments JOIN f ON f.issued_at <= t GROUP BY ALL),
+c AS (SELECT point, any_value(lag_h) AS lag_h, any_value(weight) AS weight FROM catchment WHERE basin = 'upper' GROUP BY point),
+k AS (SELECT * FROM (VALUES (-3, 1.0), (-2, 2.0), (-1, 3.0), (0, 4.0), (1, 3.0), (2, 2.0), (3, 1.0)) x(d, k)),
+rain AS (
+  SELECT l.t, sum(c.weight * k.k * coalesce(f.value, 0) / 16) AS idx
+  FROM l JOIN f USING (point, issued_at) JOIN c USING (point) JOIN k
+    ON epoch({_berlin_instant('f.ts', False)}) + (CAST(ceil(c.lag_h) AS BIGINT) - k.d) * 3600 = epoch(l.t) + 86400
+  GROUP BY l.t)
+SELECT h.canal, h.t, n.value AS near_q, epoch(h.t - n.ts) / 3600 AS near_age_h, n.peak AS near_peak, w.value AS far_q, rain.idx AS rain_idx,
+       a.q AS flow_6h, b.q AS flow_24h
+FROM hours h LEFT JOIN latest n ON n.series = h.near AND n.t = h.t LEFT JOIN latest w ON w.series = h.far AND w.t = h.t
+LEFT JOIN rain ON rain.t = h.t LEFT JOIN obs a ON a.canal = h.canal AND a.ts = h.t + INTERVAL 6 HOUR
+LEFT JOIN obs b ON b.canal = h.canal AND b.ts = h.t + INTERVAL 24 HOUR"""
+
+ORACLES.update({"forecast_features": FORECAST_FEATURES})
