@@ -208,7 +208,8 @@ def _compared(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
     """The passages of pairs of documents, by the words of both."""
     for batch in batches:
         found = []
-        for r in batch.to_pylist():
+        # One pair at a time, as the words of long documents would otherwise be copied for the whole batch.
+        for r in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
             own, other = (_word_codes(r[k]) for k in ("own words", "source words"))
             parts = [(p["at"], p["source_at"], p["length"]) for p in r["parts"]]
             found += [(r["doc"], r["source"], a, b) for a, b in shared_spans(own, other, parts, least)]
