@@ -1,7 +1,7 @@
 """Learning the canal model from history: lead time, transfer curve, fit.
 
 Pairs are canal observations at instant t with the resampled upstream flow at
-t - lag, found by an equi-join on the shifted instant.
+t - lag.
 """
 
 from __future__ import annotations
@@ -16,19 +16,32 @@ from gaugeflow.functions.stats import pearson
 # bin is open above 130 and flows below 0 join the first bin.
 CURVE_EDGES = [0, 2, 4, 6, 8, 10, 12, 14.5, 18, 22.5, 35, 65, 130]
 
+HOUR = 3_600_000_000  # microseconds
+
 
 def lagged_pairs(obs: DataFrame, upstream_grid: DataFrame, lags_h) -> DataFrame:
     """(canal, lag_h, ts, x, q): canal flow q at ts with upstream grid value x
     at ts - lag; pairs without x are dropped.
 
     ``obs`` is (canal, ts, q); ``upstream_grid`` is (canal, ts, value) on the
-    regular grid of the canal's upstream gauge.
+    regular grid of the canal's upstream gauge. Both meet in stretches of time
+    as long as the lags reach, so an observation is shuffled once and not once
+    for each lag.
     """
-    lags = F.array(*[F.lit(float(h)) for h in lags_h])
-    o = obs.select("canal", "ts", "q", F.explode(lags).alias("lag_h"))
-    o = o.withColumn("_at", F.timestamp_micros(F.unix_micros("ts") - (F.col("lag_h") * 3.6e9).cast("long")))
-    g = upstream_grid.where(F.col("value").isNotNull()).select("canal", F.col("ts").alias("_at"), F.col("value").alias("x"))
-    return o.join(g, ["canal", "_at"]).select("canal", "lag_h", "ts", "x", "q")
+    lags = [round(float(h) * HOUR) for h in lags_h]
+    stretch = max(HOUR, max(lags) - min(lags))
+
+    def start(t: Column) -> Column:
+        return t - F.pmod(t, F.lit(stretch))
+
+    at, source = F.unix_micros("ts"), F.unix_micros("_at")
+    o = obs.select("canal", "ts", "q", start(at).alias("_from"))
+    g = upstream_grid.where(F.col("value").isNotNull()).select(
+        "canal", F.col("ts").alias("_at"), F.col("value").alias("x"),
+        F.explode(F.sequence(start(at + min(lags)), start(at + max(lags)), F.lit(stretch))).alias("_from"))
+    # A merge join: generated rows are far more than their source lets expect, too many to broadcast.
+    met = o.join(g.hint("merge"), ["canal", "_from"]).where((at - source).isin(lags))
+    return met.select("canal", ((at - source) / HOUR).alias("lag_h"), "ts", "x", "q")
 
 
 def best_lag(pairs: DataFrame, canals: DataFrame | None = None, lags_h=()) -> DataFrame:
