@@ -66,7 +66,8 @@ def resample_interpolate(clean: DataFrame, step_seconds: int = 900, limit: int =
     )
     exact = pts.where(F.pmod(F.unix_micros("ts"), F.lit(step_us)) == 0)
     known = exact.unionByName(fills)
-    return grid(bounds, key, step_seconds).join(known, [key, "ts"], "left")
+    # A merge join: the grid is far larger than its bounds let expect, too large to broadcast.
+    return grid(bounds, key, step_seconds).join(known.hint("merge"), [key, "ts"], "left")
 
 
 def rolling_baseline(gridded: DataFrame, window_seconds: int = 86_400, step_seconds: int = 900,
@@ -93,7 +94,7 @@ def ratio_ahead(gridded: DataFrame, horizons_h=(24, 72), key: str = "series") ->
         key, "ts", F.col("value").alias("v0"), F.explode(F.array(*[F.lit(int(h)) for h in horizons_h])).alias("h"))
     a = a.withColumn("ts_h", F.timestamp_seconds(F.unix_seconds("ts") + F.col("h") * 3600))
     b = gridded.where(F.col("value").isNotNull()).select(key, F.col("ts").alias("ts_h"), F.col("value").alias("v1"))
-    return a.join(b, [key, "ts_h"]).select(key, "h", "ts", (F.col("v1") / F.col("v0")).alias("ratio"))
+    return a.join(b.hint("merge"), [key, "ts_h"]).select(key, "h", "ts", (F.col("v1") / F.col("v0")).alias("ratio"))
 
 
 def ratio_climatology(gridded: DataFrame, horizons_h=(24, 72), key: str = "series") -> DataFrame:

@@ -44,6 +44,14 @@ def test_resample_matches_model_on_table(spark, data_root):
         assert (got[k] is None) == (v is None) and (v is None or abs(got[k] - v) < 1e-9), k
 
 
+def test_grid_is_never_broadcast(spark):
+    use_utc(spark)
+    pts = spark.range(2).select(F.lit("S").alias("series"), F.timestamp_seconds(F.col("id") * 7200).alias("ts"), (F.col("id") + 1.0).alias("value"))
+    ratios = resample.ratio_ahead(resample.resample_interpolate(pts), [1])
+    assert "BroadcastHashJoin [ts" not in ratios._jdf.queryExecution().executedPlan().toString()
+    assert [r.ratio for r in ratios.orderBy("ts").collect()] == [1.5, pytest.approx(4 / 3)]
+
+
 def test_rolling_median_example(spark):
     use_utc(spark)
     g = _pts(spark, [(0, 1), (15, 2), (30, 9), (45, 10)])
