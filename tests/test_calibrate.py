@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import calibrate
-from gaugeflow.session import use_utc
+from gaugeflow.plans import forecast_jobs
+from gaugeflow.session import materialize, use_utc
 
 T0 = dt.datetime(2026, 1, 5)
 
@@ -30,3 +31,19 @@ def test_pairs_equal_a_plain_search_without_a_broadcast(spark):
     want = {(lag, i, float(values[i - int(lag * 4)]), float(values[i])) for lag in lags for i in range(200) if i >= lag * 4}
     got = [(r.lag_h, (r.ts - T0) // dt.timedelta(minutes=15), r.x, r.q) for r in pairs.collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_only_pairs_at_the_best_lag_are_written(spark, data_root, monkeypatch):
+    written = []
+
+    def recorded(df):
+        out = materialize(df)
+        written.append((set(out.columns), out.count()))
+        return out
+
+    monkeypatch.setattr(forecast_jobs, "materialize", recorded)
+    root = f"{data_root}/sf0.01"
+    best = {r.canal: (r.lag_h, r.n) for r in forecast_jobs.best_lag(spark, root).where("best").collect()}
+    model = {r.canal: r for r in forecast_jobs.calibrate_canal_model(spark, root).collect()}
+    assert {c: m.lag_h for c, m in model.items()} == {c: lag for c, (lag, _) in best.items()} and model
+    assert [n for columns, n in written if {"x", "q"} <= columns] == [sum(n for _, n in best.values())]
