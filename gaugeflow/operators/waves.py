@@ -22,6 +22,8 @@ from gaugeflow.operators.ordered import carry_last, neighbours
 # The grouped function ships by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LAST_MICRO = 253_402_300_799_999_999  # the end of the year 9999, the last one of a timestamp
+
 CHAIN_SCHEMA = ("river string, start_ord int, start_ts timestamp, series string, ord int, "
                 "peak_ts timestamp, peak double")
 
@@ -125,9 +127,12 @@ def shift_by_travel_time(readings: DataFrame, fits: DataFrame) -> DataFrame:
     """Move each upstream reading to its expected arrival at every fitted
     downstream gauge: ts + T10 * (value / 10) ** -b hours.
 
+    A fit to nearly equal flows can give other flows travel times of thousands
+    of years; ``arrival_ts`` is NULL if it is after the year 9999.
     Output: (series, down, ts, value, travel_h, arrival_ts)."""
     f = fits.where(F.col("b").isNotNull()).select(F.col("up").alias("series"), "down", "t10_h", "b")
     r = readings.where(F.col("value") > 0).join(f, "series")
     hours = F.col("t10_h") * F.pow(F.col("value") / 10.0, -F.col("b"))
+    arrival = F.try_add(F.unix_micros("ts"), (hours * 3_600_000_000).try_cast("long"))
     return r.select("series", "down", "ts", "value", hours.alias("travel_h"),
-                    F.timestamp_micros(F.unix_micros("ts") + (hours * 3_600_000_000).cast("long")).alias("arrival_ts"))
+                    F.timestamp_micros(F.when(arrival <= LAST_MICRO, arrival)).alias("arrival_ts"))

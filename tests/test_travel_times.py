@@ -26,6 +26,15 @@ def test_planted_travel_time_is_found_and_applied(spark):
     assert (row.series, row.down) == ("A", "B") and abs(row.arrival_ts - (T0 + dt.timedelta(hours=6))) < dt.timedelta(seconds=1)
 
 
+def test_endless_travel_times_have_no_arrival(spark):
+    use_utc(spark)
+    fits = spark.createDataFrame([("A", "B", 6.0, 30.0), ("A", "C", 6.0, 0.0), ("A", "D", 6.0, 7.5), ("A", "E", 6.0, 400.0)],
+                                 "up string, down string, t10_h double, b double")
+    readings = spark.createDataFrame([("A", T0, 1.0)], "series string, ts timestamp, value double")
+    got = {r.down: r.arrival_ts for r in waves.shift_by_travel_time(readings, fits).collect()}
+    assert got == {"B": None, "C": T0 + dt.timedelta(hours=6), "D": None, "E": None}
+
+
 def test_legs_of_a_wave_and_their_statistics(spark):
     use_utc(spark)
     rows = [("R", w, i + 1, s, T0 + dt.timedelta(days=10 * w, hours=h), 20.0 + i)
