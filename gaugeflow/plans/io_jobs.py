@@ -284,28 +284,13 @@ def scan_csv(spark: SparkSession, root: str, out: str | None = None, tz: str = B
     return kept
 
 
-def _empty_files(spark: SparkSession, path: str) -> list[str]:
-    """Zero-length files under ``path``; the binary file source skips them,
-    so they are taken from the file listing Spark's driver makes anyway."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    it = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(base, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        if st.getLen() == 0:
-            out.append(st.getPath().toString())
-    return out
-
-
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """A folder of saved documents as (payload_id, kind, body): the id from the
     file name, the kind from the folder, the body byte for byte (UTF-8). An
     empty file gives an empty body."""
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
-    empty = _empty_files(spark, path)
-    if empty:
-        raw = raw.unionByName(spark.createDataFrame([(p, bytearray()) for p in empty], "path string, content binary"))
+    # The binary file source skips empty files.
+    raw = raw.unionByName(files.empty_files(spark, path).withColumn("content", F.lit("").cast("binary")))
     name = F.element_at(F.split("path", "/"), -1)
     kind = F.element_at(F.split("path", "/"), -2)
     return raw.select(F.regexp_extract(name, r"^(\d+)\.", 1).cast("long").alias("payload_id"), kind.alias("kind"),

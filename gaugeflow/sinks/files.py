@@ -8,7 +8,7 @@ import re
 import uuid
 
 import pandas as pd
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,12 +74,34 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def _address(path: str) -> str:
+    """A path or address as pyarrow takes it, which wants two more slashes than Spark in that of a local file."""
+    return "file://" + path[len("file:"):] if re.match("file:/(?!/)", path) else path
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """(path): the files without content in a folder of document folders, which tasks look through, one for each folder."""
+    store, root = FileSystem.from_uri(_address(path))
+    folders = [f.path for f in store.get_file_info(FileSelector(root)) if f.type == FileType.Directory]
+    target = _address(path)
+
+    def search(batches):
+        store, _ = FileSystem.from_uri(target)
+        for pdf in batches:
+            for folder in pdf["path"]:
+                inside = store.get_file_info(FileSelector(folder, recursive=True))
+                yield pd.DataFrame({"path": [f.path for f in inside if f.type == FileType.File and f.size == 0]}, dtype=object)
+
+    named = spark.createDataFrame([(f,) for f in folders], "path string")
+    return named.repartition(max(len(folders), 1)).mapInPandas(search, "path string")
+
+
 def land_documents(payloads: DataFrame, path: str) -> int:
     """Write each document with a body as ``<kind>/<payload_id>.<html|json>``
     (UTF-8) under ``path``, a folder or the address of one in a shared store;
     returns the number of files written."""
     docs = payloads.where(F.col("body").isNotNull()).select("payload_id", "kind", "body")
-    target = "file://" + path[len("file:"):] if re.match("file:/(?!/)", path) else path
+    target = _address(path)
 
     def write(batches):
         store, root = FileSystem.from_uri(target)

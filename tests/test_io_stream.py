@@ -111,3 +111,11 @@ def test_late_rows_and_repeated_batches_leave_the_same_runs(spark, tmp_path):
         got = [tuple(r) for r in sj.read_sessions(spark, sink).selectExpr("sensor", "string(start)", "string(end)", "peak").collect()]
         assert got == [("S", "2026-03-02 09:00:00", "2026-03-02 10:55:00", 83.0)]
     assert sj.read_sessions(spark, sink, settle_hours=24 * 30).count() == 0
+
+
+def test_tasks_find_empty_files_in_every_folder(spark, tmp_path):
+    for name, text in (("a/1.html", ""), ("a/2.html", "x"), ("b/3.json", ""), ("c/4.json", "[]")):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    found = [r.path for r in files.empty_files(spark, str(tmp_path)).collect()]
+    assert sorted(found) == [f"{tmp_path}/a/1.html", f"{tmp_path}/b/3.json"]
