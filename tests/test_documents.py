@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.session import use_utc
 from gaugeflow.sources import documents as dc
 from gaugeflow.sources.tables import load
 from tests.models import chosen_rows_model
@@ -98,3 +99,10 @@ def test_character_references_are_decoded(spark):
              "M&uuml;nchen&nbsp;S&uuml;d", "&NotEqualTilde;", "&#128512;"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", decode_references("t").alias("d")).collect()
     assert {r.t: r.d for r in got} == {t: unescape(t) for t in texts}
+
+
+def test_filters_do_not_parse_a_page_again(spark, data_root):
+    use_utc(spark)
+    payloads = spark.read.parquet(f"{data_root}/sf0.001/payloads.parquet")
+    plan = dc.gauge_latest(payloads).where("value is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("<table") == 1
