@@ -179,3 +179,11 @@ def test_gauge_repair_in_place_needs_no_second_run(spark, data_root, tmp_path):
         spark.read.parquet(f"{root}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
     again = io_jobs.publish_repair(spark, str(tmp_path), "dry_run", target, part="gauges").first()
     assert again.changed_cells == 0
+
+
+@pytest.mark.parametrize("query", [io_jobs.sensor_file_import, io_jobs.file_import_report])
+def test_uploads_are_decoded_once(spark, data_root, tmp_path, monkeypatch, query):
+    plain, calls = dc.decoded_uploads, []
+    monkeypatch.setattr(dc, "decoded_uploads", lambda *args: calls.append(args) or plain(*args))
+    assert query(spark, f"{data_root}/sf0.001", out=str(tmp_path / "out")).count() > 0
+    assert len(calls) == 1
