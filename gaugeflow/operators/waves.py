@@ -1,6 +1,6 @@
 """Flood waves: chaining episode peaks down a river's gauge chain.
 
-The greedy one-to-one matching is sequential, so it runs in pandas, but only on
+The greedy one-to-one matching is sequential, so it runs in Python, but only on
 small independent groups: no link can cross a gap of more than ``max_lag_h``
 in a river's merged peak times, so each river is split at such gaps
 ("bursts") and every burst is chained on its own.
@@ -19,48 +19,44 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.clock import epoch_seconds
 from gaugeflow.operators.ordered import carry_last, neighbours
 
-# The grouped function ships by value, so executors need not have this package installed.
+# The chaining function ships by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LAST_MICRO = 253_402_300_799_999_999  # the end of the year 9999, the last one of a timestamp
 
-CHAIN_SCHEMA = ("river string, start_ord int, start_ts timestamp, series string, ord int, "
-                "peak_ts timestamp, peak double")
 
-
-def _claim(free: pd.DataFrame, wanted: list[pd.Timestamp], max_lag: pd.Timedelta) -> list[int | None]:
-    """For each wanted time in turn, the row of the first free peak from it on, no peak twice."""
-    times, rows = free["peak_ts"].tolist(), free.index.tolist()
+def _claim(free: list[int], times: list[int], wanted: list[int], max_lag: int) -> list[int | None]:
+    """For each wanted time in turn, the first free peak from it on, no peak twice. ``free`` is in order of ``times``."""
+    starts, free = [times[i] for i in free], list(free)
     claimed = []
     for t in wanted:
-        i = bisect.bisect_left(times, t)
-        found = i < len(times) and times[i] <= t + max_lag
-        claimed.append(rows.pop(i) if found else None)
+        i = bisect.bisect_left(starts, t)
+        found = i < len(starts) and starts[i] <= t + max_lag
+        claimed.append(free.pop(i) if found else None)
         if found:
-            times.pop(i)
+            starts.pop(i)
     return claimed
 
 
-def _chain_burst(pdf: pd.DataFrame, max_lag: pd.Timedelta) -> pd.DataFrame:
-    """Waves of one burst. All peaks of a start gauge that are in no wave yet travel down together:
-    at each lower gauge they claim peaks in their order, and those that find none pass it by."""
-    peaks = pdf.sort_values(["ord", "peak_ts"]).reset_index(drop=True)
-    peaks["start"] = -1
-    gauges = peaks["ord"].unique()
-    for top in gauges[:-1]:
-        starts = peaks.index[(peaks["ord"] == top) & (peaks["start"] < 0)].tolist()
-        last = peaks.loc[starts, "peak_ts"].tolist()
-        for lower in gauges[gauges > top]:
-            free = peaks[(peaks["ord"] == lower) & (peaks["start"] < 0)]
-            for k, row in enumerate(_claim(free, last, max_lag)):
-                if row is not None:
-                    peaks.loc[[starts[k], row], "start"] = starts[k]
-                    last[k] = peaks.at[row, "peak_ts"]
-    found = peaks[peaks["start"] >= 0]
-    first = peaks.loc[found["start"], ["ord", "peak_ts"]].to_numpy()
-    found = found.assign(start_ord=first[:, 0].astype(int), start_ts=first[:, 1])
-    found["start_ts"] = pd.to_datetime(found["start_ts"])
-    return found[["river", "start_ord", "start_ts", "series", "ord", "peak_ts", "peak"]]
+def _chain_burst(ords: list[int], times: list[int], max_lag: int) -> list[int]:
+    """For each peak of one burst, given in order of gauge and time, the peak that starts its wave, or -1.
+    All peaks of a start gauge that are in no wave yet travel down together: at each lower gauge they claim
+    peaks in their order, and those that find none pass it by."""
+    start = [-1] * len(ords)
+    gauges = {}
+    for i, o in enumerate(ords):
+        gauges.setdefault(o, []).append(i)
+    order = list(gauges)
+    for k, top in enumerate(order[:-1]):
+        starts = [i for i in gauges[top] if start[i] < 0]
+        last = [times[i] for i in starts]
+        for lower in order[k + 1:]:
+            free = [i for i in gauges[lower] if start[i] < 0]
+            for j, peak in enumerate(_claim(free, times, last, max_lag)):
+                if peak is not None:
+                    start[starts[j]] = start[peak] = starts[j]
+                    last[j] = times[peak]
+    return start
 
 
 def chain_waves(peaks: DataFrame, gauges: DataFrame, max_lag_h: float = 30.0) -> DataFrame:
@@ -75,12 +71,21 @@ def chain_waves(peaks: DataFrame, gauges: DataFrame, max_lag_h: float = 30.0) ->
     gap = epoch_seconds("peak_ts") - epoch_seconds("prev_peak_ts")
     p = p.withColumn("_new", F.when(F.col("prev_peak_ts").isNull() | (gap > max_lag_h * 3600), F.col("peak_ts")))
     p = carry_last(p, ["river"], ["peak_ts", "ord", "series"], "_new", "burst")
-    p = p.select("river", "burst", "series", "ord", "peak_ts", "peak")
-    max_lag = pd.Timedelta(hours=max_lag_h)
-    chained = p.groupBy("river", "burst").applyInPandas(
-        lambda pdf: _chain_burst(pdf, max_lag), schema=CHAIN_SCHEMA)
+    bursts = p.groupBy("river", "burst").agg(
+        F.array_sort(F.collect_list(F.struct("ord", "peak_ts", "series", "peak"))).alias("peaks"))
+    max_lag = round(max_lag_h * 3_600_000_000)
+
+    @F.pandas_udf("array<int>")
+    def chained(ords: pd.Series, times: pd.Series) -> pd.Series:
+        return pd.Series([_chain_burst(o.tolist(), t.tolist(), max_lag) for o, t in zip(ords, times)])
+
+    starts = chained(F.col("peaks.ord"), F.transform("peaks.peak_ts", F.unix_micros))
+    found = bursts.select("river", "peaks", F.posexplode(starts).alias("_i", "_start")).where("_start >= 0")
+    own, first = F.get("peaks", F.col("_i")), F.get("peaks", F.col("_start"))
+    found = found.select("river", first["ord"].alias("start_ord"), first["peak_ts"].alias("start_ts"),
+                         *[own[c].alias(c) for c in ("series", "ord", "peak_ts", "peak")])
     w = Window.partitionBy("river").orderBy("start_ord", "start_ts")
-    return chained.select(
+    return found.select(
         "river", F.dense_rank().over(w).cast("int").alias("wave"), "series", "ord", "peak_ts", "peak")
 
 

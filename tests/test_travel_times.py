@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeflow.operators import waves
 from gaugeflow.session import use_utc
@@ -46,3 +47,14 @@ def test_legs_of_a_wave_and_their_statistics(spark):
                    (3, "A", "B"): (4, 14, 20), (3, "B", "C"): (10, 14, 21)}
     stats = {(r.up, r.down): (r.median_h, r.min_h, r.max_h, r.n) for r in waves.travel_time_stats(legs).collect()}
     assert stats == {("A", "B"): (4, 3, 5, 3), ("B", "C"): (5, 4, 10, 3)}
+
+
+def test_many_bursts_are_chained_without_a_call_for_each(spark):
+    use_utc(spark)
+    peaks = spark.range(2000).select(F.explode(F.array(F.lit(0), F.lit(1))).alias("i"), "id").select(
+        F.format_string("S%d", "i").alias("series"), F.timestamp_seconds(F.col("id") * 864_000 + F.col("i") * 3600).alias("peak_ts"), F.lit(9.0).alias("peak"))
+    gauges = spark.createDataFrame([("R", "S0", 1), ("R", "S1", 2)], "river string, series string, ord int")
+    chained = waves.chain_waves(peaks, gauges)
+    assert "FlatMapGroupsInPandas" not in chained._jdf.queryExecution().executedPlan().toString()
+    legs = waves.wave_legs(chained).groupBy("lag_h").count().collect()
+    assert [tuple(r) for r in legs] == [(1.0, 2000)]
