@@ -47,3 +47,20 @@ def test_only_pairs_at_the_best_lag_are_written(spark, data_root, monkeypatch):
     model = {r.canal: r for r in forecast_jobs.calibrate_canal_model(spark, root).collect()}
     assert {c: m.lag_h for c, m in model.items()} == {c: lag for c, (lag, _) in best.items()} and model
     assert [n for columns, n in written if {"x", "q"} <= columns] == [sum(n for _, n in best.values())]
+
+
+def test_learned_curves_are_those_of_the_model(spark, data_root, tmp_path, monkeypatch):
+    broadcast = []
+    plain = calibrate.lagged_pairs
+
+    def planned(*args):
+        pairs = plain(*args)
+        broadcast.append("BroadcastHashJoin [canal" in _plan(pairs))
+        return pairs
+
+    monkeypatch.setattr(calibrate, "lagged_pairs", planned)
+    root = f"{data_root}/sf0.01"
+    model = {f"{r.canal}_learned": r.knots for r in forecast_jobs.calibrate_canal_model(spark, root).collect()}
+    stored = forecast_jobs.learned_curves(spark, root, str(tmp_path / "curves"))
+    assert {r.curve: r.knots for r in stored.collect()} == model and model
+    assert broadcast == [False, False]
