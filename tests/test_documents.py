@@ -105,4 +105,4 @@ def test_filters_do_not_parse_a_page_again(spark, data_root):
     use_utc(spark)
     payloads = spark.read.parquet(f"{data_root}/sf0.001/payloads.parquet")
     plan = dc.gauge_latest(payloads).where("value is not null")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("<table") == 1
+    assert plan.count("(?is)<td") == 1
