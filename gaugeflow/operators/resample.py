@@ -7,11 +7,20 @@ rows it needs copied in from the previous chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gaugeflow.operators.ordered import DAY, WEEK, exact_percentiles, neighbours, with_context
 
+# The median function ships by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def grid_bounds(clean: DataFrame, key: str = "series", align_seconds: int = 3600) -> DataFrame:
     """Per key: first ts floored and last ts raised to ``align_seconds`` (epoch seconds)."""
@@ -48,18 +57,16 @@ def resample_interpolate(clean: DataFrame, step_seconds: int = 900, limit: int =
     pts = clean.select(key, "ts", "value")
     nb = neighbours(pts, [key], ["ts"], ["value"], want_prev=False)
     bounds = grid_bounds(pts, key)
-    nb = nb.join(bounds.select(key, "g_hi"), key)
     s_a = F.unix_micros("ts")
     step_us = step_seconds * 1_000_000
     first = (F.floor(s_a / step_us) + 1).cast("long") * step_us
     offs = F.sequence(F.lit(0).cast("long"), F.lit(limit - 1).cast("long"))
-    fills = nb.select(key, "ts", "value", "next_ts", "next_value", "g_hi",
+    fills = nb.select(key, "ts", "value", "next_ts", "next_value",
                       F.explode(F.transform(offs, lambda j: first + j * F.lit(step_us).cast("long"))).alias("_g"))
     s_n = F.unix_micros("next_ts")
     frac = (F.col("_g") - s_a) / (s_n - s_a)
-    fills = fills.where(
-        F.when(F.col("next_ts").isNull(), F.col("_g") <= F.col("g_hi") * 1_000_000).otherwise(F.col("_g") < s_n)
-    ).select(
+    # Points that repeat the last reading may lie beyond the grid's end; the join below leaves them out.
+    fills = fills.where(F.col("next_ts").isNull() | (F.col("_g") < s_n)).select(
         key, F.timestamp_micros("_g").alias("ts"),
         F.when(F.col("next_ts").isNull(), F.col("value"))
         .otherwise(F.col("value") + (F.col("next_value") - F.col("value")) * frac).alias("value"),
@@ -70,20 +77,50 @@ def resample_interpolate(clean: DataFrame, step_seconds: int = 900, limit: int =
     return grid(bounds, key, step_seconds).join(known.hint("merge"), [key, "ts"], "left")
 
 
+def _window_medians(seconds: np.ndarray, values: np.ndarray, known: np.ndarray, wanted: np.ndarray, back: int,
+                    min_periods: int) -> pa.Array:
+    """For each ``wanted`` row the median of the ``known`` values at most ``back`` seconds before it, its own included;
+    NULL below ``min_periods`` values. ``seconds`` rise."""
+    times, values = seconds[known], values[known]
+    start, end = np.searchsorted(times, seconds[wanted] - back), np.searchsorted(times, seconds[wanted], "right")
+    count = end - start
+    medians = np.zeros(len(count))
+    width = max(int(count.max(initial=0)), 1)
+    enough = np.flatnonzero(count >= max(min_periods, 1))
+    for part in np.array_split(enough, len(enough) * width // 500_000 + 1):
+        at = start[part, None] + np.arange(width)
+        # NaN sorts last, behind the values of the window.
+        window = np.where(at < end[part, None], values[np.minimum(at, len(values) - 1)] if len(values) else np.nan, np.nan)
+        window.sort(axis=1)
+        rows, n = np.arange(len(part)), count[part]
+        low, high = window[rows, (n - 1) // 2], window[rows, n // 2]
+        medians[part] = np.where(low == high, low, low * 0.5 + high * 0.5)
+    return pa.array(medians, mask=count < max(min_periods, 1))
+
+
 def rolling_baseline(gridded: DataFrame, window_seconds: int = 86_400, step_seconds: int = 900,
-                     min_periods: int = 3, key: str = "series", chunk_seconds: int = WEEK) -> DataFrame:
+                     min_periods: int = 3, key: str = "series", chunk_seconds: int = 4 * WEEK) -> DataFrame:
     """Exact median of the non-NULL values in (t - window, t] on the grid.
 
     NULL below ``min_periods`` values; an even count averages the middle two.
-    Runs per (series, week) with the previous day's rows copied in.
+    Runs per (series, four weeks) with the previous day's rows copied in.
     """
     back = window_seconds - step_seconds
+    names = gridded.columns
+
+    def based(chunk: pa.Table) -> pa.Table:
+        seconds = chunk["ts"].cast(pa.int64()).to_numpy() // 1_000_000
+        order = np.argsort(seconds, kind="stable")
+        chunk, seconds = chunk.take(order), seconds[order]
+        known = chunk["value"].is_valid().to_numpy()
+        values = chunk["value"].fill_null(0.0).to_numpy()
+        home = np.flatnonzero(chunk["_ctx_home"].to_numpy())
+        base = _window_medians(seconds, values, known, home, back, min_periods)
+        return chunk.select(names).take(home).append_column("base", base)
+
     ctx = with_context(gridded, "ts", chunk_seconds, before_seconds=back)
-    w = Window.partitionBy(key, "_ctx_chunk").orderBy(F.unix_seconds("ts")).rangeBetween(-back, 0)
-    med = F.percentile("value", F.lit(0.5)).over(w)
-    cnt = F.count("value").over(w)
-    out = ctx.withColumn("base", F.when(cnt >= min_periods, med))
-    return out.where("_ctx_home").select(*gridded.columns, "base")
+    schema = StructType([*gridded.schema.fields, StructField("base", DoubleType())])
+    return ctx.groupBy(key, "_ctx_chunk").applyInArrow(based, schema)
 
 
 def ratio_ahead(gridded: DataFrame, horizons_h=(24, 72), key: str = "series") -> DataFrame:

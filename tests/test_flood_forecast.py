@@ -1,4 +1,5 @@
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,16 @@ def test_rolling_median_example(spark):
     assert [r.base for r in b] == [None, None, 2.0, 5.5]
 
 
+def test_rolling_median_over_chunk_edges_without_a_window_aggregate(spark):
+    use_utc(spark)
+    values = [None if i % 7 == 0 else float(i * 37 % 101) for i in range(300)]
+    rows = [("S", T0 + dt.timedelta(minutes=15 * i), v) for i, v in enumerate(values)]
+    based = resample.rolling_baseline(spark.createDataFrame(rows, "series string, ts timestamp, value double"), chunk_seconds=86_400)
+    assert "percentile" not in based._jdf.queryExecution().optimizedPlan().toString()
+    frames = [[v for v in values[max(0, i - 95): i + 1] if v is not None] for i in range(300)]
+    assert [r.base for r in based.orderBy("ts").collect()] == [statistics.median(f) if len(f) > 2 else None for f in frames]
+
+
 @pytest.mark.parametrize("second,expected", [(180, 1), (195, 0)])
 def test_episode_gap_rule(spark, second, expected):
     use_utc(spark)
