@@ -124,29 +124,33 @@ def live_merge_report(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF,
     return merge_report(log, payloads, false_levels, as_of, tz=tz)
 
 
-def upload_points(decoded: DataFrame, tz: str = BERLIN) -> DataFrame:
-    """Decoded documents as points, point spikes dropped within each upload in
-    document order: (sensor, ts, percent, fetched_at, payload_id, pos)."""
+def upload_elements(decoded: DataFrame, tz: str = BERLIN) -> DataFrame:
+    """Every element of decoded documents: (payload_id, pos, percent, fetched_at, sensor, ts), an unparsable time being NULL."""
     pts = dc.decoded_points(decoded).where(F.col("form").isNotNull())
-    pts = pts.select("payload_id", "pos", "percent", "fetched_at",
-                     F.get(F.split("source", "/"), 1).alias("sensor"), canonical_minute("time", tz).alias("ts"))
-    pts = pts.where(F.col("percent").isNotNull() & F.col("ts").isNotNull())
+    return pts.select("payload_id", "pos", "percent", "fetched_at",
+                      F.get(F.split("source", "/"), 1).alias("sensor"), canonical_minute("time", tz).alias("ts"))
+
+
+def upload_points(elements: DataFrame) -> DataFrame:
+    """Elements with a level and a time, point spikes dropped within each upload in
+    document order: (payload_id, pos, percent, fetched_at, sensor, ts)."""
+    pts = elements.where(F.col("percent").isNotNull() & F.col("ts").isNotNull())
     return despike.despike_points(pts, ["payload_id"], order="pos", chunk=F.lit(0))
 
 
-def import_report(decoded: DataFrame, stored: DataFrame, kept: DataFrame, tz: str = BERLIN) -> DataFrame:
+def import_report(decoded: DataFrame, elements: DataFrame, stored: DataFrame, kept: DataFrame) -> DataFrame:
     """What each uploaded document brought, or why it failed: (payload_id, sensor, form, reason, n_read, n_unusable,
     n_spikes, n_added, n_replaced).
 
     ``decoded`` holds the documents as :func:`gaugeflow.sources.documents.decoded_uploads` gives them,
-    ``stored`` the minutes (sensor, ts) known before, ``kept`` the uploads' points without spikes. Every new
+    ``elements`` what :func:`upload_elements` found in them, ``stored`` the minutes (sensor, ts) known before, ``kept`` the uploads' points without spikes. Every new
     minute is credited to the earliest upload that has it, by one aggregate over all uploads.
     """
     documents = decoded.select(
         "payload_id", F.get(F.split("source", "/"), 1).alias("sensor"), F.col("_c.form").cast("int").alias("form"),
         F.when(F.col("_c").isNull(), "no data").alias("reason"))
-    good = F.col("percent").isNotNull() & canonical_minute("time", tz).isNotNull()
-    read = dc.decoded_points(decoded).where("form is not null").groupBy("payload_id").agg(
+    good = F.col("percent").isNotNull() & F.col("ts").isNotNull()
+    read = elements.groupBy("payload_id").agg(
         F.count("*").alias("n_read"), F.count_if(~good).alias("n_unusable"))
     minutes = kept.groupBy("payload_id", "fetched_at", "sensor", "ts").agg(F.count("*").alias("n"))
     own = minutes.groupBy("payload_id").agg(F.sum("n").alias("n_kept"), F.count("*").alias("n_minutes"))
@@ -168,12 +172,13 @@ def _imported(spark: SparkSession, root: str, tz: str, out: str | None) -> tuple
     out = out or files.scratch_folder(spark, "file-import")
     log, payloads = load(spark, root, "sensor_log"), load(spark, root, "payloads")
     stored = sensor.keyed_levels(log.where(F.col("source").startswith("upload:")), tz)
-    # Written once: decoding takes the most time, and the merge and the report read the documents and their points.
+    # Written once: decoding and parsing times take the most time, and the merge and the report read their results.
     decoded = materialize(dc.decoded_uploads(payloads, tz))
-    points = materialize(upload_points(decoded, tz))
+    elements = materialize(upload_elements(decoded, tz))
+    points = materialize(upload_points(elements))
     merged = materialize(merge_pages(stored, points.withColumn("temp_c", F.lit(None).cast("double"))).select("sensor", "ts", "percent"))
     write_series(merged, out, tz)
-    import_report(decoded, stored, points, tz).write.mode("overwrite").parquet(os.path.join(out, "report"))
+    import_report(decoded, elements, stored, points).write.mode("overwrite").parquet(os.path.join(out, "report"))
     return merged, spark.read.parquet(os.path.join(out, "report"))
 
 

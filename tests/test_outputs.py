@@ -187,3 +187,8 @@ def test_uploads_are_decoded_once(spark, data_root, tmp_path, monkeypatch, query
     monkeypatch.setattr(dc, "decoded_uploads", lambda *args: calls.append(args) or plain(*args))
     assert query(spark, f"{data_root}/sf0.001", out=str(tmp_path / "out")).count() > 0
     assert len(calls) == 1
+
+
+def test_fetch_time_is_converted_once_for_a_document(spark):
+    docs = spark.createDataFrame([(1, "swell/A", "chart_page", None, "")], "payload_id long, source string, kind string, fetched_at timestamp, body string")
+    assert dc.decoded_uploads(docs)._jdf.queryExecution().optimizedPlan().toString().count("convert_timezone(") == 1
