@@ -17,11 +17,9 @@ from __future__ import annotations
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from gaugeflow.llm.near_duplicates import bags
 from gaugeflow.llm.words import Texts, column, mix, packed, per_text, span_codes
@@ -97,12 +95,11 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     return made.select(*own, F.col("made").alias(name))
 
 
-@F.pandas_udf(DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+def likeness(a: Column | str, b: Column | str) -> Column:
     """How alike two texts are by their fingerprints, from 0 to 1; null if a fingerprint is."""
-    made = pd.Series(np.nan, index=a.index)
-    there = a.notna() & b.notna()
-    if there.any():
-        x, y = (np.frombuffer("".join(side[there]).encode(), dtype=np.uint16).reshape(int(there.sum()), -1) for side in (a, b))
-        made[there] = np.maximum(0, ((x == y).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
-    return made
+    x, y = (F.col(c) if isinstance(c, str) else c for c in (a, b))
+    two = F.lit(2)
+    places = F.sequence(F.lit(1), F.length(x) - 1, two)
+    same = F.size(F.filter(places, lambda i: F.substring(x, i, two) == F.substring(y, i, two)))
+    share = same / (F.length(x) / 2)
+    return F.when(x.isNotNull() & y.isNotNull(), F.greatest(F.lit(0.0), (share - 1 / 256) / (1 - 1 / 256)))

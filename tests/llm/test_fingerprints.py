@@ -43,3 +43,10 @@ def test_odd_texts_in_a_table(spark):
     near = [r.near for r in pairs.select(likeness(F.col("a"), F.col("b")).alias("near")).collect()]
     assert near[0] == 1 and near[1] < 0.05 and near[2] < 0.05 and near[3] is None
     assert with_fingerprint(docs.limit(0)).count() == 0
+
+
+def test_likeness_needs_no_python_worker(spark):
+    """The fingerprints are made up for the test: three of four places are equal."""
+    near = spark.createDataFrame([("0a1b2c3d", "0a1b2cff")], "a string, b string").select(likeness("a", "b").alias("near"))
+    assert "EvalPython" not in near._jdf.queryExecution().executedPlan().toString()
+    assert near.first().near == (3 / 4 - 1 / 256) / (1 - 1 / 256)
