@@ -51,3 +51,12 @@ def test_percentiles_equal_the_built_in_ones(spark):
     got = exact_percentiles(df, ["k"], "v", wanted, width=0.7)
     want = df.groupBy("k").agg(F.count("v").alias("n"), F.percentile("v", F.array(*map(F.lit, wanted))).alias("p"))
     assert {r.k: (r.n, pytest.approx(r.percentiles)) for r in got.collect()} == {r.k: (r.n, r.p) for r in want.collect()}
+
+
+def test_chunk_edges_are_not_collected_by_the_driver(spark):
+    rows = spark.createDataFrame([("A", 1, 2.0), ("A", 2, 3.0)], "series string, n long, value double")
+    near = neighbours(rows, ["series"], ["n"], ["value"], chunk=F.col("n"))
+    last = carry_last(rows, ["series"], ["n"], "value", "last", chunk=F.col("n"))
+    for df in (near, last):
+        assert df.count() == 2
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
