@@ -23,6 +23,7 @@ from gaugeflow.llm.words import (
     SPANS,
     TEXT,
     Texts,
+    covered,
     marked,
     mix,
     packed,
@@ -31,7 +32,7 @@ from gaugeflow.llm.words import (
     spans,
     texts_of,
     unpacked,
-    without_spans,
+    without_words,
     words,
 )
 from gaugeflow.session import materialize
@@ -156,8 +157,11 @@ class Limits(NamedTuple):
     covered_percent: int = 80
 
 
-def _search(docs: DataFrame, text: str, automaton: Automaton) -> DataFrame:
-    """Adds what one block of items has to the columns n_words, hits and item_ids."""
+def _search(docs: DataFrame, text: str, automaton: Automaton, cut_from: int | None) -> DataFrame:
+    """Adds what one block of items has to the columns n_words, hits and item_ids.
+
+    With ``cut_from``, all hits of at least so many words are cut out of the text as well.
+    """
     rest = [c for c in docs.columns if c != text]
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
@@ -175,11 +179,14 @@ def _search(docs: DataFrame, text: str, automaton: Automaton) -> DataFrame:
                     items[w.row[begin]] |= ids
             start, end = spans(hit, np.searchsorted(w.row, np.arange(n + 1)))
             flat = [sorted(x) for x in items]
+            left = part.column(TEXT)
+            if cut_from is not None and (long := end - start >= cut_from).any():
+                left = without_words(texts, w, covered(start[long], end[long], len(w.code)), left)
             return {
                 "n_words": np.bincount(w.row, minlength=n),
                 "hits": span_lists(w.row[start], n, start - (first := np.searchsorted(w.row, w.row[start])), end - first),
                 "item_ids": pa.array(flat, pa.list_(pa.string())),
-                text: part.column(TEXT),
+                text: left,
             }
 
         return search
@@ -195,6 +202,11 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "t
     item if it has fewer. Null texts have no words; rows repeat as in the input; existing columns with
     the names of results are replaced. Items with a null id count under the id ``null``.
     """
+    return _overlaps(docs, items, window, text, block_chars)
+
+
+def _overlaps(docs: DataFrame, items: DataFrame, window: int, text: str, block_chars: int, cut_from: int | None = None) -> DataFrame:
+    """``overlaps``; with ``cut_from``, hits of at least so many words are cut out of the text once all items are searched."""
     rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), F.col("text")).where("text is not null").distinct()
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // block_chars
@@ -206,7 +218,8 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "t
         texts = texts_of(pa.array([r.text for r in own], pa.string()))
         w = words(Texts(LOWER[texts.data], texts.offsets))
         cut = np.searchsorted(w.row, np.arange(len(own) + 1))
-        found = _search(found, text, Automaton([(r.item, w.code[a:b]) for r, a, b in zip(own, cut[:-1], cut[1:])], window))
+        automaton = Automaton([(r.item, w.code[a:b]) for r, a, b in zip(own, cut[:-1], cut[1:])], window)
+        found = _search(found, text, automaton, cut_from if block == blocks - 1 else None)
         if blocks > 1:
             found = materialize(found)
     return found
@@ -216,16 +229,18 @@ def _hit_words() -> F.Column:
     return F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
 
 
-def decontaminated(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text", limits: Limits = Limits()) -> DataFrame:
+def decontaminated(
+    docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text", limits: Limits = Limits(), block_chars: int = BLOCK_CHARS
+) -> DataFrame:
     """The documents without passages of benchmark items; the columns stay as they are.
 
     Found passages of ``limits.passage_words`` words or more are cut out. Documents of which passages
-    cover more than ``limits.covered_percent`` are left out.
+    cover more than ``limits.covered_percent`` are left out. Passages are cut where they are found, so
+    each text goes to a Python worker once and an executor holds one worker for each running task.
     """
-    found = overlaps(packed(docs, text), items, window, text)
+    found = _overlaps(packed(docs, text), items, window, text, block_chars, limits.passage_words)
     found = found.where(100 * _hit_words() <= limits.covered_percent * F.col("n_words"))
-    long = F.filter("hits", lambda x: x["end"] - x["start"] >= limits.passage_words)
-    return unpacked(without_spans(found.withColumn("hits", long), "hits", text), docs, text)
+    return unpacked(found, docs, text)
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:

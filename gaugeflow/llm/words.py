@@ -231,6 +231,20 @@ def marked(column: pa.Array, w: Words, n: int) -> np.ndarray:
     return covered(at[0], at[1], len(w.code))
 
 
+def without_words(texts: Texts, w: Words, gone: np.ndarray, whole: pa.Array) -> pa.Array:
+    """The column ``whole``, whose bytes are ``texts``, without the marked words and what stands between them."""
+    joined = gone[:-1] & gone[1:] & (w.row[1:] == w.row[:-1])
+    first, last = gone.copy(), gone.copy()
+    first[1:] &= ~joined
+    last[:-1] &= ~joined
+    keep = ~covered(w.start[first], w.end[last], len(texts.data))
+    sizes = np.append(0, np.cumsum(keep))[texts.offsets]
+    left = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(texts), [None, pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(texts.data[keep])]
+    )
+    return pc.if_else(pc.is_null(whole), whole, left.cast(pa.large_string()).cast(whole.type))
+
+
 def without_spans(df: DataFrame, spans_column: str, text: str = "text") -> DataFrame:
     """The same rows and columns, with the given spans of plain words cut out of the text.
 
@@ -245,17 +259,7 @@ def without_spans(df: DataFrame, spans_column: str, text: str = "text") -> DataF
             if not len(spans_of.flatten()):
                 return {text: whole}
             w = words(Texts(LOWER[part_texts.data], part_texts.offsets))
-            gone = marked(spans_of, w, len(part_texts))
-            joined = gone[:-1] & gone[1:] & (w.row[1:] == w.row[:-1])
-            first, last = gone.copy(), gone.copy()
-            first[1:] &= ~joined
-            last[:-1] &= ~joined
-            keep = ~covered(w.start[first], w.end[last], len(part_texts.data))
-            sizes = np.append(0, np.cumsum(keep))[part_texts.offsets]
-            left = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(part_texts), [None, pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(part_texts.data[keep])]
-            )
-            return {text: pc.if_else(pc.is_null(whole), whole, left.cast(pa.large_string()).cast(whole.type))}
+            return {text: without_words(part_texts, w, marked(spans_of, w, len(part_texts)), whole)}
 
         return cut
 

@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.benchmarks import decontaminated, overlaps
+from gaugeflow.llm.benchmarks import Limits, decontaminated, overlaps
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -71,3 +71,15 @@ def test_removal_keeps_columns_and_clean_rows(spark):
     rows = sorted((r.doc_id, r.text, r.n_words) for r in left.collect())
     assert rows == [(1, "keep this.", 5), (1, "keep this.", 5), (2, "before and so on . after", 6), (4, None, None)]
     assert decontaminated(docs.where(F.lit(False)), items).count() == 0
+
+
+def test_removal_reads_each_text_once(spark):
+    """Passages of all blocks of items are cut by the worker that finds the last ones; short hits stay."""
+    first, second = (" ".join(f"{letter}{i}" for i in range(12)) for letter in "vw")
+    rest = " ".join(f"own{i}" for i in range(9))
+    docs = spark.createDataFrame([(1, f"{first}, {rest}; {second}! Then short item."), (2, None), (3, "short item")], "doc_id int, text string")
+    items = spark.createDataFrame([(1, first), (2, second), (3, "short item")], "item_id int, text string")
+    for block_chars in (10, 1_000_000):
+        left = decontaminated(docs, items, limits=Limits(3, 80), block_chars=block_chars)
+        assert sorted(map(tuple, left.collect())) == [(1, f", {rest}; ! Then short item."), (2, None)]
+    assert left._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
